@@ -45,7 +45,7 @@ def record_date(record: Column) -> Column:
     text = F.when(
         F.schema_of_variant(F.variant_get(record, "$.date", "variant")) == F.lit("STRING"),
         F.try_variant_get(record, "$.date", "string"))
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def record_product_id(record: Column) -> Column:
