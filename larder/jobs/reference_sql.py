@@ -100,7 +100,7 @@ PUBLISHED_DIM_CLIENTS = f"WITH {_PUBLISHED} SELECT * FROM dim_clients"
 
 
 def _reasons(*items: str) -> str:
-    return "list_filter([" + ", ".join(items) + "], x -> x IS NOT NULL)"
+    return "list_filter([" + ", ".join(items) + "], lambda x: x IS NOT NULL)"
 
 
 def _null(c: str) -> str:
