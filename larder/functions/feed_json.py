@@ -22,20 +22,22 @@ def is_message_object(doc: Column) -> Column:
     return F.coalesce(F.map_contains_key(as_map, F.lit("message")), F.lit(False))
 
 
-def is_data_response(status: Column, body: Column) -> Column:
-    """A response is data when it is 2xx, JSON, and not a ``message`` object."""
-    doc = F.try_parse_json(body)
-    return (
-        status.between(200, 299)
-        & doc.isNotNull()
-        & ~is_message_object(doc)
-    )
-
-
-def records(body: Column) -> Column:
-    """The records of a payload: the elements of a top-level array, or the
-    whole document as one record when it is not an array."""
-    doc = F.try_parse_json(body)
+def is_data_response(status: Column, doc: Column) -> Column:
+    """A response is data when it is 2xx, JSON, and not a ``message`` object.
+
+    ``doc`` is the body parsed once with :func:`parse`.
+    """
+    return status.between(200, 299) & doc.isNotNull() & ~is_message_object(doc)
+
+
+def parse(body: Column) -> Column:
+    """The body as VARIANT, or NULL when it is not JSON."""
+    return F.try_parse_json(body)
+
+
+def records(doc: Column) -> Column:
+    """The records of a parsed payload: the elements of a top-level array, or
+    the whole document as one record when it is not an array."""
     return F.when(doc.isNull(), F.array().cast("array<variant>")).otherwise(
         F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.array(doc)))
 

@@ -18,8 +18,10 @@ ERROR = "error"
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``outcome``: 'data' for a 2xx JSON body that is not a ``message``
     object, 'error' for everything else (other statuses, non-JSON, messages)."""
-    is_data = feed_json.is_data_response(F.col("status"), F.col("body"))
-    return responses.withColumn("outcome", F.when(is_data, F.lit(DATA)).otherwise(F.lit(ERROR)))
+    parsed = responses.withColumn("_doc", feed_json.parse(F.col("body")))
+    is_data = feed_json.is_data_response(F.col("status"), F.col("_doc"))
+    return parsed.withColumn("outcome", F.when(is_data, F.lit(DATA)).otherwise(F.lit(ERROR))) \
+        .drop("_doc")
 
 
 def latest_payloads(responses: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def error_responses(responses: DataFrame) -> DataFrame:
         "response_id", "run_date", "page", "status", "body")
 
 
-def parse_records(payloads: DataFrame) -> DataFrame:
+def parse_records(payloads: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per record of each landed payload, repeats kept.
 
     A top-level array gives one row per element and ``[]`` none; any other
@@ -53,20 +55,23 @@ def parse_records(payloads: DataFrame) -> DataFrame:
     ``YYYY-MM-DD`` string, and ``product_id`` NULL unless it is a JSON integer
     within BIGINT; missing or extra fields and key order do not matter.
     """
-    exploded = payloads.select(
+    # Parsing is CPU work on few, large rows: a byte-sized shuffle would put
+    # every body in one task, so the bodies are first spread over a fixed
+    # number of tasks (the cluster's default parallelism unless given).
+    n = partitions or payloads.sparkSession.sparkContext.defaultParallelism
+    spread = payloads.repartition(n, "response_id")
+    # Parse each body once, in a projection, before the generator.
+    parsed = spread.select("run_date", "page", "response_id",
+                           feed_json.parse(F.col("body")).alias("doc"))
+    exploded = parsed.select(
         "run_date", "page", "response_id",
-        F.explode(feed_json.records(F.col("body"))).alias("record"))
+        F.explode(feed_json.records(F.col("doc"))).alias("record"))
     return exploded.select(
         "run_date", "page", "response_id",
         feed_json.record_date(F.col("record")).alias("date"),
         feed_json.record_product_id(F.col("record")).alias("product_id"))
 
 
-def record_count(body_column: str = "body"):
-    """Number of records :func:`parse_records` makes of a body."""
-    return F.size(feed_json.records(F.col(body_column))).cast("long")
-
-
 def refine_records(records: DataFrame) -> DataFrame:
     """Silver out-of-stock rows: distinct complete (run_date, date, product_id).
 

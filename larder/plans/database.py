@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from larder.functions.dates import as_date
 from larder.plans.retail import Lake, refine_rule, target_table
+from larder.schemas import EXPECTED_SOURCE_TYPES
 from larder.sinks.files import write_parquet
 from larder.sinks.warehouse import PublishResult, Warehouse
 from larder.sources import bronze
@@ -28,19 +30,38 @@ class LoadError(RuntimeError):
     """A table failed in one layer of the load."""
 
 
-def _each(stage: str, tables: Sequence[str], step: Callable[[str], object]) -> list:
-    out = []
-    for table in tables:
-        try:
-            out.append(step(table))
-        except Exception as exc:
-            raise LoadError(f"{stage} load of table {table!r} failed: {exc}") from exc
+def _each(stage: str, tables: Sequence[str], step: Callable[[str], object],
+          parallel: int = 8) -> list:
+    """Run ``step`` for every table of one layer; return results in table order.
+
+    Tables of a layer are independent, so their Spark jobs are submitted from
+    several threads and share the cluster; the layer ends when all are done.
+    The first failure is raised, naming its table and layer.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = [pool.submit(step, table) for table in tables]
+        out = []
+        for table, future in zip(tables, futures):
+            try:
+                out.append(future.result())
+            except Exception as exc:
+                raise LoadError(f"{stage} load of table {table!r} failed: {exc}") from exc
     return out
 
 
 def snapshot_table(source, lake: Lake, table: str, run_date: str | dt.date) -> int:
-    """Snapshot one source table into bronze under ``run_date``; rows written."""
-    return bronze.write_snapshot(source.read(table), lake.bronze(table), run_date)
+    """Snapshot one source table into bronze under ``run_date``; rows written.
+
+    A table with an expected schema is checked first (names and types only)
+    and not loaded at all when a column is missing, extra or retyped.
+    """
+    df = source.read(table)
+    expected = EXPECTED_SOURCE_TYPES.get(table)
+    if expected is not None:
+        bad = [row for row in schema_check(expected, df.schema) if row[3] != "ok"]
+        if bad:
+            raise ValueError(f"source schema of {table} differs from the expected one: {bad}")
+    return bronze.write_snapshot(df, lake.bronze(table), run_date)
 
 
 def refine_table(spark: SparkSession, lake: Lake, table: str, run_date: str | dt.date) -> int:

@@ -109,7 +109,8 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
     For each run date the batch touches, the landed payload of a page is the
     latest data response among the earlier landing and the batch; an error
     never replaces or removes a payload.  Errors accumulate by response id.
-    The merged days are checkpointed before they replace their own folders.
+    The merge reads the day folders it replaces; dynamic partition overwrite
+    stages the new files and swaps them in only after every task has read.
     """
     days = sorted(set(run_dates)) if run_dates is not None else _run_dates(responses)
     if not days:
@@ -122,15 +123,21 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
         .unionByName(earlier))
     errors = ops.error_responses(batch).unionByName(read_errors(spark, lake, days)) \
         .dropDuplicates(["response_id"])
-    pages = _replace_days(_with_keys(merged_payloads).checkpoint(), lake.feed_payloads, "json")
-    errs = _replace_days(_with_keys(errors).checkpoint(), lake.feed_errors, "json")
+    pages = _replace_days(_with_keys(merged_payloads), lake.feed_payloads, "json")
+    errs = _replace_days(_with_keys(errors), lake.feed_errors, "json")
     return pages, errs
 
 
 def _replace_days(df: DataFrame, path: str, fmt: str,
                   partition_by: list[str] = KEY_COLUMNS) -> int:
+    """Replace the day folders ``df`` covers.
+
+    Rows are rebalanced on the day key first, so each day is written by about
+    one task (adaptive execution splits a day too big for one file and packs
+    small days together) instead of every task writing a file into every day.
+    """
     observed = Observation()
-    (df.observe(observed, F.count(F.lit(1)).alias("rows"))
+    (df.hint("rebalance", *partition_by).observe(observed, F.count(F.lit(1)).alias("rows"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).format(fmt).save(path))
     return int(observed.get["rows"])
@@ -148,23 +155,35 @@ def refine(spark: SparkSession, lake: Lake, run_dates: Iterable[dt.date]) -> lis
     payloads = read_payloads(spark, lake, days)
     rows = ops.refine_records(ops.parse_records(payloads))
     observed = Observation()
-    (rows.observe(observed, F.count(F.lit(1)).alias("rows"),
+    (rows.hint("rebalance", "run_date").observe(observed, F.count(F.lit(1)).alias("rows"),
                   F.collect_set("run_date").alias("days"))
         .select("date", "product_id", "run_date")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date").parquet(lake.feed_silver))
     written = {as_date(d) for d in (observed.get["days"] or [])}
-    empty = spark.createDataFrame([], "date DATE, product_id BIGINT")
+    _clear_days(spark, lake, [d for d in days if d not in written])
+    # One row per requested day: landed pages and silver rows.
+    landed = payloads.groupBy("run_date").agg(F.count(F.lit(1)).alias("pages"))
+    refined = read_silver(spark, lake).where(F.col("run_date").isin(days)) \
+        .groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+    stats = {r.run_date: r for r in landed.join(refined, "run_date", "full").collect()}
+    out = []
     for d in days:
-        if d not in written:
-            empty.write.mode("overwrite").parquet(f"{lake.feed_silver}/run_date={d.isoformat()}")
-    silver_rows = dict.fromkeys(days, 0)
-    if written:
-        counted = read_silver(spark, lake).where(F.col("run_date").isin(sorted(written))) \
-            .groupBy("run_date").count().collect()
-        silver_rows.update({r.run_date: r["count"] for r in counted})
-    landed = {r.run_date for r in payloads.select("run_date").distinct().collect()}
-    return [DayLoad(d, "loaded" if d in landed else "no_data", silver_rows[d]) for d in days]
+        r = stats.get(d)
+        pages, rows = (r.pages or 0, r.rows or 0) if r else (0, 0)
+        out.append(DayLoad(d, "loaded" if pages > 0 else "no_data", rows))
+    return out
+
+
+def _clear_days(spark: SparkSession, lake: Lake, days: list[dt.date]) -> None:
+    """Empty the silver partitions of days that now yield no rows, where they exist."""
+    if not days:
+        return
+    stale = sorted(r.run_date for r in read_silver(spark, lake)
+                   .where(F.col("run_date").isin(days)).select("run_date").distinct().collect())
+    empty = spark.createDataFrame([], "date DATE, product_id BIGINT")
+    for d in stale:
+        empty.write.mode("overwrite").parquet(f"{lake.feed_silver}/run_date={d.isoformat()}")
 
 
 def oos_rename(silver: DataFrame) -> DataFrame:

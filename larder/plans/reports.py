@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.feed_json import records
+from larder.functions.feed_json import parse, records
 from larder.operators import feed as ops
 
 
@@ -250,5 +250,5 @@ def refetch_diffs(responses: DataFrame) -> DataFrame:
         F.col("first.response_id").alias("first_response_id"),
         F.col("latest.response_id").alias("latest_response_id"),
         (F.col("first.body") == F.col("latest.body")).alias("same_body"),
-        F.size(records(F.col("first.body"))).cast("long").alias("records_first"),
-        F.size(records(F.col("latest.body"))).cast("long").alias("records_latest"))
+        F.size(records(parse(F.col("first.body")))).cast("long").alias("records_first"),
+        F.size(records(parse(F.col("latest.body")))).cast("long").alias("records_latest"))
