@@ -264,3 +264,187 @@ SELECT action_date, DayName, WeekYear, count(f.order_id) AS lines,
 FROM cal LEFT JOIN fact_orders f ON f.order_date = cal.action_date
 GROUP BY ALL
 """
+
+# ---- Feed path -------------------------------------------------------------
+
+_FEED = f"""
+classified AS ({CLASSIFIED_FEED_RESPONSES.replace("SELECT response_id,", "SELECT fetched_at, body, response_id,")}),
+landed AS (
+  SELECT run_date, page, response_id, fetched_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_date, page
+                                 ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM classified WHERE outcome = 'data')
+  WHERE rn = 1
+),
+elements AS (
+  SELECT run_date, page, response_id,
+         unnest(CASE WHEN json_type(body) = 'ARRAY' THEN from_json(body, '["JSON"]')
+                     ELSE [body::JSON] END) AS r
+  FROM landed
+),
+parsed AS (
+  SELECT run_date, page, response_id,
+         CASE WHEN json_type(r, '$.date') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(r, '$.date'),
+                                         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(json_extract_string(r, '$.date') AS DATE) END AS date,
+         CASE WHEN json_type(r, '$.product_id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(r, '$.product_id') AS BIGINT) END AS product_id
+  FROM elements
+),
+silver AS (
+  SELECT DISTINCT run_date, date, product_id FROM parsed
+  WHERE date IS NOT NULL AND product_id IS NOT NULL
+),
+fact_oos AS (
+  SELECT CAST(product_id AS INT) AS product_id, date AS oos_date, run_date FROM silver
+  WHERE product_id {_INT}
+)"""
+
+LANDED_FEED_PAYLOADS = f"WITH {_FEED} SELECT * FROM landed"
+LANDED_FEED_ERRORS = (f"WITH {_FEED} SELECT response_id, run_date, page, status, body "
+                      "FROM classified WHERE outcome = 'error'")
+PARSED_FEED_RECORDS = f"WITH {_FEED} SELECT * FROM parsed"
+REFINED_FEED_ALL_DAYS = f"WITH {_FEED} SELECT * FROM silver"
+REFINED_FEED_2021_09_01 = f"WITH {_FEED} SELECT * FROM silver WHERE run_date = DATE '2021-09-01'"
+PUBLISHED_FACT_OOS = f"WITH {_FEED} SELECT product_id, oos_date FROM fact_oos"
+FACT_OOS_2021_08_30_TO_09_02 = (
+    f"WITH {_FEED} SELECT product_id, oos_date FROM fact_oos "
+    "WHERE run_date BETWEEN DATE '2021-08-30' AND DATE '2021-09-02'")
+FACT_OOS_2021_08_30_TO_09_01 = (
+    f"WITH {_FEED} SELECT product_id, oos_date FROM fact_oos "
+    "WHERE run_date BETWEEN DATE '2021-08-30' AND DATE '2021-09-01'")
+FACT_OOS_2021_08_30_TO_11_30 = (
+    f"WITH {_FEED} SELECT product_id, oos_date FROM fact_oos "
+    "WHERE run_date BETWEEN DATE '2021-08-30' AND DATE '2021-11-30'")
+
+REJECTED_FEED_RECORDS = f"""
+WITH {_FEED}, checked AS (
+  SELECT *, {_reasons(_null("date"), _null("product_id"), _range("product_id"))} AS reasons
+  FROM parsed)
+SELECT * FROM checked WHERE len(reasons) > 0
+"""
+
+PRODUCT_OOS_DAYS = f"""
+WITH {_FEED}
+SELECT product_id, count(DISTINCT oos_date) AS oos_days, count(*) AS reports,
+       min(oos_date) AS first_oos_date, max(oos_date) AS last_oos_date
+FROM fact_oos GROUP BY product_id
+"""
+
+OOS_EPISODES = f"""
+WITH {_FEED},
+days AS (SELECT DISTINCT product_id, oos_date FROM fact_oos),
+islands AS (
+  SELECT product_id, oos_date,
+         oos_date - CAST(row_number() OVER (PARTITION BY product_id ORDER BY oos_date) AS INT)
+           AS island
+  FROM days)
+SELECT product_id, min(oos_date) AS start_date, max(oos_date) AS end_date,
+       CAST(max(oos_date) - min(oos_date) + 1 AS INT) AS days
+FROM islands GROUP BY product_id, island
+"""
+
+ORDERS_ON_OOS_DAYS = f"""
+WITH {_PUBLISHED}, {_FEED}
+SELECT product_id, order_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units
+FROM fact_orders
+WHERE (product_id, order_date) IN (SELECT (product_id, oos_date) FROM fact_oos)
+GROUP BY product_id, order_date
+"""
+
+LATE_FEED_RECORDS_REPORT = f"""
+WITH {_FEED}
+SELECT run_date, count(*) AS rows, count(*) FILTER (WHERE date < run_date) AS early_rows,
+       count(*) FILTER (WHERE date = run_date) AS same_day_rows,
+       count(*) FILTER (WHERE date > run_date) AS later_rows,
+       CAST(run_date - min(date) AS INT) AS max_lag_days
+FROM silver GROUP BY run_date
+"""
+
+FEED_LOAD_REPORT = f"""
+WITH {_FEED},
+r AS (SELECT run_date, count(*) AS responses,
+             count(*) FILTER (WHERE outcome = 'error') AS errors
+      FROM classified GROUP BY run_date),
+l AS (SELECT run_date, count(*) AS n FROM landed GROUP BY run_date),
+p AS (SELECT run_date, count(*) AS n FROM parsed GROUP BY run_date),
+s AS (SELECT run_date, count(*) AS n FROM silver GROUP BY run_date)
+SELECT r.run_date, r.responses, r.errors, coalesce(l.n, 0) AS pages_landed,
+       coalesce(p.n, 0) AS records, coalesce(s.n, 0) AS silver_rows,
+       CASE WHEN coalesce(l.n, 0) > 0 THEN 'loaded' ELSE 'no_data' END AS status
+FROM r LEFT JOIN l USING (run_date) LEFT JOIN p USING (run_date) LEFT JOIN s USING (run_date)
+"""
+
+FEED_REFETCH_DIFFS = f"""
+WITH {_FEED},
+data AS (SELECT *, CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) ELSE 1 END
+                     AS n_records
+         FROM classified WHERE outcome = 'data'),
+ranked AS (
+  SELECT *, row_number() OVER w_first AS first_rank, row_number() OVER w_last AS last_rank,
+         count(*) OVER (PARTITION BY run_date, page) AS data_responses
+  FROM data
+  WINDOW w_first AS (PARTITION BY run_date, page ORDER BY fetched_at, response_id),
+         w_last AS (PARTITION BY run_date, page ORDER BY fetched_at DESC, response_id DESC))
+SELECT f.run_date, f.page, f.data_responses, f.response_id AS first_response_id,
+       l.response_id AS latest_response_id, f.body = l.body AS same_body,
+       CAST(f.n_records AS BIGINT) AS records_first, CAST(l.n_records AS BIGINT) AS records_latest
+FROM ranked f JOIN ranked l ON f.run_date = l.run_date AND f.page = l.page
+WHERE f.first_rank = 1 AND l.last_rank = 1 AND f.data_responses >= 2
+"""
+
+OOS_DAILY_COUNTS = f"""
+WITH {_FEED}
+SELECT date AS oos_date, count(DISTINCT product_id) AS products FROM silver GROUP BY date
+"""
+
+QUANTITY_PERCENTILES_BY_DEPARTMENT = f"""
+WITH {_PUBLISHED},
+q AS (SELECT department_id, list_sort(list(quantity)) AS v, count(*) AS lines
+      FROM fact_orders JOIN dim_products USING (product_id) GROUP BY department_id)
+SELECT department_id, lines, v[CAST(ceil(0.5 * lines) AS BIGINT)] AS p50,
+       v[CAST(ceil(0.9 * lines) AS BIGINT)] AS p90, v[CAST(ceil(0.99 * lines) AS BIGINT)] AS p99
+FROM q
+"""
+
+# ---- Per-table load reports -------------------------------------------------
+
+_COUNTS = f"""
+{_PUBLISHED},
+tables AS (SELECT DISTINCT table_name FROM ({DISCOVER_SOURCE_TABLES})),
+counts AS (
+  SELECT 'shop_aisles' AS t, (SELECT count(*) FROM shop_aisles) AS source,
+         (SELECT count(*) FROM silver_aisles) AS silver, (SELECT count(*) FROM dim_aisles) AS wh,
+         'dim_aisles' AS target
+  UNION ALL SELECT 'shop_clients', (SELECT count(*) FROM shop_clients),
+         (SELECT count(*) FROM shop_clients), (SELECT count(*) FROM dim_clients), 'dim_clients'
+  UNION ALL SELECT 'shop_departments', (SELECT count(*) FROM shop_departments),
+         (SELECT count(*) FROM silver_departments), (SELECT count(*) FROM dim_departments),
+         'dim_departments'
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders),
+         (SELECT count(*) FROM ({REFINED_ORDERS})), (SELECT count(*) FROM fact_orders),
+         'fact_orders'
+  UNION ALL SELECT 'shop_products', (SELECT count(*) FROM shop_products),
+         (SELECT count(*) FROM silver_products), (SELECT count(*) FROM dim_products),
+         'dim_products'
+  UNION ALL SELECT 'shop_stores', (SELECT count(*) FROM shop_stores),
+         (SELECT count(*) FROM shop_stores), (SELECT count(*) FROM shop_stores), 'dim_stores'
+),
+loaded AS (SELECT * FROM counts WHERE t IN (SELECT table_name FROM tables))"""
+
+SNAPSHOT_ALL_TABLES_2021_11_17 = (
+    f"WITH {_COUNTS} SELECT t AS table_name, DATE '2021-11-17' AS run_date, source AS rows "
+    "FROM loaded")
+REFINE_ALL_TABLES = f"WITH {_COUNTS} SELECT t AS table_name, silver AS rows FROM loaded"
+PUBLISH_ALL_TABLES = (f"WITH {_COUNTS} SELECT t AS table_name, target, wh AS rows, "
+                      "silver - wh AS rejected FROM loaded")
+LOAD_DATABASE_REPORT = f"""
+WITH {_COUNTS}
+SELECT 'bronze' AS stage, t AS table_name, source AS rows FROM loaded
+UNION ALL SELECT 'silver', t, silver FROM loaded
+UNION ALL SELECT 'warehouse', t, wh FROM loaded
+"""
+RECONCILED_LOAD_COUNTS = (
+    f"WITH {_COUNTS} SELECT t AS table_name, source AS source_rows, source AS bronze_rows, "
+    "silver AS silver_rows, wh AS warehouse_rows, silver - wh AS rejected_rows FROM loaded")

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from larder.functions.dates import as_date, run_date_keys
 from larder.operators import feed as ops
@@ -69,7 +68,7 @@ def _dates_filter(df: DataFrame, run_dates: Iterable[dt.date] | None) -> DataFra
 def read_payloads(spark: SparkSession, lake: Lake,
                   run_dates: Iterable[dt.date] | None = None) -> DataFrame:
     """Landed payloads (run_date, page, response_id, fetched_at, body)."""
-    df = _read_or_empty(spark, lake.feed_payloads, PAYLOAD_SCHEMA, "json")
+    df = _read_or_empty(spark, lake.feed_payloads, PAYLOAD_SCHEMA, "json", KEY_COLUMNS)
     return _dates_filter(df, run_dates).select("run_date", "page", "response_id",
                                                "fetched_at", "body")
 
@@ -77,24 +76,27 @@ def read_payloads(spark: SparkSession, lake: Lake,
 def read_errors(spark: SparkSession, lake: Lake,
                 run_dates: Iterable[dt.date] | None = None) -> DataFrame:
     """Landed error responses (response_id, run_date, page, status, body)."""
-    df = _read_or_empty(spark, lake.feed_errors, ERROR_SCHEMA, "json")
+    df = _read_or_empty(spark, lake.feed_errors, ERROR_SCHEMA, "json", KEY_COLUMNS)
     return _dates_filter(df, run_dates).select("response_id", "run_date", "page", "status", "body")
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver out-of-stock table (run_date, date, product_id), all run dates."""
-    df = _read_or_empty(spark, lake.feed_silver, SILVER_SCHEMA, "parquet")
+    df = _read_or_empty(spark, lake.feed_silver, SILVER_SCHEMA, "parquet", ["run_date"])
     return df.select("run_date", "date", "product_id")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
-    """A dataset of the lake, or an empty frame before its first load."""
-    try:
-        return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
+                   partition_by: list[str]) -> DataFrame:
+    """A dataset of the lake; before its first load, an empty one is created.
+
+    Writing an empty frame in ``ignore`` mode is a no-op when the dataset
+    exists, so this never touches loaded data; partitioned like the data, it
+    leaves no file that could clash with the partition folders.
+    """
+    (spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_by)
+     .format(fmt).save(path))
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def _run_dates(responses: DataFrame) -> list[dt.date]:

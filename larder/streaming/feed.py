@@ -36,7 +36,10 @@ def counts_path(lake: Lake) -> str:
 
 def read_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Distinct products per stock-out date, dates without products left out."""
-    return (spark.read.schema("products BIGINT, oos_date DATE").parquet(counts_path(lake))
+    schema = "products BIGINT, oos_date DATE"
+    (spark.createDataFrame([], schema).write.mode("ignore").partitionBy("oos_date")
+     .parquet(counts_path(lake)))
+    return (spark.read.schema(schema).parquet(counts_path(lake))
             .where(F.col("products") > 0).select("oos_date", "products"))
 
 

@@ -46,6 +46,27 @@ CASES = [
     (A.orphan_product_references, R.ORPHAN_PRODUCT_REFERENCES),
     (A.store_daily_sales, R.STORE_DAILY_SALES),
     (A.duplicate_order_lines, R.DUPLICATE_ORDER_LINES),
+    (A.product_oos_days, R.PRODUCT_OOS_DAYS),
+    (A.oos_episodes, R.OOS_EPISODES),
+    (A.orders_on_oos_days, R.ORDERS_ON_OOS_DAYS),
+    (A.approx_quantity_percentiles_by_department, R.QUANTITY_PERCENTILES_BY_DEPARTMENT),
+    (FD.land_feed_payloads, R.LANDED_FEED_PAYLOADS),
+    (FD.land_feed_errors, R.LANDED_FEED_ERRORS),
+    (FD.parse_feed_records, R.PARSED_FEED_RECORDS),
+    (FD.quarantine_feed_records, R.REJECTED_FEED_RECORDS),
+    (FD.refine_feed_day, R.REFINED_FEED_2021_09_01),
+    (FD.refine_feed_all_days, R.REFINED_FEED_ALL_DAYS),
+    (FD.publish_fact_oos, R.PUBLISHED_FACT_OOS),
+    (FD.backfill_feed_range, R.FACT_OOS_2021_08_30_TO_09_02),
+    (FD.daily_feed_load, R.FACT_OOS_2021_08_30_TO_09_01),
+    (FD.feed_load_report, R.FEED_LOAD_REPORT),
+    (FD.late_feed_records_report, R.LATE_FEED_RECORDS_REPORT),
+    (FD.feed_refetch_diffs, R.FEED_REFETCH_DIFFS),
+    (D.snapshot_all_tables_to_bronze, R.SNAPSHOT_ALL_TABLES_2021_11_17),
+    (D.refine_all_tables_to_silver, R.REFINE_ALL_TABLES),
+    (D.publish_all_tables_to_warehouse, R.PUBLISH_ALL_TABLES),
+    (D.load_database, R.LOAD_DATABASE_REPORT),
+    (D.reconcile_load_counts, R.RECONCILED_LOAD_COUNTS),
 ]
 
 
