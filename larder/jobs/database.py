@@ -38,7 +38,16 @@ class Workspace:
         self.source = ParquetDatabase(spark, source_dir)
         self.lake = Lake(root or new_folder(spark, label))
         self.warehouse = Warehouse(spark, self.lake.warehouse,
-                                   database=f"wh_{uuid.uuid4().hex[:12]}")
+                                   database=f"wh_{uuid.uuid4().hex[:12]}",
+                                   buckets=warehouse_buckets(spark))
+
+
+def warehouse_buckets(spark: SparkSession) -> int:
+    """Buckets per warehouse table: the session's shuffle partition count.
+
+    One count for every table keeps joins on a shared key free of shuffles.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def _through_silver(ws: Workspace, table: str) -> None:
@@ -69,9 +78,11 @@ def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
 def parallel_extract_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole orders table as the load reads it: no predicate, every row.
 
-    Rows are counted as they are read (an observed metric), not by a second scan.
+    Rows are counted as they are read (an observed metric named
+    ``rows_read``), not by a second scan.
     """
-    return ParquetDatabase(spark, source_dir).read("shop_orders")
+    orders = ParquetDatabase(spark, source_dir).read("shop_orders")
+    return orders.observe("rows_read", F.count(F.lit(1)).alias("rows"))
 
 
 def _snapshot_back(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

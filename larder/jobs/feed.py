@@ -19,6 +19,7 @@ from larder.plans import feed as plan
 from larder.plans import reports, views
 from larder.plans.retail import Lake
 from larder.session import new_folder
+from larder.jobs.database import warehouse_buckets
 from larder.sinks.warehouse import Warehouse
 from larder.sources.tables import ParquetDatabase
 
@@ -37,7 +38,8 @@ class FeedWorkspace:
         self.responses = ParquetDatabase(spark, source_dir).read("feed_responses")
         self.lake = Lake(new_folder(spark, label))
         self.warehouse = Warehouse(spark, self.lake.warehouse,
-                                   database=f"wh_{uuid.uuid4().hex[:12]}")
+                                   database=f"wh_{uuid.uuid4().hex[:12]}",
+                                   buckets=warehouse_buckets(spark))
 
     def all_run_dates(self):
         return sorted(r.run_date for r in

@@ -230,3 +230,20 @@ def backfill(spark: SparkSession, responses: DataFrame, lake: Lake, warehouse: W
     days = load_days(spark, responses, lake, date_range(start, end))
     publish(spark, lake, warehouse)
     return days
+
+
+def fetch_and_land(spark: SparkSession, lake: Lake, start: str | dt.date, end: str | dt.date,
+                   partitions: int = 8, transport: str | None = None,
+                   **options: str) -> DataFrame:
+    """Fetch run dates ``start``..``end`` from the feed and land them.
+
+    The responses are checkpointed to the shared checkpoint folder first, so
+    the feed is called once per run date however many writes read them, and a
+    lost executor does not call it again.  Returns the fetched responses.
+    """
+    from larder.sources.feed import DEFAULT_TRANSPORT, read_feed
+    fetched = read_feed(spark, as_date(start), as_date(end), partitions=partitions,
+                        transport=transport or DEFAULT_TRANSPORT, **options).checkpoint()
+    land(spark, fetched, lake, date_range(start, end))
+    return fetched
+
