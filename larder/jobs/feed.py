@@ -139,12 +139,14 @@ def feed_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = FeedWorkspace(spark, source_dir, "report")
     plan.load_days(spark, ws.responses, ws.lake, ws.all_run_dates())
     payloads = plan.read_payloads(spark, ws.lake)
-    return report(ws.responses, payloads, ops.parse_records(payloads),
+    return load_report(ws.responses, payloads, ops.parse_records(payloads),
                   plan.read_silver(spark, ws.lake))
 
 
-def report(responses: DataFrame, payloads: DataFrame, records: DataFrame,
-           silver: DataFrame) -> DataFrame:
+def load_report(responses: DataFrame, payloads: DataFrame, records: DataFrame,
+                silver: DataFrame) -> DataFrame:
+    """Per run date: responses and errors fetched, pages landed, records parsed,
+    silver rows, and 'loaded' when any page was landed, else 'no_data'."""
     classified = ops.classify(responses).groupBy("run_date").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(F.col("outcome") == ops.ERROR, 1)).alias("errors"))

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from larder.functions.dates import as_date, run_date_keys
 from larder.operators import feed as ops
 from larder.plans.retail import Lake
+from larder.session import shared_dir
 from larder.sinks.warehouse import PublishResult, Warehouse
 
 KEY_COLUMNS = ["y", "y_m", "y_m_d"]
@@ -99,7 +100,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: st
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def _run_dates(responses: DataFrame) -> list[dt.date]:
+def run_dates_of(responses: DataFrame) -> list[dt.date]:
     """The run dates a batch of responses covers (one row per day)."""
     return sorted(r.run_date for r in responses.select("run_date").distinct().collect())
 
@@ -114,7 +115,7 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
     The merge reads the day folders it replaces; dynamic partition overwrite
     stages the new files and swaps them in only after every task has read.
     """
-    days = sorted(set(run_dates)) if run_dates is not None else _run_dates(responses)
+    days = sorted(set(run_dates)) if run_dates is not None else run_dates_of(responses)
     if not days:
         return 0, 0
     batch = responses.where(F.col("run_date").isin(days))
@@ -242,6 +243,7 @@ def fetch_and_land(spark: SparkSession, lake: Lake, start: str | dt.date, end: s
     lost executor does not call it again.  Returns the fetched responses.
     """
     from larder.sources.feed import DEFAULT_TRANSPORT, read_feed
+    shared_dir(spark)
     fetched = read_feed(spark, as_date(start), as_date(end), partitions=partitions,
                         transport=transport or DEFAULT_TRANSPORT, **options).checkpoint()
     land(spark, fetched, lake, date_range(start, end))

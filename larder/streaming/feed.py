@@ -51,7 +51,7 @@ def _dates_of(silver: DataFrame, run_dates: list[dt.date]) -> set[dt.date]:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> None:
     """Apply one micro-batch of responses to bronze, silver and the daily counts."""
-    days = plan._run_dates(batch)
+    days = plan.run_dates_of(batch)
     if not days:
         return
     before = _dates_of(plan.read_silver(spark, lake), days)
