@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame that arrives in fewer partitions than the cluster has cores.
+
+    A large source already comes in many splits and is left alone, so this adds
+    a shuffle only where a few big files would otherwise keep most cores idle.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run ``write`` on ``df`` and return the rows it wrote.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.dates import as_date
+from larder.sinks.files import spread
 
 NULL_MARKER = "\\N"
 CSV_OPTIONS = {
@@ -53,7 +54,7 @@ def write_snapshot(df: DataFrame, table_root: str, run_date: str | dt.date,
     """
     spark = df.sparkSession
     observed = Observation()
-    (df.observe(observed, F.count(F.lit(1)).alias("rows"))
+    (spread(df).observe(observed, F.count(F.lit(1)).alias("rows"))
        .write.mode("overwrite").options(**CSV_OPTIONS)
        .option("maxRecordsPerFile", max_records_per_file)
        .csv(snapshot_path(table_root, run_date)))
