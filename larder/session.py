@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +45,33 @@ def build_session(master: str | None = None, app_name: str = "larder") -> SparkS
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: ModuleType) -> None:
+    """Make a Python package importable in the session's Python workers.
+
+    Code that runs Python on executors (the feed data source) imports this
+    package there.  The package's sources are zipped on the driver and added
+    with ``addPyFile``, which Spark distributes to every executor; this is
+    done once per session and package.
+    """
+    sc = spark.sparkContext
+    key = (id(sc), package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    base = os.path.dirname(root)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{package.__name__}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(root):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+

@@ -26,7 +26,10 @@ from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+import larder
+
 from larder.schemas import FEED_RESPONSE_SCHEMA
+from larder.session import ship_package
 
 DEFAULT_TRANSPORT = "larder.sources.feed:HttpTransport"
 
@@ -118,6 +121,7 @@ class FeedDataSource(DataSource):
 def read_feed(spark, start: str | dt.date, end: str | dt.date, partitions: int = 8,
               transport: str = DEFAULT_TRANSPORT, **options: str):
     """Fetch every run date from ``start`` to ``end`` (inclusive) as a DataFrame."""
+    ship_package(spark, larder)
     spark.dataSource.register(FeedDataSource)
     reader = (spark.read.format("oos_feed").option("start", str(start)).option("end", str(end))
               .option("partitions", str(partitions)).option("transport", transport))
