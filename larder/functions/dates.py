@@ -66,8 +66,6 @@ def calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> D
     parallel rather than exploded from one array in one task.
     """
     first, last = as_date(start), as_date(end)
-    days = (last - first).days + 1
-    if days < 0:
-        raise ValueError(f"calendar end {last} is before start {first}")
+    days = max(0, (last - first).days + 1)
     d = F.date_add(F.lit(first), F.col("id").cast("int"))
     return spark.range(0, days).select(*calendar_columns(d))

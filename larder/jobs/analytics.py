@@ -7,16 +7,15 @@ the load), and returns the report from :mod:`larder.plans.reports`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.dates import calendar
 from larder.plans import reports, views
 from larder.sources.tables import ParquetDatabase
 
-# The calendar the time dimension covers.
-CALENDAR_START, CALENDAR_END = "2021-01-01", "2021-12-31"
-
-
 def _db(spark: SparkSession, source_dir: str) -> ParquetDatabase:
     return ParquetDatabase(spark, source_dir)
 
@@ -34,8 +33,20 @@ def _fact_oos(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The time dimension: one row per day of the calendar with 14 attributes."""
-    return calendar(spark, CALENDAR_START, CALENDAR_END)
+    """The time dimension: every day of the calendar years that published
+    orders fall in, with the 14 declared attributes."""
+    return calendar_for(spark, _fact_orders(spark, source_dir), "order_date")
+
+
+def calendar_for(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
+    """The calendar covering whole years from the first to the last date of ``column``.
+
+    Only the two bounds reach the driver; the days are generated in parallel.
+    """
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if bounds is None or bounds.lo is None:
+        return calendar(spark, "2000-01-01", "1999-12-31")
+    return calendar(spark, dt.date(bounds.lo.year, 1, 1), dt.date(bounds.hi.year, 12, 31))
 
 
 def sales_by_department_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -243,7 +243,11 @@ SELECT response_id, run_date, page, status,
 FROM feed_responses
 """
 
-DIM_TIME_2021 = """
+DIM_TIME_OF_ORDER_YEARS = f"""
+WITH {_PUBLISHED},
+bounds AS (SELECT make_date(year(min(order_date)), 1, 1) AS lo,
+                  make_date(year(max(order_date)) + 1, 1, 1) AS hi FROM fact_orders),
+days AS (SELECT unnest(range(lo, hi, INTERVAL 1 DAY)) AS d FROM bounds)
 SELECT d::DATE AS action_date, CAST(isodow(d) AS INT) AS DayWeek, CAST(day(d) AS INT) AS DayMonth,
        CAST(date_diff('day', date_trunc('quarter', d)::DATE, d::DATE) + 1 AS INT) AS DayQuarter,
        CAST(dayofyear(d) AS INT) AS DayYear, dayname(d) AS DayName,
@@ -254,11 +258,11 @@ SELECT d::DATE AS action_date, CAST(isodow(d) AS INT) AS DayWeek, CAST(day(d) AS
        CAST(month(d) AS INT) AS MonthYear, monthname(d) AS MonthName,
        CAST(quarter(d) AS INT) AS QuarterYear, 'Q' || quarter(d) AS QuarterName,
        CAST(year(d) AS INT) AS Year
-FROM range(DATE '2021-01-01', DATE '2022-01-01', INTERVAL 1 DAY) AS t(d)
+FROM days
 """
 
 DAILY_SALES_CALENDAR = f"""
-WITH {_PUBLISHED}, cal AS ({DIM_TIME_2021})
+WITH {_PUBLISHED}, cal AS ({DIM_TIME_OF_ORDER_YEARS})
 SELECT action_date, DayName, WeekYear, count(f.order_id) AS lines,
        CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS units
 FROM cal LEFT JOIN fact_orders f ON f.order_date = cal.action_date
