@@ -72,14 +72,18 @@ def parse_records(payloads: DataFrame, partitions: int | None = None) -> DataFra
         feed_json.record_product_id(F.col("record")).alias("product_id"))
 
 
-def refine_records(records: DataFrame) -> DataFrame:
+def refine_records(records: DataFrame, drop_incomplete: bool = True) -> DataFrame:
     """Silver out-of-stock rows: distinct complete (run_date, date, product_id).
 
     Deduplication is within a run date only, so a pair reported on two run
     dates stays twice.  A record's date is never compared with its run date.
+    ``drop_incomplete=False`` keeps records with a NULL field (deduplicated,
+    NULLs equal), the literal behaviour of a load whose null removal had no
+    effect.
     """
-    complete = records.where(F.col("date").isNotNull() & F.col("product_id").isNotNull())
-    return complete.select("run_date", "date", "product_id").dropDuplicates()
+    kept = records.where(F.col("date").isNotNull() & F.col("product_id").isNotNull()) \
+        if drop_incomplete else records
+    return kept.select("run_date", "date", "product_id").dropDuplicates()
 
 
 def in_range(records: DataFrame, start: str | dt.date, end: str | dt.date,

@@ -146,25 +146,35 @@ def _replace_days(df: DataFrame, path: str, fmt: str,
     return int(observed.get["rows"])
 
 
-def refine(spark: SparkSession, lake: Lake, run_dates: Iterable[dt.date]) -> list[DayLoad]:
+def refine(spark: SparkSession, lake: Lake, run_dates: Iterable[dt.date],
+           mode: str = "replace", drop_incomplete: bool = True) -> list[DayLoad]:
     """Refine the given run dates from their landed payloads into silver.
 
-    Each day's silver partition is replaced; a day that yields no rows is
-    cleared, so a re-fetch that brings "no data" also empties silver.
+    With ``mode='replace'`` each day's silver partition is replaced, and a day
+    that yields no rows is cleared, so a re-fetch that brings "no data" also
+    empties silver.  ``mode='append'`` adds the rows without looking at the
+    partition, the literal behaviour under which a re-run doubles a day.
     """
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     days = sorted({as_date(d) for d in run_dates})
     if not days:
         return []
     payloads = read_payloads(spark, lake, days)
-    rows = ops.refine_records(ops.parse_records(payloads))
+    rows = ops.refine_records(ops.parse_records(payloads), drop_incomplete=drop_incomplete)
     observed = Observation()
-    (rows.hint("rebalance", "run_date").observe(observed, F.count(F.lit(1)).alias("rows"),
-                  F.collect_set("run_date").alias("days"))
-        .select("date", "product_id", "run_date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date").parquet(lake.feed_silver))
+    writer = (rows.hint("rebalance", "run_date")
+              .observe(observed, F.count(F.lit(1)).alias("rows"),
+                       F.collect_set("run_date").alias("days"))
+              .select("date", "product_id", "run_date").write.partitionBy("run_date"))
+    if mode == "append":
+        writer.mode("append").parquet(lake.feed_silver)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .parquet(lake.feed_silver)
     written = {as_date(d) for d in (observed.get["days"] or [])}
-    _clear_days(spark, lake, [d for d in days if d not in written])
+    if mode == "replace":
+        _clear_days(spark, lake, [d for d in days if d not in written])
     # One row per requested day: landed pages and silver rows.
     landed = payloads.groupBy("run_date").agg(F.count(F.lit(1)).alias("pages"))
     refined = read_silver(spark, lake).where(F.col("run_date").isin(days)) \

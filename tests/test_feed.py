@@ -93,3 +93,15 @@ def test_backfill_equals_days_in_any_order(spark, scratch):
         plan.daily_load(spark, feed, lake_b, wh_b, DAY + dt.timedelta(days=offset))
     assert sorted(wh_a.table("fact_oos").collect()) == sorted(wh_b.table("fact_oos").collect())
     assert wh_a.table("fact_oos").count() == 6
+
+
+def test_literal_modes_append_and_keep_incomplete(spark, scratch):
+    lake = Lake(scratch)
+    feed = responses(spark, [(1, DAY, 0, 0, 200, f'[{R}, {{"date": "2021-09-01"}}]')])
+    plan.land(spark, feed, lake)
+    plan.refine(spark, lake, [DAY], mode="append", drop_incomplete=False)
+    plan.refine(spark, lake, [DAY], mode="append", drop_incomplete=False)
+    rows = sorted(plan.read_silver(spark, lake).collect(), key=repr)
+    assert len(rows) == 4 and sum(r.product_id is None for r in rows) == 2
+    plan.refine(spark, lake, [DAY])
+    assert [(r.date, r.product_id) for r in plan.read_silver(spark, lake).collect()] == [(DAY, 1)]
