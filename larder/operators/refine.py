@@ -62,9 +62,16 @@ def append_rows(df: DataFrame, rows: Iterable[Sequence[object]]) -> DataFrame:
     """Bag-union fixed rows onto a table, typed with the table's own schema.
 
     The seeds take the table's column types, so a BIGINT key stays BIGINT and
-    the union is by name.  Keys the table already holds are not merged.
+    the union is by name.  Keys the table already holds are not merged.  The
+    seeds are literals over a one-row range, so the planner knows the table
+    stays small and can still broadcast it in joins.
     """
-    seeds = df.sparkSession.createDataFrame([tuple(r) for r in rows], df.schema)
+    fields = df.schema.fields
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)])
+               for r in rows]
+    if not structs:
+        return df
+    seeds = df.sparkSession.range(1).select(F.inline(F.array(*structs)))
     return df.unionByName(seeds)
 
 

@@ -26,26 +26,26 @@ def sales_by_department_month(fact_orders: DataFrame, dim_products: DataFrame,
     """Units and distinct orders per (department name, year, month).
 
     A department id present twice in ``dim_departments`` counts under each name.
+    Lines join the dimensions first (broadcast when the planner measures them
+    small), then one partial-and-final aggregate counts them.
     """
-    lines = fact_orders.groupBy("product_id", *_year_month(), "order_id").agg(
-        F.sum("quantity").alias("units"))
+    lines = fact_orders.select("product_id", "order_id", "quantity", *_year_month())
     joined = (lines.join(dim_products.select("product_id", "department_id"), "product_id")
               .join(dim_departments.select("department_id", "department"), "department_id"))
     return joined.groupBy("department", "year", "month").agg(
-        F.sum("units").cast("long").alias("units"),
+        F.sum("quantity").cast("long").alias("units"),
         F.count_distinct("order_id").cast("long").alias("n_orders"))
 
 
 def sales_by_aisle_month(fact_orders: DataFrame, dim_products: DataFrame,
                          dim_aisles: DataFrame) -> DataFrame:
     """Units, lines and distinct orders per (aisle id, aisle name, year, month)."""
-    lines = fact_orders.groupBy("product_id", *_year_month(), "order_id").agg(
-        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
+    lines = fact_orders.select("product_id", "order_id", "quantity", *_year_month())
     joined = (lines.join(dim_products.select("product_id", "aisle_id"), "product_id")
               .join(dim_aisles.select("aisle_id", "aisle"), "aisle_id"))
     return joined.groupBy("aisle_id", "aisle", "year", "month").agg(
-        F.sum("units").cast("long").alias("units"),
-        F.sum("lines").cast("long").alias("lines"),
+        F.sum("quantity").cast("long").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").cast("long").alias("n_orders"))
 
 
