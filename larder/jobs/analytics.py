@@ -38,6 +38,15 @@ def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar_for(spark, _fact_orders(spark, source_dir), "order_date")
 
 
+def publish_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the time dimension to the warehouse as ``dim_time``, checked
+    against its declared schema, and read it back."""
+    from larder.jobs.database import Workspace
+    ws = Workspace(spark, source_dir, "calendar")
+    ws.warehouse.publish(build_dim_time(spark, source_dir), "dim_time")
+    return ws.warehouse.table("dim_time")
+
+
 def calendar_for(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
     """The calendar covering whole years from the first to the last date of ``column``.
 

@@ -35,6 +35,7 @@ CASES = [
     (FD.classify_feed_responses, R.CLASSIFIED_FEED_RESPONSES),
     (FD.run_date_paths, R.RUN_DATE_PATHS),
     (A.build_dim_time, R.DIM_TIME_OF_ORDER_YEARS),
+    (A.publish_dim_time, R.DIM_TIME_OF_ORDER_YEARS),
     (A.sales_by_department_month, R.SALES_BY_DEPARTMENT_MONTH),
     (A.sales_by_aisle_month, R.SALES_BY_AISLE_MONTH),
     (A.daily_sales_calendar, R.DAILY_SALES_CALENDAR),
