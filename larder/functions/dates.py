@@ -17,6 +17,12 @@ def run_date_path(run_date: Column | str) -> Column:
                          RUN_DATE_PATH_FORMAT)
 
 
+def with_run_date(df: DataFrame, run_date: str | dt.date) -> DataFrame:
+    """``df`` with its run date and that date's lake folder key added as columns."""
+    d = F.lit(as_date(run_date))
+    return df.withColumn("run_date", d).withColumn("run_date_path", run_date_path(d))
+
+
 def run_date_keys(run_date: Column | str) -> dict[str, Column]:
     """The three folder levels of a run date, as separate partition columns."""
     d = F.col(run_date) if isinstance(run_date, str) else run_date

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from larder.functions.dates import calendar, run_date_path
+from larder.functions.dates import calendar, run_date_path, with_run_date
 from larder.operators.conform import conform
 from larder.operators.refine import append_rows, drop_columns, drop_nulls, keep_since, remap
 from larder.plans.retail import refine_orders
@@ -83,6 +83,11 @@ def test_run_date_path_is_unpadded(spark):
         "2021/2021_9/2021_9_1", "2021/2021_11/2021_11_30"]
 
 
+def test_with_run_date_adds_date_and_key(spark):
+    row = with_run_date(spark.createDataFrame([(1,)], "x INT"), "2021-09-01").first()
+    assert (row.run_date, row.run_date_path) == (D(2021, 9, 1), "2021/2021_9/2021_9_1")
+
+
 def test_calendar_attributes(spark):
     expected = {
         D(2020, 2, 29): (6, 29, 60, 60, "Saturday", 5, 9, 9, 2, 2, "February", 1, "Q1", 2020),
