@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in the DuckDB dialect, over the raw source tables.
+"""Expected results of the jobs as SQL, in the DuckDB dialect, over the raw source tables.
 
 Each constant states what one job returns, independently of the Spark code,
 so the tests can compare the two.  The shared ``WITH`` clauses derive the

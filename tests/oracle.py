@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB and compare result bags with Spark's."""
+"""Run expected-result SQL with DuckDB and compare result bags with Spark's."""
 
 import datetime as dt
 import decimal

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain Python over the same rows."""
+"""Jobs without expected-result SQL, checked against plain Python over the same rows."""
 
 import collections
 import datetime as dt

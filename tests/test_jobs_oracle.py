@@ -5,7 +5,7 @@ import pytest
 from larder.jobs import analytics as A
 from larder.jobs import database as D
 from larder.jobs import feed as FD
-from larder.jobs import reference_sql as R
+from larder.jobs import expected_sql as R
 from tests.oracle import bag, duck
 
 CASES = [
@@ -73,7 +73,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
     sf_dir = os.path.join(data_dir, folder)
     df = job(spark, sf_dir)
     cols, want = duck(sf_dir, sql)
