@@ -452,3 +452,32 @@ UNION ALL SELECT 'warehouse', t, wh FROM loaded
 RECONCILED_LOAD_COUNTS = (
     f"WITH {_COUNTS} SELECT t AS table_name, source AS source_rows, source AS bronze_rows, "
     "silver AS silver_rows, wh AS warehouse_rows, silver - wh AS rejected_rows FROM loaded")
+
+# ---- Source checks -----------------------------------------------------------
+
+RECORDED_FEED_RESPONSES = "SELECT * FROM feed_responses"
+
+
+def _expected_columns() -> str:
+    from larder.schemas import EXPECTED_SOURCE_TYPES
+    return ", ".join(f"('{t}', '{c}', '{ty}')" for t, cols in EXPECTED_SOURCE_TYPES.items()
+                     for c, ty in cols.items())
+
+
+def _expected_tables() -> str:
+    from larder.schemas import EXPECTED_SOURCE_TYPES
+    return ", ".join(f"'{t}'" for t in EXPECTED_SOURCE_TYPES)
+
+
+VALIDATED_SOURCE_SCHEMAS = f"""
+WITH expected(table_name, column_name, expected_type) AS (VALUES {_expected_columns()}),
+actual AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'STRING' WHEN 'INTEGER' THEN 'INT'
+              ELSE data_type END AS actual_type
+  FROM information_schema.columns WHERE table_name IN ({_expected_tables()}))
+SELECT table_name, column_name, expected_type, actual_type,
+       CASE WHEN expected_type IS NULL THEN 'extra' WHEN actual_type IS NULL THEN 'missing'
+            WHEN expected_type <> actual_type THEN 'type_changed' ELSE 'ok' END AS status
+FROM expected FULL JOIN actual USING (table_name, column_name)
+"""

@@ -10,6 +10,7 @@ from tests.oracle import bag, duck
 
 CASES = [
     (D.discover_source_tables, R.DISCOVER_SOURCE_TABLES),
+    (D.validate_source_schemas, R.VALIDATED_SOURCE_SCHEMAS),
     (D.parallel_extract_orders, R.WHOLE_ORDERS),
     (D.snapshot_orders_to_bronze, R.SNAPSHOT_ORDERS),
     (D.snapshot_products_to_bronze, R.SNAPSHOT_PRODUCTS),
