@@ -9,6 +9,7 @@ table's rows with ``truncate`` so its declared types and constraints stay.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,3 +45,58 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str
     out = df.coalesce(num_partitions) if num_partitions else df
     (out.write.mode("overwrite").option("truncate", str(keep_ddl).lower())
         .option("batchsize", batch_size).jdbc(url, table, properties=dict(properties)))
+
+
+@dataclass(frozen=True)
+class JdbcDatabase:
+    """The shop database over JDBC, with the same interface as
+    :class:`larder.sources.tables.ParquetDatabase`.
+
+    ``split_columns`` names, per table, a numeric column to split reads on.
+    """
+
+    spark: SparkSession
+    url: str
+    properties: Mapping[str, str]
+    split_columns: Mapping[str, str] = field(default_factory=dict)
+    num_partitions: int = 8
+
+    def read(self, table: str) -> DataFrame:
+        return read_jdbc(self.spark, self.url, table, self.properties,
+                         partition_column=self.split_columns.get(table),
+                         num_partitions=self.num_partitions)
+
+    def catalog(self) -> DataFrame:
+        return read_catalog(self.spark, self.url, self.properties)
+
+
+@dataclass(frozen=True)
+class JdbcWarehouse:
+    """A warehouse in a database reached over JDBC.
+
+    Tables are expected to exist with their declared DDL; publishing conforms
+    the rows, sets rejected rows aside as Parquet under ``quarantine_root``,
+    and replaces the table's rows with a truncate and insert, keeping its DDL.
+    """
+
+    url: str
+    properties: Mapping[str, str]
+    quarantine_root: str
+    num_partitions: int | None = None
+
+    def publish(self, df: DataFrame, name: str):
+        from larder.operators.conform import conform
+        from larder.schemas import WAREHOUSE_CONTRACTS
+        from larder.sinks.files import write_counted
+        from larder.sinks.warehouse import PublishResult
+        contract = WAREHOUSE_CONTRACTS.get(name)
+        if contract is None:
+            rows = write_counted(df, lambda out: write_jdbc(
+                out, self.url, name, self.properties, num_partitions=self.num_partitions))
+            return PublishResult(name, rows, 0)
+        valid, rejected = conform(df, contract)
+        set_aside = write_counted(rejected, lambda out: out.write.mode("overwrite").parquet(
+            f"{self.quarantine_root.rstrip('/')}/{name}"))
+        rows = write_counted(valid, lambda out: write_jdbc(
+            out, self.url, name, self.properties, num_partitions=self.num_partitions))
+        return PublishResult(name, rows, set_aside)
