@@ -103,6 +103,5 @@ def infer_snapshot(spark: SparkSession, table_root: str, run_date: str | dt.date
     Inference costs an extra pass over the files and sees only the text, so
     it can differ from the source types; use :func:`read_snapshot` for loads.
     """
-    return (spark.read.option("header", "true").option("inferSchema", "true")
-            .option("multiLine", "true").option("escape", '"')
-            .csv(snapshot_path(table_root, run_date)))
+    return (spark.read.options(**CSV_OPTIONS).option("inferSchema", "true")
+            .option("multiLine", "true").csv(snapshot_path(table_root, run_date)))

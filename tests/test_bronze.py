@@ -49,3 +49,14 @@ def test_empty_table_snapshot(spark, scratch):
     assert bronze.write_snapshot(df, root, "2021-11-17") == 0
     back = bronze.read_snapshot(spark, root, "2021-11-17")
     assert back.schema == df.schema and back.count() == 0
+
+
+def test_inference_sees_only_text(spark, scratch):
+    # Made-up rows: a BIGINT id that fits INT, a NULL, and dates.
+    df = spark.createDataFrame([(1, None, dt.date(2021, 2, 1)), (2, "x", None)],
+                               "id BIGINT, name STRING, day DATE")
+    root = f"{scratch}/t"
+    bronze.write_snapshot(df, root, "2021-11-17")
+    inferred = bronze.infer_snapshot(spark, root, "2021-11-17").schema.simpleString()
+    assert inferred == "struct<id:int,name:string,day:date>"
+    assert bronze.read_snapshot(spark, root, "2021-11-17").schema == df.schema
