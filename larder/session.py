@@ -33,15 +33,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(master: str | None = None, app_name: str = "larder") -> SparkSession:
-    """A session with the settings the loads expect (UTC, AQE, no UI)."""
+def build_session(master: str | None = None, app_name: str = "larder",
+                  shuffle_partitions: int | None = None,
+                  advisory_partition_bytes: str = "128m") -> SparkSession:
+    """A session with the settings the loads expect.
+
+    UTC timestamps; adaptive execution with partition coalescing, skew-join
+    splitting and skew splitting in rebalanced writes, aiming at
+    ``advisory_partition_bytes`` per shuffle partition.  Set
+    ``shuffle_partitions`` high on a large cluster: adaptive execution only
+    coalesces partitions, it never adds them.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
