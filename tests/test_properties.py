@@ -58,3 +58,19 @@ def test_cutoff_day_is_kept(spark):
                                    "order_id BIGINT, product_id BIGINT, client_id BIGINT, "
                                    "store_id BIGINT, quantity INT, order_date DATE")
     assert RULES["orders"](orders).count() == 1
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.text(
+    alphabet=st.characters(blacklist_categories=["Cs"]), max_size=30)), min_size=1, max_size=20))
+def test_bronze_round_trip_is_lossless(spark, values):
+    import tempfile
+
+    from larder.sources import bronze
+    values = [v for v in values if v != bronze.NULL_MARKER]
+    df = spark.createDataFrame(list(enumerate(values)), "id BIGINT, text STRING")
+    root = tempfile.mkdtemp(prefix="larder-prop-")
+    bronze.write_snapshot(df, root, "2021-11-17")
+    back = bronze.read_snapshot(spark, root, "2021-11-17")
+    assert sorted(back.collect()) == sorted(df.collect())
