@@ -32,7 +32,9 @@ def latest_payloads(responses: DataFrame) -> DataFrame:
     page fetched many times costs one row per task before the shuffle, and no
     response body is sorted.
     """
-    data = classify(responses).where(F.col("outcome") == DATA)
+    # The status test alone reaches the scan, so error bodies are never parsed.
+    ok = responses.where(F.col("status").between(200, 299))
+    data = classify(ok).where(F.col("outcome") == DATA)
     latest = F.max(F.struct("fetched_at", "response_id", "body")).alias("latest")
     return data.groupBy("run_date", "page").agg(latest).select(
         "run_date", "page",
