@@ -24,17 +24,20 @@ def classify(responses: DataFrame) -> DataFrame:
         .drop("_doc")
 
 
-def latest_payloads(responses: DataFrame) -> DataFrame:
-    """The data response to land for each (run_date, page): the latest by
-    ``fetched_at``, ties broken by the larger ``response_id``.
-
-    A max over a struct is a hash aggregate with a map-side partial step, so a
-    page fetched many times costs one row per task before the shuffle, and no
-    response body is sorted.
-    """
+def data_responses(responses: DataFrame) -> DataFrame:
+    """The responses classified as data, without the ``outcome`` column."""
     # The status test alone reaches the scan, so error bodies are never parsed.
     ok = responses.where(F.col("status").between(200, 299))
-    data = classify(ok).where(F.col("outcome") == DATA)
+    return classify(ok).where(F.col("outcome") == DATA).drop("outcome")
+
+
+def latest_of(data: DataFrame) -> DataFrame:
+    """Per (run_date, page) of data responses, the latest by ``fetched_at``,
+    ties broken by the larger ``response_id``.
+
+    A max over a struct aggregates partially in every task before the shuffle,
+    so a page fetched many times costs one row per task.
+    """
     latest = F.max(F.struct("fetched_at", "response_id", "body")).alias("latest")
     return data.groupBy("run_date", "page").agg(latest).select(
         "run_date", "page",
@@ -43,6 +46,11 @@ def latest_payloads(responses: DataFrame) -> DataFrame:
         F.col("latest.body").alias("body"))
 
 
+def latest_payloads(responses: DataFrame) -> DataFrame:
+    """The data response to land for each (run_date, page)."""
+    return latest_of(data_responses(responses))
+
+
 def error_responses(responses: DataFrame) -> DataFrame:
     """Every error response, body unchanged."""
     return classify(responses).where(F.col("outcome") == ERROR).select(

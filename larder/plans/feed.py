@@ -119,11 +119,10 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
     if not days:
         return 0, 0
     batch = responses.where(F.col("run_date").isin(days))
-    earlier = read_payloads(spark, lake, days).withColumn("status", F.lit(200))
-    candidates = batch.select("run_date", "page", "response_id", "fetched_at", "status", "body")
-    merged_payloads = ops.latest_payloads(
-        ops.classify(candidates).where(F.col("outcome") == ops.DATA).drop("outcome")
-        .unionByName(earlier))
+    earlier = read_payloads(spark, lake, days)
+    arrived = ops.data_responses(batch).select("run_date", "page", "response_id",
+                                               "fetched_at", "body")
+    merged_payloads = ops.latest_of(arrived.unionByName(earlier))
     errors = ops.error_responses(batch).unionByName(read_errors(spark, lake, days)) \
         .dropDuplicates(["response_id"])
     pages = _replace_days(_with_keys(merged_payloads), lake.feed_payloads, "json")

@@ -239,8 +239,7 @@ def late_records(silver_oos: DataFrame) -> DataFrame:
 
 def refetch_diffs(responses: DataFrame) -> DataFrame:
     """Pages fetched with data two or more times: first against latest payload."""
-    ok = responses.where(F.col("status").between(200, 299))
-    data = ops.classify(ok).where(F.col("outcome") == ops.DATA)
+    data = ops.data_responses(responses)
     fetch = F.struct("fetched_at", "response_id", "body")
     pages = data.groupBy("run_date", "page").agg(
         F.count(F.lit(1)).alias("data_responses"),
