@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import feed_json
-from larder.functions.dates import as_date
+from larder.operators.refine import dedup
 from larder.schemas import INT_MAX, INT_MIN
 
 DATA = "data"
@@ -93,13 +91,7 @@ def refine_records(records: DataFrame, drop_incomplete: bool = True) -> DataFram
     """
     kept = records.where(F.col("date").isNotNull() & F.col("product_id").isNotNull()) \
         if drop_incomplete else records
-    return kept.select("run_date", "date", "product_id").dropDuplicates()
-
-
-def in_range(records: DataFrame, start: str | dt.date, end: str | dt.date,
-             column: str = "run_date") -> DataFrame:
-    """Rows whose run date lies between ``start`` and ``end``, inclusive."""
-    return records.where(F.col(column).between(F.lit(as_date(start)), F.lit(as_date(end))))
+    return dedup(kept.select("run_date", "date", "product_id"))
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from larder.sinks.files import write_parquet
 from larder.sinks.warehouse import PublishResult, Warehouse
 from larder.sources import bronze
 from larder.sources.catalog import list_tables, table_names
+from larder.sources.tables import read_parquet
 
 REPORT_SCHEMA = "stage STRING, table_name STRING, rows BIGINT"
 
@@ -77,7 +78,7 @@ def publish_table(spark: SparkSession, lake: Lake, warehouse: Warehouse,
     ``fact_orders`` is projected onto its declared columns, which drops
     ``store_id`` after it has been checked; lines that become equal are kept.
     """
-    return warehouse.publish(spark.read.parquet(lake.silver(table)), target_table(table))
+    return warehouse.publish(read_parquet(spark, lake.silver(table)), target_table(table))
 
 
 def snapshot_all(source, lake: Lake, tables: Sequence[str], run_date: str | dt.date) -> list[int]:

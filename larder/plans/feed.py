@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from larder.functions.dates import as_date, run_date_keys
 from larder.operators import feed as ops
+from larder.operators.refine import project
 from larder.plans.retail import Lake
 from larder.session import shared_dir
 from larder.sinks.warehouse import PublishResult, Warehouse
@@ -199,8 +200,10 @@ def _clear_days(spark: SparkSession, lake: Lake, days: list[dt.date]) -> None:
 
 
 def oos_rename(silver: DataFrame) -> DataFrame:
-    """The silver rows as the warehouse names them: ``(product_id, oos_date)``."""
-    return silver.select("product_id", F.col("date").alias("oos_date"), "run_date")
+    """The silver rows as the warehouse names them: ``(product_id, oos_date)``,
+    with the run date kept for the quarantine."""
+    return project(silver, {"product_id": "product_id", "oos_date": "date",
+                            "run_date": "run_date"})
 
 
 def publish(spark: SparkSession, lake: Lake, warehouse: Warehouse) -> PublishResult:
