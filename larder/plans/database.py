@@ -53,6 +53,8 @@ def _each(stage: str, tables: Sequence[str], step: Callable[[str], object],
 def snapshot_table(source, lake: Lake, table: str, run_date: str | dt.date) -> int:
     """Snapshot one source table into bronze under ``run_date``; rows written.
 
+    The source is read as it is now; the run date only labels the snapshot,
+    so a database snapshot cannot be backfilled for an earlier day.
     A table with an expected schema is checked first (names and types only)
     and not loaded at all when a column is missing, extra or retyped.
     """

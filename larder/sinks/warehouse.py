@@ -74,14 +74,17 @@ class Warehouse:
     def quarantine(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path(name))
 
-    def publish(self, df: DataFrame, name: str) -> PublishResult:
+    def publish(self, df: DataFrame, name: str, keep_ddl: bool = True) -> PublishResult:
         """Replace ``name``'s rows with the conforming rows of ``df``.
 
-        Tables without a declared contract are written as they are.
+        Tables without a declared contract are written as they are.  With
+        ``keep_ddl=False`` every table is dropped and recreated from the
+        data's own types, unchecked: the literal behaviour of an overwrite
+        that loses the declared definition.
         Returns the rows published and the rows set aside.
         """
         contract = WAREHOUSE_CONTRACTS.get(name)
-        if contract is None:
+        if contract is None or not keep_ddl:
             rows = write_counted(df, lambda out: (
                 out.write.mode("overwrite").format("parquet")
                 .option("compression", self.compression)

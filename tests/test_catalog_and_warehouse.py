@@ -32,3 +32,11 @@ def test_publish_keeps_declared_types(spark, scratch):
     assert described["aisle_id"] == "int" and described["aisle"] == "varchar(51)"
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.qualified('dim_aisles')}").collect()
     assert any(r.col_name == "Bucket Columns" and "aisle_id" in r.data_type for r in detail)
+
+
+def test_publish_without_ddl_takes_the_data_types(spark, scratch):
+    wh = Warehouse(spark, scratch, database=f"wh_{uuid.uuid4().hex[:8]}", buckets=2)
+    df = spark.createDataFrame([(1, "b" * 60)], "aisle_id BIGINT, aisle STRING")
+    result = wh.publish(df, "dim_aisles", keep_ddl=False)
+    assert (result.rows, result.rejected) == (1, 0)
+    assert wh.table("dim_aisles").schema == df.schema
