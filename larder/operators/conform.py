@@ -2,8 +2,10 @@
 
 Rejected rows keep their input columns and gain ``reasons``, an array listing,
 in input column order, ``null:<c>`` for a NULL in a required column,
-``range:<c>`` for a value outside the INT range, and ``length:<c>`` for text
-over its ``VARCHAR`` limit (characters, not bytes; nothing is trimmed).
+``range:<c>`` for a value outside the INT range, ``length:<c>`` for text
+over its ``VARCHAR`` limit (characters, not bytes; nothing is trimmed), and
+``type:<c>`` for a value that does not convert to its declared type at all
+(text in a DATE column, say), which would otherwise be published as NULL.
 
 Both halves come from one expression, so valid plus rejected is always the
 input, row for row.
@@ -15,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.schemas import INT_MAX, INT_MIN, TableContract
 
@@ -36,13 +39,28 @@ def reasons(df: DataFrame, contract: TableContract) -> Column:
         if column is None:
             continue
         if column.sql_type == "INT":
-            checks.append(F.when(~value.between(INT_MIN, INT_MAX), F.lit(f"range:{name}")))
+            source = df.schema[name].dataType
+            number = value if isinstance(source, T.IntegralType) else value.try_cast("bigint")
+            checks.append(F.when(~number.between(INT_MIN, INT_MAX), F.lit(f"range:{name}")))
         if column.max_length is not None:
             checks.append(F.when(F.char_length(value) > column.max_length,
                                  F.lit(f"length:{name}")))
+        if _needs_type_check(df.schema[name].dataType, column.spark_type):
+            checks.append(F.when(value.isNotNull() & value.try_cast(column.spark_type).isNull(),
+                                 F.lit(f"type:{name}")))
     return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
 
 
+def _needs_type_check(source: T.DataType, target: str) -> bool:
+    """Whether a cast from ``source`` to ``target`` can fail on a non-NULL value.
+
+    Integer narrowing is covered by the range check, and any value converts to text.
+    """
+    if source.simpleString().upper() == target or target == "STRING":
+        return False
+    return not (target == "INT" and isinstance(source, T.IntegralType))
+
+
 def conform(df: DataFrame, contract: TableContract) -> Conformed:
     """Rows that fit ``contract`` (cast to its types, in its column order) and
     the rows that do not, with their reasons."""

@@ -100,3 +100,23 @@ def test_calendar_attributes(spark):
     assert cal.columns == WAREHOUSE_CONTRACTS["dim_time"].column_names
     got = {r[0]: tuple(r[1:]) for r in cal.where(F.col("action_date").isin(list(expected))).collect()}
     assert got == expected
+
+
+def test_conform_rejects_values_of_the_wrong_type(spark):
+    # Made-up rows whose date arrives as text, one of it unreadable.
+    rows = [(1, 1, 1, 1, "2021-03-01", 1), (2, 1, 1, 1, "not a date", 1)]
+    df = spark.createDataFrame(rows, "order_id BIGINT, client_id BIGINT, product_id BIGINT, "
+                                     "quantity INT, order_date STRING, store_id BIGINT")
+    valid, rejected = conform(df, WAREHOUSE_CONTRACTS["fact_orders"])
+    assert [(r.order_id, r.order_date) for r in valid.collect()] == [(1, D(2021, 3, 1))]
+    assert [r.reasons for r in rejected.collect()] == [["type:order_date"]]
+
+
+def test_conform_text_ids(spark):
+    # Made-up aisles whose ids arrive as text.
+    df = spark.createDataFrame([("12", "a"), ("abc", "b"), ("9999999999", "c")],
+                               "aisle_id STRING, aisle STRING")
+    valid, rejected = conform(df, WAREHOUSE_CONTRACTS["dim_aisles"])
+    assert [tuple(r) for r in valid.collect()] == [(12, "a")]
+    assert sorted(r.reasons for r in rejected.collect()) == [["range:aisle_id", "type:aisle_id"],
+                                                             ["type:aisle_id"]]
