@@ -59,78 +59,94 @@ def calendar_for(spark: SparkSession, df: DataFrame, column: str) -> DataFrame:
 
 
 def sales_by_department_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and distinct orders per department name and calendar month of the published orders."""
     return reports.sales_by_department_month(
         _fact_orders(spark, source_dir), _dim(spark, source_dir, "products"),
         _dim(spark, source_dir, "departments"))
 
 
 def sales_by_aisle_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, lines and distinct orders per aisle (id and name) and calendar month."""
     return reports.sales_by_aisle_month(
         _fact_orders(spark, source_dir), _dim(spark, source_dir, "products"),
         _dim(spark, source_dir, "aisles"))
 
 
 def daily_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and units for every day of the time dimension, zero on days without orders."""
     return reports.daily_sales_calendar(build_dim_time(spark, source_dir),
                                         _fact_orders(spark, source_dir))
 
 
 def client_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ordering client: orders, lines, units, first and last order date, and the name."""
     return reports.client_order_summary(_fact_orders(spark, source_dir),
                                         _dim(spark, source_dir, "clients"))
 
 
 def top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 products with the most units ordered, ranked (ties: smaller id first)."""
     return reports.top_products_by_units(_fact_orders(spark, source_dir),
                                          _dim(spark, source_dir, "products"))
 
 
 def client_first_order_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients by the month of their first order, and how many order in each later month."""
     return reports.client_first_order_cohorts(_fact_orders(spark, source_dir))
 
 
 def approx_distinct_clients_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering clients per calendar month (HyperLogLog++, 1% standard error)."""
     return reports.approx_distinct_clients_per_month(_fact_orders(spark, source_dir))
 
 
 def approx_quantity_percentiles_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of line quantity per department."""
     return reports.quantity_percentiles_by_department(_fact_orders(spark, source_dir),
                                                       _dim(spark, source_dir, "products"))
 
 
 def products_never_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published products that no published order line refers to."""
     return reports.products_never_ordered(_dim(spark, source_dir, "products"),
                                           _fact_orders(spark, source_dir))
 
 
 def orphan_order_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published order lines whose product or client is missing from the dimensions."""
     return reports.orphan_order_references(
         _fact_orders(spark, source_dir), _dim(spark, source_dir, "products"),
         _dim(spark, source_dir, "clients"))
 
 
 def orphan_product_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published products whose aisle or department is missing from the dimensions."""
     return reports.orphan_product_references(
         _dim(spark, source_dir, "products"), _dim(spark, source_dir, "aisles"),
         _dim(spark, source_dir, "departments"))
 
 
 def store_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units and distinct orders per store and day of the refined orders."""
     return reports.store_daily_sales(views.silver_table(_db(spark, source_dir), "shop_orders"))
 
 
 def duplicate_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines entered more than once in the source, with their number of copies."""
     return reports.duplicate_order_lines(_db(spark, source_dir).read("shop_orders"))
 
 
 def product_oos_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: distinct stock-out days, reports, first and last stock-out day."""
     return reports.product_oos_days(_fact_oos(spark, source_dir))
 
 
 def oos_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's maximal runs of consecutive stock-out days."""
     return reports.oos_episodes(_fact_oos(spark, source_dir))
 
 
 def orders_on_oos_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and units per product and day ordered on a day it was out of stock."""
     return reports.orders_on_oos_days(_fact_orders(spark, source_dir),
                                       _fact_oos(spark, source_dir))

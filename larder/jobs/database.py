@@ -200,18 +200,22 @@ def publish_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_dim_aisles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aisles through bronze and silver into ``dim_aisles``, checked against its declared schema."""
     return _published(spark, source_dir, "shop_aisles").warehouse.table("dim_aisles")
 
 
 def publish_dim_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients through bronze and silver into ``dim_clients``, checked against its declared schema."""
     return _published(spark, source_dir, "shop_clients").warehouse.table("dim_clients")
 
 
 def publish_dim_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departments through bronze and silver into ``dim_departments``, checked against its declared schema."""
     return _published(spark, source_dir, "shop_departments").warehouse.table("dim_departments")
 
 
 def publish_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products, departments recoded, into ``dim_products``, checked against its declared schema."""
     return _published(spark, source_dir, "shop_products").warehouse.table("dim_products")
 
 
@@ -221,19 +225,23 @@ def publish_dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_dim_aisles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The aisles ``dim_aisles`` rejects, with their reasons."""
     return _published(spark, source_dir, "shop_aisles").warehouse.quarantine("dim_aisles")
 
 
 def quarantine_dim_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clients ``dim_clients`` rejects, with their reasons."""
     return _published(spark, source_dir, "shop_clients").warehouse.quarantine("dim_clients")
 
 
 def quarantine_dim_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The departments ``dim_departments`` rejects, with their reasons."""
     return _published(spark, source_dir,
                       "shop_departments").warehouse.quarantine("dim_departments")
 
 
 def quarantine_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products ``dim_products`` rejects, with their reasons."""
     return _published(spark, source_dir, "shop_products").warehouse.quarantine("dim_products")
 
 
