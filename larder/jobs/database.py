@@ -205,12 +205,14 @@ def publish_dim_aisles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_dim_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clients through bronze and silver into ``dim_clients``, checked against its declared schema."""
+    """Clients through bronze and silver into ``dim_clients``, checked against
+    its declared schema."""
     return _published(spark, source_dir, "shop_clients").warehouse.table("dim_clients")
 
 
 def publish_dim_departments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Departments through bronze and silver into ``dim_departments``, checked against its declared schema."""
+    """Departments through bronze and silver into ``dim_departments``, checked
+    against its declared schema."""
     return _published(spark, source_dir, "shop_departments").warehouse.table("dim_departments")
 
 
