@@ -80,7 +80,7 @@ def top_products_by_units(fact_orders: DataFrame, dim_products: DataFrame,
 
     The top ``n`` is taken per task and merged (a take-ordered), so the ranking
     never sorts the whole product list in one place; names are joined to the
-    ``n`` winners only.
+    ``n`` winners only, and the numbering window runs over those ``n`` rows.
     """
     per_product = fact_orders.groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("units"), F.count(F.lit(1)).alias("lines"))

@@ -40,7 +40,8 @@ def build_session(master: str | None = None, app_name: str = "larder",
 
     UTC timestamps; adaptive execution with partition coalescing, skew-join
     splitting and skew splitting in rebalanced writes, aiming at
-    ``advisory_partition_bytes`` per shuffle partition.  Set
+    ``advisory_partition_bytes`` per shuffle partition.  Partitioned writes
+    keep up to 32 files open per task instead of sorting rows by partition.  Set
     ``shuffle_partitions`` high on a large cluster: adaptive execution only
     coalesces partitions, it never adds them.
     """
@@ -56,6 +57,7 @@ def build_session(master: str | None = None, app_name: str = "larder",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
+        .config("spark.sql.maxConcurrentOutputFileWriters", "32")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
