@@ -252,7 +252,9 @@ def fetch_and_land(spark: SparkSession, lake: Lake, start: str | dt.date, end: s
 
     The responses are checkpointed to the shared checkpoint folder first, so
     the feed is called once per run date however many writes read them, and a
-    lost executor does not call it again.  Returns the fetched responses.
+    lost executor after the fetch does not call it again (a fetch task that
+    fails is retried, and calls the feed again for its own dates only).
+    Returns the fetched responses.
     """
     from larder.sources.feed import DEFAULT_TRANSPORT, read_feed
     shared_dir(spark)
