@@ -3,10 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.llm.decontamination import contaminated
+from larder.llm.mixing import draw
 from larder.llm.near_duplicates import near_duplicate_groups
+from larder.llm.quality_rules import judge
+from larder.llm.secret_scan import scan
+from larder.llm.toxicity import score, train
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its number of shingles and its group of near duplicates."""
     return near_duplicate_groups(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+
+def rated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its text counts and whether the quality rules keep it."""
+    return judge(spark.read.parquet(f"{source_dir}/documents.parquet"), spark.read.parquet(f"{source_dir}/labels.parquet"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its toxicity score and worst sentence.
+
+    One document in five, chosen by a checksum of its id, is held out of training.
+    """
+    docs, labels = (spark.read.parquet(f"{source_dir}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train(docs, labels.where(~held_out))
+    return score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                                     "worst_score", "worst_start", "worst_end")
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, and where."""
+    return contaminated(spark.read.parquet(f"{source_dir}/documents.parquet"), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every key-like string in the documents and whether it is a secret."""
+    return scan(spark.read.parquet(f"{source_dir}/documents.parquet"))
+
+
+def mixed_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A sample of the documents whose sources, languages and forms have tempered shares."""
+    return (draw(spark.read.parquet(f"{source_dir}/documents.parquet"))
+            .select("document.doc_id", "source", "lang", "topic", "n_tokens", "probability"))

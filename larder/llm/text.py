@@ -13,10 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Gaps between bare words: every ASCII byte but letters and digits.
+PUNCTUATION = np.arange(256) < 128
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = np.random.default_rng(20240229).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -64,9 +67,10 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word."""
-    inside = ~_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray,
+          gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word; ``gaps`` says which bytes part words."""
+    inside = ~gaps[data]
     first, last = inside.copy(), inside.copy()
     if len(data):
         first[1:] &= ~inside[:-1]
