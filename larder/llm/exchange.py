@@ -27,7 +27,9 @@ import larder
 from larder.session import ship_package
 
 SENT = "tag int, bucket int, shard int, keys binary, found binary"
-REPLIES = "tag int, shard int, bucket int, found binary"
+#: ``total`` and ``positive`` (the sum of a bucket's combined values, and how many are
+#: above 0) stand in one reply of each bucket; they are 0 in the others.
+REPLIES = "tag int, shard int, bucket int, found binary, total long, positive long"
 #: What a bucket does with the values that shards sent for one key.
 COMBINE = {"sum": np.add, "min": np.minimum}
 
@@ -94,9 +96,11 @@ def answer(sent: DataFrame, how: str, kind: str = "int64", short: bool = False)
         out = np.empty(len(keys), total.dtype)
         out[order] = total[np.cumsum(new) - 1]
         ends = np.cumsum([len(x) for x in blobs])
+        once = np.arange(len(blobs)) == 0
         return pa.table({
             "tag": table.column("tag"), "shard": table.column("shard"), "bucket": table.column("bucket"),
-            "found": pa.array([out[e - len(x):e].tobytes() for x, e in zip(blobs, ends)], pa.binary())})
+            "found": pa.array([out[e - len(x):e].tobytes() for x, e in zip(blobs, ends)], pa.binary()),
+            "total": pa.array(once * int(total.sum())), "positive": pa.array(once * int((total > 0).sum()))})
 
     return sent.groupBy("bucket").applyInArrow(combine, REPLIES)
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm import language_model
 from larder.llm.decontamination import contaminated
 from larder.llm.mixing import draw
 from larder.llm.near_duplicates import near_duplicate_groups
 from larder.llm.quality_rules import judge
+from larder.llm.repeated_bytes import remove_repeated_bytes
+from larder.llm.repeated_passages import remove_repeats
 from larder.llm.secret_scan import scan
 from larder.llm.toxicity import score, train
+from larder.llm.warc import normalise, read_records, with_revisits, write_archives
+from larder.session import new_folder
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,3 +54,38 @@ def mixed_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A sample of the documents whose sources, languages and forms have tempered shares."""
     return (draw(spark.read.parquet(f"{source_dir}/documents.parquet"))
             .select("document.doc_id", "source", "lang", "topic", "n_tokens", "probability"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document after passages of 20 words or more seen earlier are removed, as a digest."""
+    return (remove_repeats(spark.read.parquet(f"{source_dir}/documents.parquet"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log probability; one in seven, by a checksum of its id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return (language_model.score(spark.read.parquet(f"{source_dir}/documents.parquet"), ~held_out)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page as read back from web archives that were written, normalised and indexed."""
+    raw, tidy = new_folder(spark, "warc-raw"), new_folder(spark, "warc")
+    write_archives(with_revisits(spark.read.parquet(f"{source_dir}/pages.parquet")), raw)
+    normalise(spark, raw, tidy)
+    records = read_records(spark, tidy).select(
+        "page_id", F.octet_length("payload").cast("long").alias("own_bytes"), F.sha2("payload", 256).alias("own_digest"),
+        "record_type", "refers_to").checkpoint()
+    # A revisit's payload is that of the response it refers to.
+    held = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "own_bytes", "own_digest")
+    revisits = records.where("record_type = 'revisit'").drop("own_bytes", "own_digest").join(held, "refers_to")
+    return records.where("record_type = 'response'").unionByName(revisits).select(
+        "page_id", F.col("own_bytes").alias("payload_bytes"), F.col("own_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document after 50-byte strings that an earlier document holds are removed, as a digest."""
+    return (remove_repeated_bytes(spark.read.parquet(f"{source_dir}/documents.parquet"))
+            .select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                    F.sha2("kept", 256).alias("kept_sha256")))
