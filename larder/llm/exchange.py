@@ -57,7 +57,7 @@ class Shards:
 
         ``ask`` takes the shard's documents ordered by ``doc_id`` (and earlier
         replies, if ``after`` holds them) and returns sorted distinct keys and
-        one number for each.  ``short`` sends 32 bits of a key besides those
+        one number for each, or a row of numbers.  ``short`` sends 32 bits of a key besides those
         that name its bucket: enough for counts that only steer a search.
         """
         def pack(table: pa.Table, *replies: dict) -> pa.Table:
@@ -69,8 +69,8 @@ class Shards:
             return pa.table({
                 "tag": pa.array(np.full(len(full), tag, np.int32)), "bucket": pa.array(full.astype(np.int32)),
                 "shard": pa.array(np.full(len(full), shard, np.int32)),
-                "keys": pa.array([sent[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary()),
-                "found": pa.array([values[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())})
+                "keys": pa.array([planes(np.diff(sent[cuts[b]:cuts[b + 1]], prepend=sent.dtype.type(0))) for b in full], pa.binary()),
+                "found": pa.array([planes(values[cuts[b]:cuts[b + 1]]) for b in full], pa.binary())})
 
         if after is None:
             return self.table.groupBy("shard").applyInArrow(lambda table: pack(table), SENT)
@@ -83,17 +83,32 @@ class Shards:
                 .applyInArrow(lambda table, told: use(ordered(table), unpack(told)), schema))
 
 
-def answer(sent: DataFrame, how: str, kind: str = "int64", short: bool = False) -> DataFrame:
-    """Combine what all shards sent for each key and answer each shard in its own order."""
+def planes(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones, and so on: equal leading bytes then compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+
+
+def unplaned(blob: bytes, kind: str | type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
+def answer(sent: DataFrame, *how: str, kind: str = "int64", short: bool = False) -> DataFrame:
+    """Combine what all shards sent for each key and answer each shard in its own order.
+
+    Each name in ``how`` stands for one of the numbers that came with a key.
+    """
     def combine(table: pa.Table) -> pa.Table:
-        blobs = [np.frombuffer(x.as_py(), np.uint32 if short else np.uint64) for x in table.column("keys")]
+        code = np.uint32 if short else np.uint64
+        blobs = [np.cumsum(unplaned(x.as_py(), code), dtype=code) for x in table.column("keys")]
         keys = np.concatenate(blobs)
-        values = np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column("found")])
+        values = np.concatenate([unplaned(x.as_py(), kind) for x in table.column("found")]).reshape(-1, len(how))
         order = np.argsort(keys, kind="stable")
         new = np.ones(len(keys), bool)
         np.not_equal(keys[order[1:]], keys[order[:-1]], out=new[1:])
-        total = COMBINE[how].reduceat(values[order], np.flatnonzero(new)).astype(kind)
-        out = np.empty(len(keys), total.dtype)
+        first = np.flatnonzero(new)
+        total = np.stack([COMBINE[h].reduceat(values[order, i], first) for i, h in enumerate(how)], axis=1).astype(kind)
+        out = np.empty((len(keys), len(how)), kind)
         out[order] = total[np.cumsum(new) - 1]
         ends = np.cumsum([len(x) for x in blobs])
         once = np.arange(len(blobs)) == 0

@@ -19,9 +19,11 @@ the score of an add-one unigram model.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,36 +35,53 @@ from larder.llm import text as tx
 from larder.llm.exchange import Shards, answer
 from larder.session import ship_package
 
-BLOCK, WIDTH, CLASSES = 16, 16, 192
+BLOCK, WIDTH, CLASSES = 16, 16, 128
+#: How texts are split before subwords are looked up; goes with the public byte-level vocabularies.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
 _END = np.uint64(0x0E4D0E4D0E4D0E4D)
 
 
 class Subwords:
-    """Subword ids of words, by a ``tokenizers`` vocabulary given as JSON; the last id ends a text."""
+    """Subword ids of words, by a ``tiktoken`` rank file's text; the last id ends a text."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.end = self.tokenizer.get_vocab_size()
+        ranks = {base64.b64decode(a): int(b) for a, b in map(str.split, vocabulary.splitlines())}
+        self.encoding = tiktoken.Encoding("given", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end = max(ranks.values()) + 1
+        self.sizes = np.zeros(self.end, np.int64)
+        for token, i in ranks.items():
+            self.sizes[i] = len(token)
 
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The subwords of all words end to end, and how many each word has.
 
-        Each distinct word is split once.
+        Each distinct word is split once, all in one text with a space before each.
         """
         _, first, where = np.unique(tx.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        words = [" " + raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        split = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in split], np.int64)
-        flat = np.fromiter((i for x in split for i in x), np.int32, sizes.sum())
+        length = (ends - starts)[first] + 1
+        stops = np.cumsum(length)
+        raw = data[np.minimum(np.arange(stops[-1]) + np.repeat(starts[first] - 1 - stops + length, length), len(data) - 1)]
+        raw[stops - length] = 32
+        flat = self.encoding.encode_to_numpy(raw.tobytes().decode("utf-8", "replace"), disallowed_special=()).astype(np.int32)
+        begin = np.cumsum(self.sizes[flat]) - self.sizes[flat]
+        sizes = np.bincount(np.searchsorted(stops, begin, side="right"), minlength=len(first))
+        if len(sizes) != len(first) or not sizes.all():
+            # Unusual spaces at a word's end can draw the next word in; then each word is split alone.
+            each = [self.encoding.encode_ordinary(x.tobytes().decode("utf-8", "replace")) for x in np.split(raw, stops[:-1])]
+            flat, sizes = np.array([i for x in each for i in x], np.int32), np.array([len(x) for x in each])
         count = sizes[where]
         return flat[np.arange(count.sum()) + np.repeat((np.cumsum(sizes) - sizes)[where] - np.cumsum(count) + count, count)], count
 
 
+@lru_cache(maxsize=1)
+def load_subwords(vocabulary: str) -> Subwords:
+    """The vocabulary, built once per process."""
+    return Subwords(vocabulary)
+
+
 def sequences(subwords: Subwords, part: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The subwords of each text, with an end; where each text's start; how many each word and end has."""
     data, offsets = tx.utf8(part.column("text"))
@@ -113,15 +132,15 @@ def blocks(classes: np.ndarray, edges: np.ndarray, end: int) -> tuple[np.ndarray
     return np.concatenate([before, given], axis=1), target, there
 
 
-_LATER = np.triu(np.ones((BLOCK, 2 * BLOCK), bool), BLOCK + 1)
+_LATER = np.triu(np.full((BLOCK, 2 * BLOCK), -1e9, np.float32), BLOCK + 1)
 
 
 def attend(q: np.ndarray, k: np.ndarray, v: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Masked attention of each block's subwords over the block before and their own past."""
     s = np.matmul(q, k.transpose(0, 2, 1)) * np.float32(WIDTH ** -0.5)
-    s[:, _LATER] = -1e9
+    s += _LATER
     s[~there, :, :BLOCK] = -1e9
-    s -= s.max(axis=2, keepdims=True)
+    np.minimum(s, 60, out=s)  # a fitted score is far lower, and float32 holds exp(60) times a row
     np.exp(s, out=s)
     s /= s.sum(axis=2, keepdims=True)
     return s, np.matmul(s, v)
@@ -136,12 +155,12 @@ def log_chances(model: Model, given: np.ndarray, target: np.ndarray, there: np.n
     _, c = attend(q[own] + place_q[BLOCK:], k[given] + place_k, v[given] + place_v, there)
     h = (w["E"][own] + w["P"][BLOCK:] + c @ w["O"]).reshape(-1, WIDTH)
     z = h @ w["U"] + w["b"]
+    if z.max(initial=0) > 80:  # float32 holds no larger exponential
+        z -= z.max(axis=1, keepdims=True)
     flat = target.reshape(-1)
     hit = z[np.arange(len(z)), np.maximum(flat, 0)]
-    most = z.max(axis=1, keepdims=True)
-    z -= most
     np.exp(z, out=z)
-    return np.where(flat >= 0, hit - most[:, 0] - np.log(z.sum(axis=1)), 0).reshape(target.shape)
+    return np.where(flat >= 0, hit - np.log(z @ np.ones(CLASSES, np.float32) + 1e-30), 0).reshape(target.shape)
 
 
 def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 800, batch: int = 256,
@@ -194,17 +213,17 @@ def train(docs: DataFrame, vocabulary: str, sample: int = 1500) -> Model:
     ship_package(docs.sparkSession, larder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(vocabulary)
+        subwords = load_subwords(vocabulary)
         total = np.zeros(subwords.end + 1, np.int64)
         for batch in batches:
-            for part in tx.pieces(batch, limit=4 << 20):
+            for part in tx.pieces(batch):
                 total += np.bincount(sequences(subwords, part)[0], minlength=len(total))
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
     # At most one row per subword of the vocabulary, whatever the size of the corpus.
     found = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    subwords = Subwords(vocabulary)
+    subwords = load_subwords(vocabulary)
     counts = np.zeros(subwords.end + 1)
     counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
     classes, within = classify(counts)
@@ -227,10 +246,10 @@ def score(docs: DataFrame, learn: Column, vocabulary_path: str | None = None, sa
     Documents where ``learn`` holds are learned from.  Tokens are the words, ``A``-``Z``
     lower-cased, and one end; a NULL or blank text is the end alone.  ``base_score`` is
     the log10 probability under add-one smoothed counts, ``score`` the model's.
-    ``vocabulary_path`` names a ``tokenizers`` JSON file; by default
-    ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``.  The driver reads it.
+    ``vocabulary_path`` names a ``tiktoken`` rank file; by default
+    ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``.  The driver reads it.
     """
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, encoding="utf-8") as file:
         vocabulary = file.read()
     spark = docs.sparkSession
@@ -262,7 +281,7 @@ def score(docs: DataFrame, learn: Column, vocabulary_path: str | None = None, sa
 
     def apply(table: pa.Table, told: dict[int, bytes]) -> pa.Table:
         vocabulary, model = shared.value
-        subwords = Subwords(vocabulary)
+        subwords = load_subwords(vocabulary)
         hashes, owner, _, texts = words(table)
         _, where = np.unique(hashes, return_inverse=True)
         count, n = np.frombuffer(told.get(0, b""), np.int64)[where], table.num_rows
@@ -271,8 +290,8 @@ def score(docs: DataFrame, learn: Column, vocabulary_path: str | None = None, sa
         for part in tx.pieces(texts):
             ids, edges, sizes = sequences(subwords, part)
             given, target, there = blocks(model.classes[ids], edges, model.classes[subwords.end])
-            spelled = np.concatenate([log_chances(model, *(x[at:at + 2048] for x in (given, target, there))).reshape(-1)
-                                      for at in range(0, len(given), 2048)])[target.reshape(-1) >= 0] + model.within[ids]
+            spelled = np.concatenate([log_chances(model, *(x[at:at + 256] for x in (given, target, there))).reshape(-1)
+                                      for at in range(0, len(given), 256)])[target.reshape(-1) >= 0] + model.within[ids]
             last = np.searchsorted(np.cumsum(sizes), edges[1:]) + 1
             known = np.insert(share[word:word + len(sizes) - part.num_rows], last - np.arange(1, part.num_rows + 1),
                               share[text:text + part.num_rows])

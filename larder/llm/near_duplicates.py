@@ -112,7 +112,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
             "sign_b": pa.array(sign_b), "prefix": pa.array(prefix, pa.list_(pa.int64())),
             "grams": pa.array(sets, pa.binary())})
 
-    counts = answer(shards.send(ask, bits, short=True), "sum", "int32", short=True)
+    counts = answer(shards.send(ask, bits, short=True), "sum", kind="int32", short=True)
     folder = new_folder(spark, "shingle-sets")
     shards.read(order_sets, counts, SETS).write.parquet(folder)
     sets = spark.read.parquet(folder)

@@ -76,8 +76,7 @@ class Strings:
         inside[self.offsets[long]] += 1
         inside[self.offsets[long + 1] - length + 1] -= 1
         self.starts = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
-        at = np.arange(max(0, len(self.data) - seed + 1))
-        least = tx.span_hashes(self.data, at, at + seed)
+        least = tx.rolling_hashes(self.data, seed)
         width, wanted = 1, length - seed + 1
         while width < wanted and len(least):
             step = min(width, wanted - width)
@@ -122,33 +121,31 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, seed: int = 20) ->
 
     def lookup(keys: np.ndarray, found: bytes, kind: type) -> np.ndarray:
         """What was answered for each key; answers are in the order of the distinct keys."""
-        return np.frombuffer(found, kind)[np.searchsorted(np.unique(keys), keys)] if len(keys) else np.zeros(0, kind)
+        distinct, where = np.unique(keys, return_inverse=True)
+        return np.frombuffer(found, kind).reshape(len(distinct), -1)[where] if len(keys) else np.zeros((0, 2), kind)
 
     def ask_seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         s = Strings(table, length, seed)
         return s.holders(shorten(s.seed, bits), s.whole)
 
     def shared(s: Strings, told: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        held = lookup(shorten(s.seed, bits), told.get(0, b""), np.int32)
+        held = lookup(shorten(s.seed, bits), told.get(0, b""), np.int32)[:, 0]
         return held, np.flatnonzero(held > 1)
 
-    def ask_holders(table: pa.Table, told: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def ask_stretches(table: pa.Table, told: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
         s = Strings(table, length, seed)
         _, some = shared(s, told)
-        pairs = np.unique(np.rec.fromarrays([s.whole[some], s.doc[some]]))
-        keys, counts = np.unique(pairs.f0, return_counts=True)
-        return keys, counts.astype(np.int64)
-
-    def ask_first(table: pa.Table, told: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        s = Strings(table, length, seed)
-        _, some = shared(s, told)
-        keys, at = np.unique(s.whole[some], return_index=True)
-        return keys, s.ids[s.doc[some[at]]]
+        order = np.lexsort((s.doc[some], s.whole[some]))
+        keys, doc = s.whole[some][order], s.doc[some][order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
+        keys, at, counts = np.unique(keys[new], return_index=True, return_counts=True)
+        return keys, np.stack([s.ids[doc[new][at]], counts], axis=1)
 
     def sort_out(s: Strings, told: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Stretches that an earlier document holds whole, and those to be compared string by string."""
         held, some = shared(s, told)
-        alike, first = lookup(s.whole[some], told.get(2, b""), np.int64), lookup(s.whole[some], told.get(1, b""), np.int64)
+        first, alike = lookup(s.whole[some], told.get(1, b""), np.int64).T
         gone, open_ = np.zeros(len(held), bool), np.zeros(len(held), bool)
         gone[some] = first < s.ids[s.doc[some]]
         open_[some] = ~gone[some] & (held[some] > alike)
@@ -181,7 +178,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, seed: int = 20) ->
         gone, open_ = sort_out(s, told)
         keys, _, strings = classes(s, open_)
         text = strings[0].astype(np.int64)
-        first = np.frombuffer(told.get(3, b""), np.int64)[np.searchsorted(keys, strings[1])]
+        first = np.frombuffer(told.get(2, b""), np.int64)[np.searchsorted(keys, strings[1])]
         again = text[first < s.ids[np.searchsorted(s.offsets, text, side="right") - 1]]
         reach = np.zeros(len(s.data) + 1, np.int32)
         for at in (s.select(gone), again):
@@ -189,11 +186,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, seed: int = 20) ->
             reach[at + length] -= 1
         return without(table, s, np.cumsum(reach[:-1]) > 0)
 
-    seeds = answer(shards.send(ask_seeds, bits, short=True), "sum", "int32", short=True)
-    first = answer(shards.send(ask_first, bits, tag=1, after=seeds), "min")
-    alike = answer(shards.send(ask_holders, bits, tag=2, after=seeds), "sum")
-    known = seeds.union(first).union(alike)
-    strings = answer(shards.send(ask_strings, wide, tag=3, after=known), "min")
+    seeds = answer(shards.send(ask_seeds, bits, short=True), "sum", kind="int32", short=True)
+    known = seeds.union(answer(shards.send(ask_stretches, bits, tag=1, after=seeds), "min", "sum"))
+    strings = answer(shards.send(ask_strings, wide, tag=2, after=known), "min")
     return shards.read(clean, known.union(strings), CLEANED)
 
 

@@ -111,7 +111,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, seed: int = 8) -> DataFram
         removed = np.cumsum(reach[:-1]) > 0
         return cleaned(table, owner, removed, dict(zip(edges[gone].tolist(), source[gone].tolist())))
 
-    seeds = answer(shards.send(ask_seeds, bits, short=True), "sum", "int32", short=True)
+    seeds = answer(shards.send(ask_seeds, bits, short=True), "sum", kind="int32", short=True)
     firsts = answer(shards.send(ask_edges, wide, tag=1, after=seeds), "min")
     return shards.read(clean, seeds.union(firsts), CLEANED)
 

@@ -112,6 +112,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """The hash of every ``n`` bytes in a row; equals ``span_hashes`` of the same bytes."""
+    if len(data) < n:
+        return np.zeros(0, np.uint64)
+    sums = _sums(_BYTE[data])
+    out = sums[n:] - sums[:-n]
+    out *= _tables(len(out))[1][:len(out)]
+    out += np.uint64(n)
+    return mix(out)
+
+
 def gram_hashes(items: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every ``n`` consecutive items of one owner, and the first item's position."""
     if len(items) < n:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 import larder
 from larder.session import ship_package
 
-INDEX = "archive string, first_offset long, offset long, length long, record_type string"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload string"
 _BREAK = "\r\n"
 
@@ -37,7 +36,7 @@ def with_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     long = F.octet_length("html") >= least_bytes
     first = (rows.where(long).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("digest", "first"))
-    return (rows.join(first, "digest", "left")
+    return (rows.join(first.hint("merge"), "digest", "left")
             .withColumn("refers_to", F.when(long & (F.col("first") != F.col("page_id")), F.col("first"))).drop("first"))
 
 
@@ -100,8 +99,9 @@ def header(record: bytes) -> dict[str, str]:
 def normalise(spark: SparkSession, source: str, target: str) -> None:
     """Rewrite the archives under ``source`` with one gzip member per record.
 
-    ``target/archives`` holds the normalised archives as binary parts in order, and
-    ``target/index`` where each record lies: archive, offset and length.
+    ``target/parts`` holds the normalised archives as binary parts in order, each with
+    its own index, and ``target/index`` lists where each record lies: archive, offset
+    and length.
     """
     ship_package(spark, larder)
 
@@ -138,9 +138,7 @@ def _part(path: str, start: int, members: list[bytes], rows: list[tuple]) -> pa.
 def read_records(spark: SparkSession, target: str) -> DataFrame:
     """Every record of normalised archives, cut out by the index and inflated alone."""
     ship_package(spark, larder)
-    index = (spark.read.parquet(f"{target}/index").groupBy("archive", "first_offset")
-             .agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places")))
-    parts = spark.read.parquet(f"{target}/parts").select("archive", "first_offset", "content")
+    parts = spark.read.parquet(f"{target}/parts").select("first_offset", "content", F.col("records").alias("places"))
 
     def number(value: str | None) -> int | None:
         return int(value.strip("<>").rpartition(":")[2]) if value else None
@@ -159,4 +157,4 @@ def read_records(spark: SparkSession, target: str) -> DataFrame:
                                  head["warc-payload-digest"].removeprefix("sha256:"), record[record.index(b"\r\n\r\n") + 4:-4].decode()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return parts.join(index, ["archive", "first_offset"]).mapInArrow(read, RECORD)
+    return parts.mapInArrow(read, RECORD)
