@@ -35,7 +35,7 @@ from larder.llm import text as tx
 from larder.llm.exchange import Shards, answer
 from larder.session import ship_package
 
-BLOCK, WIDTH, CLASSES = 16, 16, 128
+BLOCK, WIDTH, CLASSES = 16, 16, 96
 #: How texts are split before subwords are looked up; goes with the public byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
@@ -149,10 +149,9 @@ def attend(q: np.ndarray, k: np.ndarray, v: np.ndarray, there: np.ndarray) -> tu
 def log_chances(model: Model, given: np.ndarray, target: np.ndarray, there: np.ndarray) -> np.ndarray:
     """The natural log probability of each target class; 0 for padding."""
     w = model.weights
-    k, v, q = (w["E"] @ w[m] for m in ("K", "V", "Q"))
-    place_k, place_v, place_q = (w["P"] @ w[m] for m in ("K", "V", "Q"))
-    own = given[:, BLOCK:]
-    _, c = attend(q[own] + place_q[BLOCK:], k[given] + place_k, v[given] + place_v, there)
+    both, q = np.concatenate([w["K"], w["V"]], axis=1), w["E"] @ w["Q"]
+    own, seen = given[:, BLOCK:], (w["E"] @ both)[given] + w["P"] @ both
+    _, c = attend(q[own] + (w["P"] @ w["Q"])[BLOCK:], seen[..., :WIDTH], seen[..., WIDTH:], there)
     h = (w["E"][own] + w["P"][BLOCK:] + c @ w["O"]).reshape(-1, WIDTH)
     z = h @ w["U"] + w["b"]
     if z.max(initial=0) > 80:  # float32 holds no larger exponential
@@ -216,7 +215,7 @@ def train(docs: DataFrame, vocabulary: str, sample: int = 1500) -> Model:
         subwords = load_subwords(vocabulary)
         total = np.zeros(subwords.end + 1, np.int64)
         for batch in batches:
-            for part in tx.pieces(batch):
+            for part in tx.pieces(batch, limit=2 << 20):
                 total += np.bincount(sequences(subwords, part)[0], minlength=len(total))
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])

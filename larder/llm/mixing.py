@@ -72,12 +72,17 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 0.005, rounds:
 
 
 def sampling_rates(rows: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """``source, lang, topic, probability``: the largest rates in the wanted proportion that need no repetition."""
+    """``source, lang, topic, probability`` in the wanted proportion, as large as can be.
+
+    Cells that would have to be repeated are kept whole; they hold at most 1 % of the
+    wanted tokens, so that a tiny cell does not hold all others down.
+    """
     cells = cell_sums(rows)
     weights = rake(cells, tempered_targets(cells) if targets is None else targets)
     rates = weights.withColumn("rate", F.col("weight") / F.col("tokens"))
-    most = rates.agg(F.max("rate")).first()[0] or 1.0
-    return rates.select(*DIMENSIONS, (F.col("rate") / F.lit(most)).alias("probability"))
+    whole = rates.agg(F.sum("weight")).first()[0] or 1.0
+    most = rates.agg(F.expr(f"percentile(rate, 0.99, cast(ceil(1e9 * weight / {whole!r}) as bigint))")).first()[0] or 1.0
+    return rates.select(*DIMENSIONS, F.least(F.lit(1.0), F.col("rate") / F.lit(most)).alias("probability"))
 
 
 def draw(docs: DataFrame, targets: DataFrame | None = None, topic: Column | None = None, seed: int = 0) -> DataFrame:

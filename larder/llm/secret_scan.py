@@ -16,8 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A run of 16 or more key characters with a digit; the lookbehind makes it start where the run does.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
+#: A run of 16 or more key characters with a digit, and padding; the lookbehind makes it start where the run does.
+CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
 #: Words that speak for a name or an example rather than for a random key.
 DICTIONARY = ["access", "admin", "api", "build", "changeme", "client", "config", "data", "default", "demo", "dummy",
               "example", "file", "http", "image", "index", "key", "local", "name", "order", "page", "path",
