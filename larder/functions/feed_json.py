@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # JSON integers as VARIANT stores them; anything else (a string, a decimal
 # beyond BIGINT, a fraction, null) is not an accepted product id.
 _INTEGER_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_AFTER = "end of the response body"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -31,8 +32,14 @@ def is_data_response(status: Column, doc: Column) -> Column:
 
 
 def parse(body: Column) -> Column:
-    """The body as VARIANT, or NULL when it is not JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT, or NULL when it is not one whole JSON document.
+
+    The parser ignores what follows a document, so the body is parsed as the first
+    element of an array whose second element must still be found.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_AFTER}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _AFTER,
+                  F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def records(doc: Column) -> Column:

@@ -69,6 +69,14 @@ def land_feed_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return plan.read_payloads(spark, ws.lake)
 
 
+def land_feed_payloads_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every run date; the year, month and day folders that hold each payload's file."""
+    ws = FeedWorkspace(spark, source_dir, "land")
+    plan.land(spark, ws.responses, ws.lake)
+    folders = [F.regexp_extract("_metadata.file_path", f"/{key}=([^/]+)/", 1) for key in plan.KEY_COLUMNS]
+    return spark.read.parquet(ws.lake.feed_payloads).select(F.concat_ws("/", *folders).alias("folder"), "page", "response_id")
+
+
 def land_feed_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every run date; the error responses, read back from their own area."""
     ws = FeedWorkspace(spark, source_dir, "land")

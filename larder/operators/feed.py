@@ -64,10 +64,9 @@ def parse_records(payloads: DataFrame, partitions: int | None = None) -> DataFra
     within BIGINT; missing or extra fields and key order do not matter.
     """
     # Parsing is CPU work on few, large rows: a byte-sized shuffle would put
-    # every body in one task, so the bodies are first spread over a fixed
-    # number of tasks (the cluster's default parallelism unless given).
-    n = partitions or payloads.sparkSession.sparkContext.defaultParallelism
-    spread = payloads.repartition(n, "response_id")
+    # every body in one task, so the bodies are first spread over tasks: as many
+    # as the session shuffles into, unless given.
+    spread = payloads.repartition(*([partitions] if partitions else []), "response_id")
     # Parse each body once, in a projection, before the generator.
     parsed = spread.select("run_date", "page", "response_id",
                            feed_json.parse(F.col("body")).alias("doc"))

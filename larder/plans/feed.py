@@ -1,7 +1,7 @@
 """The feed path: land responses in bronze, refine them per run date, publish ``fact_oos``.
 
-Bronze keeps the latest data payload of every (run date, page) as JSON lines,
-filed under ``y=<Y>/y_m=<Y>_<M>/y_m_d=<Y>_<M>_<D>`` (unpadded), and every error
+Bronze keeps the latest data payload of every (run date, page) as Parquet,
+which holds bodies of any length and exact times, filed under ``y=<Y>/y_m=<Y>_<M>/y_m_d=<Y>_<M>_<D>`` (unpadded), and every error
 response under the same keys in a separate root that silver never reads.
 Silver is Parquet partitioned by ``run_date``.  Every write replaces exactly
 the run dates it covers, so loading a day twice, in any order, or restarting a
@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,7 +71,7 @@ def _dates_filter(df: DataFrame, run_dates: Iterable[dt.date] | None) -> DataFra
 def read_payloads(spark: SparkSession, lake: Lake,
                   run_dates: Iterable[dt.date] | None = None) -> DataFrame:
     """Landed payloads (run_date, page, response_id, fetched_at, body)."""
-    df = _read_or_empty(spark, lake.feed_payloads, PAYLOAD_SCHEMA, "json", KEY_COLUMNS)
+    df = read_or_empty(spark, lake.feed_payloads, PAYLOAD_SCHEMA)
     return _dates_filter(df, run_dates).select("run_date", "page", "response_id",
                                                "fetched_at", "body")
 
@@ -78,27 +79,24 @@ def read_payloads(spark: SparkSession, lake: Lake,
 def read_errors(spark: SparkSession, lake: Lake,
                 run_dates: Iterable[dt.date] | None = None) -> DataFrame:
     """Landed error responses (response_id, run_date, page, status, body)."""
-    df = _read_or_empty(spark, lake.feed_errors, ERROR_SCHEMA, "json", KEY_COLUMNS)
+    df = read_or_empty(spark, lake.feed_errors, ERROR_SCHEMA)
     return _dates_filter(df, run_dates).select("response_id", "run_date", "page", "status", "body")
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver out-of-stock table (run_date, date, product_id), all run dates."""
-    df = _read_or_empty(spark, lake.feed_silver, SILVER_SCHEMA, "parquet", ["run_date"])
+    df = read_or_empty(spark, lake.feed_silver, SILVER_SCHEMA)
     return df.select("run_date", "date", "product_id")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
-                   partition_by: list[str]) -> DataFrame:
-    """A dataset of the lake; before its first load, an empty one is created.
-
-    Writing an empty frame in ``ignore`` mode is a no-op when the dataset
-    exists, so this never touches loaded data; partitioned like the data, it
-    leaves no file that could clash with the partition folders.
-    """
-    (spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_by)
-     .format(fmt).save(path))
-    return spark.read.schema(schema).format(fmt).load(path)
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet dataset of the lake, or no rows before its first load."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_dates_of(responses: DataFrame) -> list[dt.date]:
@@ -126,12 +124,12 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
     merged_payloads = ops.latest_of(arrived.unionByName(earlier))
     errors = ops.error_responses(batch).unionByName(read_errors(spark, lake, days)) \
         .dropDuplicates(["response_id"])
-    pages = _replace_days(_with_keys(merged_payloads), lake.feed_payloads, "json")
-    errs = _replace_days(_with_keys(errors), lake.feed_errors, "json")
+    pages = _replace_days(_with_keys(merged_payloads), lake.feed_payloads)
+    errs = _replace_days(_with_keys(errors), lake.feed_errors)
     return pages, errs
 
 
-def _replace_days(df: DataFrame, path: str, fmt: str,
+def _replace_days(df: DataFrame, path: str,
                   partition_by: list[str] = KEY_COLUMNS) -> int:
     """Replace the day folders ``df`` covers.
 
@@ -142,7 +140,7 @@ def _replace_days(df: DataFrame, path: str, fmt: str,
     observed = Observation()
     (df.hint("rebalance", *partition_by).observe(observed, F.count(F.lit(1)).alias("rows"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).format(fmt).save(path))
+       .partitionBy(*partition_by).parquet(path))
     return int(observed.get["rows"])
 
 

@@ -54,7 +54,7 @@ def write_snapshot(df: DataFrame, table_root: str, run_date: str | dt.date,
     """
     spark = df.sparkSession
     observed = Observation()
-    (spread(df).observe(observed, F.count(F.lit(1)).alias("rows"))
+    (_text_columns(spread(df), r"^(\\*\\N)$", r"\\$1").observe(observed, F.count(F.lit(1)).alias("rows"))
        .write.mode("overwrite").options(**CSV_OPTIONS)
        .option("maxRecordsPerFile", max_records_per_file)
        .csv(snapshot_path(table_root, run_date)))
@@ -71,6 +71,16 @@ def stored_schema(spark: SparkSession, table_root: str, run_date: str | dt.date)
     return T.StructType.fromJson(json.loads(rows[0].value))
 
 
+def _text_columns(df: DataFrame, pattern: str, change: str) -> DataFrame:
+    return df.select(*(F.regexp_replace(f.name, pattern, change).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema))
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    """Undo the backslash that a text value looking like the NULL marker was written with."""
+    return _text_columns(df, r"^\\(\\+N)$", "$1")
+
+
 def _reader(spark: SparkSession, schema: T.StructType):
     has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", has_text)
@@ -80,7 +90,7 @@ def read_snapshot(spark: SparkSession, table_root: str, run_date: str | dt.date,
                   schema: T.StructType | None = None) -> DataFrame:
     """One run date's snapshot with the stored (or given) schema, without ``run_date``."""
     schema = schema or stored_schema(spark, table_root, run_date)
-    return _reader(spark, schema).csv(snapshot_path(table_root, run_date))
+    return _unmarked(_reader(spark, schema).csv(snapshot_path(table_root, run_date)))
 
 
 def read_run(spark: SparkSession, table_root: str, run_date: str | dt.date,
@@ -93,8 +103,8 @@ def read_run(spark: SparkSession, table_root: str, run_date: str | dt.date,
     d = as_date(run_date)
     schema = schema or stored_schema(spark, table_root, d)
     with_partition = T.StructType(schema.fields + [T.StructField("run_date", T.DateType())])
-    return (_reader(spark, with_partition).csv(table_root.rstrip("/"))
-            .where(F.col("run_date") == F.lit(d)))
+    return _unmarked(_reader(spark, with_partition).csv(table_root.rstrip("/"))
+                     .where(F.col("run_date") == F.lit(d)))
 
 
 def infer_snapshot(spark: SparkSession, table_root: str, run_date: str | dt.date) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import importlib
+import itertools
 import json
 import urllib.error
 import urllib.request
@@ -40,7 +41,11 @@ def _response_id(run_date: dt.date, page: int, fetched_at: dt.datetime) -> int:
 
 
 class HttpTransport:
-    """The feed's HTTP protocol, with a timeout per call and no retries."""
+    """The feed's HTTP protocol, with a timeout per call and no retries.
+
+    A first page that fails is passed on like any response; a later one raises, so that
+    a run date is never landed in part.
+    """
 
     def __init__(self, options: dict[str, str]):
         self.auth_url = options["auth_url"]
@@ -49,7 +54,7 @@ class HttpTransport:
         self.password = options.get("password", "")
         self.timeout = float(options.get("timeout", "10"))
         self.paged = options.get("paged", "false").lower() == "true"
-        self.max_pages = int(options.get("max_pages", "1000"))
+        self.max_pages = int(options["max_pages"]) if "max_pages" in options else None
 
     def _call(self, url: str, method: str, payload: dict, headers: dict) -> tuple[int, str]:
         request = urllib.request.Request(url, data=json.dumps(payload).encode(), method=method,
@@ -65,7 +70,9 @@ class HttpTransport:
                                   {"username": self.username, "password": self.password}, {})
         token = json.loads(body).get("access_token", "") if status == 200 else ""
         headers = {"Authorization": f"JWT {token}"}
-        for page in range(self.max_pages if self.paged else 1):
+        for page in itertools.count():
+            if page == self.max_pages:
+                raise RuntimeError(f"the feed has more than {page} pages for {run_date}")
             payload = {"date": run_date.isoformat()}
             if self.paged:
                 payload["page"] = page
@@ -73,10 +80,23 @@ class HttpTransport:
             fetched_at = dt.datetime.now(dt.timezone.utc)
             yield (_response_id(run_date, page, fetched_at), run_date, page, fetched_at,
                    status, body)
-            if not self.paged or status != 200 or body.strip() in ("", "[]"):
+            if page and status != 200:
+                raise RuntimeError(f"page {page} of {run_date} failed with status {status}")
+            if not self.paged or status != 200 or ends_pages(body):
                 break
 
 
+def ends_pages(body: str) -> bool:
+    """Whether a page says that there is no more data: nothing, ``[]`` or a ``message``."""
+    text = body.strip()
+    if text in ("", "[]"):
+        return True
+    try:
+        return text.startswith("{") and "message" in json.loads(text)
+    except ValueError:
+        return False
+
+
 def load_transport(spec: str, options: dict[str, str]):
     module, _, name = spec.partition(":")
     return getattr(importlib.import_module(module), name)(options)

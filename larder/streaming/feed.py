@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans import feed as plan
@@ -36,10 +37,8 @@ def counts_path(lake: Lake) -> str:
 
 def read_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Distinct products per stock-out date, dates without products left out."""
-    schema = "products BIGINT, oos_date DATE"
-    (spark.createDataFrame([], schema).write.mode("ignore").partitionBy("oos_date")
-     .parquet(counts_path(lake)))
-    return (spark.read.schema(schema).parquet(counts_path(lake))
+    schema = T.StructType.fromDDL("products BIGINT, oos_date DATE")
+    return (plan.read_or_empty(spark, counts_path(lake), schema)
             .where(F.col("products") > 0).select("oos_date", "products"))
 
 
@@ -49,12 +48,28 @@ def _dates_of(silver: DataFrame, run_dates: list[dt.date]) -> set[dt.date]:
             .select("date").distinct().collect()}
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, lake: Lake) -> None:
-    """Apply one micro-batch of responses to bronze, silver and the daily counts."""
+def _dates_before(spark: SparkSession, lake: Lake, days: list[dt.date], batch_id: int) -> set[dt.date]:
+    """The stock-out dates that silver held for ``days`` before this batch was first applied.
+
+    They are saved before anything is replaced.  When a stopped batch is applied
+    again, silver may already be replaced, and only the saved dates tell which counts
+    are out of date.  Every attempt appends, so nothing saved is ever lost.
+    """
+    path = f"{lake.root}/gold/dates_before/batch={batch_id}"
+    now = [(d,) for d in sorted(_dates_of(plan.read_silver(spark, lake), days))]
+    spark.createDataFrame(now, "date DATE").coalesce(1).write.mode("append").parquet(path)
+    return {r.date for r in spark.read.parquet(path).distinct().collect()}
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, lake: Lake, batch_id: int) -> None:
+    """Apply one micro-batch of responses to bronze, silver and the daily counts.
+
+    Applying a batch again, after a stop at any point, gives the same counts.
+    """
     days = plan.run_dates_of(batch)
     if not days:
         return
-    before = _dates_of(plan.read_silver(spark, lake), days)
+    before = _dates_before(spark, lake, days, batch_id)
     plan.land(spark, batch, lake, days)
     plan.refine(spark, lake, days)
     touched = sorted(before | _dates_of(plan.read_silver(spark, lake), days))
@@ -76,7 +91,7 @@ def start(spark: SparkSession, responses_dir: str, lake: Lake, checkpoint: str,
     """Stream the responses under ``responses_dir`` (Parquet files) into the lake."""
     stream = (spark.readStream.schema(FEED_RESPONSE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(responses_dir))
-    writer = (stream.writeStream.foreachBatch(lambda batch, _: apply_batch(spark, batch, lake))
+    writer = (stream.writeStream.foreachBatch(lambda batch, i: apply_batch(spark, batch, lake, i))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import json
 
+import pytest
 from larder.sources import feed, jdbc
 
 
@@ -85,3 +86,21 @@ def test_read_jdbc_splits_on_the_column_bounds():
     plain = _Spark()
     jdbc.read_jdbc(plain, "jdbc:x", "shop_stores", {"user": "u"})
     assert plain.log == [("shop_stores", None, None, None, None)]
+
+
+@pytest.mark.parametrize("last", ["[]", '{"message": "no data"}', '{"message": null}'])
+def test_paging_reads_to_the_end(monkeypatch, last):
+    transport = feed.HttpTransport({"auth_url": "a", "data_url": "d", "paged": "true"})
+    answer = lambda url, method, payload, headers: (200, "{}" if url == "a" else "[1]" if payload["page"] < 1500 else last)
+    monkeypatch.setattr(transport, "_call", answer)
+    assert [r[2] for r in transport.fetch(dt.date(2021, 9, 1))] == list(range(1501))
+    transport.max_pages = 10
+    with pytest.raises(RuntimeError, match="more than 10"):
+        list(transport.fetch(dt.date(2021, 9, 1)))
+
+
+def test_a_failed_later_page_raises(monkeypatch):
+    transport = feed.HttpTransport({"auth_url": "a", "data_url": "d", "paged": "true"})
+    monkeypatch.setattr(transport, "_call", lambda url, method, payload, headers: (502 if payload.get("page") == 2 else 200, "{}" if url == "a" else "[1]"))
+    with pytest.raises(RuntimeError, match="page 2"):
+        list(transport.fetch(dt.date(2021, 9, 1)))

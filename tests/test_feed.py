@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import feed as ops
@@ -24,7 +25,8 @@ def test_classify(spark):
     bodies = [(200, "[]", "data"), (200, f"[{R}]", "data"), (200, '{"message": "none"}', "error"),
               (200, '{"message": null}', "error"), (401, '{"error": "denied"}', "error"),
               (502, "<html>bad gateway</html>", "error"), (200, '{"a": 1}', "data"),
-              (200, "not json", "error")]
+              (200, "not json", "error"), (200, f"[{R}] oops", "error"), (200, "1,2", "error"),
+              (200, "", "error"), (200, "null", "data")]
     df = responses(spark, [(i, DAY, 0, i, s, b) for i, (s, b, _) in enumerate(bodies)])
     got = [r.outcome for r in ops.classify(df).orderBy("response_id").collect()]
     assert got == [o for _, _, o in bodies]
@@ -105,3 +107,29 @@ def test_literal_modes_append_and_keep_incomplete(spark, scratch):
     assert len(rows) == 4 and sum(r.product_id is None for r in rows) == 2
     plan.refine(spark, lake, [DAY])
     assert [(r.date, r.product_id) for r in plan.read_silver(spark, lake).collect()] == [(DAY, 1)]
+
+
+def test_long_bodies_and_exact_times_survive_landing(spark, scratch):
+    # A made-up page of 25 million characters, most of them spaces between two records.
+    body = f'[{R}, {" " * 25_000_000}{{"date": "2021-09-01", "product_id": 2}}]'
+    at = T0.replace(microsecond=123456)
+    lake = Lake(scratch)
+    plan.land(spark, spark.createDataFrame([(1, DAY, 0, at, 200, body)], FEED_RESPONSE_SCHEMA), lake)
+    (row,) = plan.read_payloads(spark, lake).collect()
+    assert row.body == body and row.fetched_at == at
+    plan.refine(spark, lake, [DAY])
+    assert {r.product_id for r in plan.read_silver(spark, lake).collect()} == {1, 2}
+
+
+def test_counts_survive_a_stop_between_silver_and_counts(spark, scratch, monkeypatch):
+    from larder.streaming import feed as stream
+    lake = Lake(scratch)
+    stream.apply_batch(spark, responses(spark, [(1, DAY, 0, 0, 200, f"[{R}]")]), lake, 0)
+    assert [tuple(r) for r in stream.read_counts(spark, lake).collect()] == [(DAY, 1)]
+    emptied = responses(spark, [(2, DAY, 0, 5, 200, "[]")])
+    with monkeypatch.context() as stop:
+        stop.setattr(stream, "counts_path", lambda lake: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream.apply_batch(spark, emptied, lake, 1)
+    stream.apply_batch(spark, emptied, lake, 1)
+    assert stream.read_counts(spark, lake).isEmpty()

@@ -68,7 +68,7 @@ def test_bronze_round_trip_is_lossless(spark, values):
     import tempfile
 
     from larder.sources import bronze
-    values = [v for v in values if v != bronze.NULL_MARKER]
+    values += [bronze.NULL_MARKER, "\\" + bronze.NULL_MARKER, "N", "\\N\n"]
     df = spark.createDataFrame(list(enumerate(values)), "id BIGINT, text STRING")
     root = tempfile.mkdtemp(prefix="larder-prop-")
     bronze.write_snapshot(df, root, "2021-11-17")
