@@ -116,7 +116,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, seed: int = 20) ->
     the removed stretches.  A NULL text is empty.  Extra columns are ignored, an empty
     table gives no rows.
     """
-    shards = Shards(docs, shard_bytes=2 << 20)
+    shards = Shards(docs, shard_bytes=1 << 20)
     bits, wide = shards.bits(0.4), shards.bits(0.8)
 
     def lookup(keys: np.ndarray, found: bytes, kind: type) -> np.ndarray:
