@@ -7,12 +7,13 @@ over its ``VARCHAR`` limit (characters, not bytes; nothing is trimmed), and
 ``type:<c>`` for a value that does not convert to its declared type at all
 (text in a DATE column, say), which would otherwise be published as NULL.
 
-Both halves come from one expression, so valid plus rejected is always the
+Both halves come from the same tests, so valid plus rejected is always the
 input, row for row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,28 +28,27 @@ class Conformed(NamedTuple):
     rejected: DataFrame
 
 
-def reasons(df: DataFrame, contract: TableContract) -> Column:
-    """The array of reasons a row breaks ``contract``; empty when it conforms."""
+def breaches(df: DataFrame, contract: TableContract) -> list[tuple[str, Column]]:
+    """Every reason for which a row can break ``contract``, with its test."""
     declared = {c.name: c for c in contract.columns}
-    checks: list[Column] = []
+    checks: list[tuple[str, Column]] = []
     for name in df.columns:
         value = F.col(name)
         if name in declared or name in contract.also_required:
-            checks.append(F.when(value.isNull(), F.lit(f"null:{name}")))
+            checks.append((f"null:{name}", value.isNull()))
         column = declared.get(name)
         if column is None:
             continue
         if column.sql_type == "INT":
             source = df.schema[name].dataType
             number = value if isinstance(source, T.IntegralType) else value.try_cast("bigint")
-            checks.append(F.when(~number.between(INT_MIN, INT_MAX), F.lit(f"range:{name}")))
+            checks.append((f"range:{name}", ~number.between(INT_MIN, INT_MAX)))
         if column.max_length is not None:
-            checks.append(F.when(F.char_length(value) > column.max_length,
-                                 F.lit(f"length:{name}")))
+            checks.append((f"length:{name}", F.char_length(value) > column.max_length))
         if _needs_type_check(df.schema[name].dataType, column.spark_type):
-            checks.append(F.when(value.isNotNull() & value.try_cast(column.spark_type).isNull(),
-                                 F.lit(f"type:{name}")))
-    return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
+            checks.append((f"type:{name}",
+                           value.isNotNull() & value.try_cast(column.spark_type).isNull()))
+    return checks
 
 
 def _needs_type_check(source: T.DataType, target: str) -> bool:
@@ -67,8 +67,11 @@ def conform(df: DataFrame, contract: TableContract) -> Conformed:
     missing = [c for c in contract.column_names if c not in df.columns]
     if missing:
         raise ValueError(f"{contract.name}: input lacks columns {missing}")
-    checked = df.withColumn("reasons", reasons(df, contract))
-    valid = checked.where(F.size("reasons") == 0).select(
+    checks = breaches(df, contract)
+    # Plain tests, so that NULL and range checks reach the scan and skip row groups without rejects.
+    broken = reduce(Column.__or__, [test for _, test in checks])
+    valid = df.where(~F.coalesce(broken, F.lit(False))).select(
         [F.col(c.name).try_cast(c.spark_type).alias(c.name) for c in contract.columns])
-    rejected = checked.where(F.size("reasons") > 0)
+    rejected = df.where(broken).withColumn(
+        "reasons", F.array_compact(F.array(*[F.when(test, F.lit(reason)) for reason, test in checks])))
     return Conformed(valid, rejected)

@@ -1,8 +1,10 @@
 """The feed path: land responses in bronze, refine them per run date, publish ``fact_oos``.
 
 Bronze keeps the latest data payload of every (run date, page) as Parquet,
-which holds bodies of any length and exact times, filed under ``y=<Y>/y_m=<Y>_<M>/y_m_d=<Y>_<M>_<D>`` (unpadded), and every error
-response under the same keys in a separate root that silver never reads.
+which holds bodies of any length and exact times, filed under
+``y=<Y>/y_m=<Y>_<M>/y_m_d=<Y>_<M>_<D>`` (unpadded), and every error response under
+the same keys in a separate root that silver never reads.  Both are rebuilt from a
+record of all arrivals, which is only ever added to.
 Silver is Parquet partitioned by ``run_date``.  Every write replaces exactly
 the run dates it covers, so loading a day twice, in any order, or restarting a
 backfill after a stop gives the same tables as one clean pass.
@@ -23,6 +25,7 @@ from larder.functions.dates import as_date, run_date_keys
 from larder.operators import feed as ops
 from larder.operators.refine import project
 from larder.plans.retail import Lake
+from larder.schemas import FEED_RESPONSE_SCHEMA
 from larder.session import shared_dir
 from larder.sinks.warehouse import PublishResult, Warehouse
 
@@ -41,6 +44,10 @@ ERROR_SCHEMA = T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()),
 ] + [T.StructField(k, T.StringType()) for k in KEY_COLUMNS])
+ARRIVAL_SCHEMA = T.StructType(FEED_RESPONSE_SCHEMA.fields[:1] + FEED_RESPONSE_SCHEMA.fields[2:] + [
+    T.StructField("outcome", T.StringType()),
+    T.StructField("run_date", T.DateType()),
+])
 SILVER_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("product_id", T.LongType()),
@@ -109,22 +116,25 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
     """Land a batch of responses: payloads and errors apart.  Returns (pages, errors).
 
     For each run date the batch touches, the landed payload of a page is the
-    latest data response among the earlier landing and the batch; an error
-    never replaces or removes a payload.  Errors accumulate by response id.
-    The merge reads the day folders it replaces; dynamic partition overwrite
-    stages the new files and swaps them in only after every task has read.
+    latest data response that ever arrived; an error never replaces or removes
+    a payload.  Errors accumulate by response id.
+
+    Each response is classified once, as it is added to the record of arrivals.
+    The day folders are then rebuilt from that record and never read here, so a
+    stop at any point loses nothing: landing the batch again mends them, and a
+    response recorded twice counts once.
     """
     days = sorted(set(run_dates)) if run_dates is not None else run_dates_of(responses)
     if not days:
         return 0, 0
-    batch = responses.where(F.col("run_date").isin(days))
-    earlier = read_payloads(spark, lake, days)
-    arrived = ops.data_responses(batch).select("run_date", "page", "response_id",
-                                               "fetched_at", "body")
-    merged_payloads = ops.latest_of(arrived.unionByName(earlier))
-    errors = ops.error_responses(batch).unionByName(read_errors(spark, lake, days)) \
-        .dropDuplicates(["response_id"])
-    pages = _replace_days(_with_keys(merged_payloads), lake.feed_payloads)
+    batch = ops.classify(responses.where(F.col("run_date").isin(days)))
+    (batch.select(ARRIVAL_SCHEMA.names).hint("rebalance", "outcome", "run_date")
+     .write.mode("append").partitionBy("outcome", "run_date").parquet(lake.feed_arrivals))
+    arrived = read_or_empty(spark, lake.feed_arrivals, ARRIVAL_SCHEMA).where(F.col("run_date").isin(days))
+    payloads = ops.latest_of(arrived.where(F.col("outcome") == ops.DATA))
+    errors = (arrived.where(F.col("outcome") == ops.ERROR).dropDuplicates(["response_id"])
+              .select("response_id", "run_date", "page", "status", "body"))
+    pages = _replace_days(_with_keys(payloads), lake.feed_payloads)
     errs = _replace_days(_with_keys(errors), lake.feed_errors)
     return pages, errs
 

@@ -34,6 +34,10 @@ class Lake:
     def silver(self, table: str) -> str:
         return f"{self.root}/silver/db/{table}"
 
+    @property
+    def feed_arrivals(self) -> str:
+        return f"{self.root}/bronze/feed/arrivals"
+
     @property
     def feed_payloads(self) -> str:
         return f"{self.root}/bronze/feed/data"

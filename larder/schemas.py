@@ -35,12 +35,16 @@ class Column:
 @dataclass(frozen=True)
 class TableContract:
     """A warehouse table: ordered columns, distribution key, and extra input
-    columns that must be present (not NULL) although they are not published."""
+    columns that must be present (not NULL) although they are not published.
+
+    ``buckets`` is set for tables that stay small; others take the warehouse's count.
+    """
 
     name: str
     columns: tuple[Column, ...]
     key: str
     also_required: tuple[str, ...] = field(default=())
+    buckets: int | None = None
 
     @property
     def column_names(self) -> list[str]:
@@ -57,12 +61,13 @@ def _cols(*pairs: tuple[str, str]) -> tuple[Column, ...]:
 # The warehouse DDL: table, columns in declared order, distribution key.
 WAREHOUSE_CONTRACTS: dict[str, TableContract] = {
     "dim_aisles": TableContract(
-        "dim_aisles", _cols(("aisle_id", "INT"), ("aisle", "VARCHAR(51)")), "aisle_id"),
+        "dim_aisles", _cols(("aisle_id", "INT"), ("aisle", "VARCHAR(51)")), "aisle_id",
+        buckets=1),
     "dim_clients": TableContract(
         "dim_clients", _cols(("client_id", "INT"), ("fullname", "VARCHAR(127)")), "client_id"),
     "dim_departments": TableContract(
         "dim_departments", _cols(("department_id", "INT"), ("department", "VARCHAR(51)")),
-        "department_id"),
+        "department_id", buckets=1),
     "dim_products": TableContract(
         "dim_products",
         _cols(("product_id", "INT"), ("product_name", "VARCHAR(127)"), ("aisle_id", "INT"),
@@ -75,7 +80,7 @@ WAREHOUSE_CONTRACTS: dict[str, TableContract] = {
               ("WeekMonth", "INT"), ("WeekQuarter", "INT"), ("WeekYear", "INT"),
               ("MonthQuarter", "INT"), ("MonthYear", "INT"), ("MonthName", "VARCHAR(16)"),
               ("QuarterYear", "INT"), ("QuarterName", "VARCHAR(16)"), ("Year", "INT")),
-        "action_date"),
+        "action_date", buckets=1),
     "fact_orders": TableContract(
         "fact_orders",
         _cols(("order_id", "BIGINT"), ("client_id", "INT"), ("product_id", "INT"),

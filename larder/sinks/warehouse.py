@@ -1,10 +1,12 @@
 """The warehouse: declared tables stored columnar, compressed and bucketed on their key.
 
-Each table of :data:`larder.schemas.WAREHOUSE_CONTRACTS` is created once from
+Each table of :data:`larder.schemas.WAREHOUSE_CONTRACTS` is created from
 its declared columns (``VARCHAR(n)`` included, which Spark enforces on write)
 as a Parquet table ``CLUSTERED BY`` its distribution key, in a database of the
-session catalog whose location is the warehouse folder.  Publishing replaces
-the rows with ``INSERT OVERWRITE``, so the declared definition stays.
+session catalog whose location is the warehouse folder.  A table has two folders.
+Publishing fills the one not in use and then declares the table anew over it, so
+readers see the earlier rows until the new ones are complete; the name is missing only
+between two catalog calls.
 Rows are conformed first; the rejected ones go to a quarantine table beside it.
 
 Before the insert, rows are rebalanced on the key into as many partitions as
@@ -59,17 +61,34 @@ class Warehouse:
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def create(self, contract: TableContract) -> None:
-        """Create the declared table if it is not there yet."""
+    def buckets_of(self, contract: TableContract) -> int:
+        return contract.buckets or self.buckets
+
+    def create(self, contract: TableContract, name: str, path: str) -> None:
+        """Create a table with the declared definition over the folder ``path``."""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(contract.name)} "
+            f"CREATE TABLE {self.qualified(name)} "
             f"({contract.ddl_columns()}) USING parquet "
             f"OPTIONS (compression '{self.compression}') "
             f"CLUSTERED BY (`{contract.key}`) SORTED BY (`{contract.key}`) "
-            f"INTO {self.buckets} BUCKETS LOCATION '{self.path(contract.name)}'")
+            f"INTO {self.buckets_of(contract)} BUCKETS LOCATION '{path}'")
+
+    def location(self, name: str) -> str | None:
+        """The folder that a table's rows are in now; None if there is no such table."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return described.where("col_name = 'Location'").first().data_type.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        """The published rows, read in splits of even size.
+
+        A bucketed scan reads each bucket in one task, and a hot key makes one bucket
+        far larger than the rest.  For a join of two tables on their common key,
+        ``spark.table`` with the qualified name still gives the bucketed scan.
+        """
+        declared = self.spark.table(self.qualified(name))
+        return self.spark.read.schema(declared.schema).parquet(self.location(name))
 
     def quarantine(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path(name))
@@ -90,12 +109,19 @@ class Warehouse:
                 .option("compression", self.compression)
                 .option("path", self.path(name)).saveAsTable(self.qualified(name))))
             return PublishResult(name, rows, 0)
-        self.create(contract)
         valid, rejected = conform(df, contract)
-        # Quarantine first: the insert below empties the table before it writes.
         set_aside = write_counted(rejected, lambda out: out.write.mode("overwrite")
                                   .parquet(self.quarantine_path(name)))
-        balanced = valid.hint("rebalance", self.buckets, contract.key)
+        balanced = valid.hint("rebalance", self.buckets_of(contract), contract.key)
+        current, staged = self.location(name), f"{name}__next"
+        unused = f"{self.path(name)}.2" if current and current.endswith(f"/{name}") else self.path(name)
+        # The tables are external: dropping one leaves its folder.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staged)}")
+        self.create(contract, staged, unused)
         rows = write_counted(balanced, lambda out: out.write.insertInto(
-            self.qualified(name), overwrite=True))
+            self.qualified(staged), overwrite=True))
+        # ALTER TABLE ... SET LOCATION would turn VARCHAR(n) into STRING.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.create(contract, name, unused)
+        self.spark.sql(f"DROP TABLE {self.qualified(staged)}")
         return PublishResult(name, rows, set_aside)

@@ -1,5 +1,8 @@
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from larder.sinks.warehouse import Warehouse
 from larder.sources.catalog import list_tables
 
@@ -34,6 +37,21 @@ def test_publish_keeps_declared_types(spark, scratch):
     assert any(r.col_name == "Bucket Columns" and "aisle_id" in r.data_type for r in detail)
 
 
+def test_readers_keep_the_old_rows_until_the_new_ones_are_complete(spark, scratch):
+    wh = Warehouse(spark, scratch, database=f"wh_{uuid.uuid4().hex[:8]}", buckets=4)
+    aisles = "aisle_id BIGINT, aisle STRING"
+    for i in range(3):
+        wh.publish(spark.createDataFrame([(i, "x")], aisles), "dim_aisles")
+        assert [r.aisle_id for r in wh.table("dim_aisles").collect()] == [i]
+        assert [r.aisle_id for r in spark.table(wh.qualified("dim_aisles")).collect()] == [i]
+    failing = spark.range(1).select(F.col("id").alias("aisle_id"), F.raise_error(F.lit("stop")).cast("string").alias("aisle"))
+    with pytest.raises(Exception, match="stop"):
+        wh.publish(failing, "dim_aisles")
+    assert [r.aisle_id for r in wh.table("dim_aisles").collect()] == [2]
+    wh.publish(spark.range(200).selectExpr("id AS aisle_id", "'x' AS aisle"), "dim_aisles")
+    assert len(wh.table("dim_aisles").inputFiles()) == 1
+
+
 def test_publish_without_ddl_takes_the_data_types(spark, scratch):
     wh = Warehouse(spark, scratch, database=f"wh_{uuid.uuid4().hex[:8]}", buckets=2)
     df = spark.createDataFrame([(1, "b" * 60)], "aisle_id BIGINT, aisle STRING")

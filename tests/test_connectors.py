@@ -104,3 +104,47 @@ def test_a_failed_later_page_raises(monkeypatch):
     monkeypatch.setattr(transport, "_call", lambda url, method, payload, headers: (502 if payload.get("page") == 2 else 200, "{}" if url == "a" else "[1]"))
     with pytest.raises(RuntimeError, match="page 2"):
         list(transport.fetch(dt.date(2021, 9, 1)))
+
+
+class _Writer:
+    """Records how a frame is written."""
+
+    def __init__(self):
+        self.said = {}
+        self.write = self
+
+    def coalesce(self, n):
+        self.said["partitions"] = n
+        return self
+
+    def mode(self, mode):
+        return self.option("mode", mode)
+
+    def option(self, name, value):
+        self.said[name] = value
+        return self
+
+    def jdbc(self, url, table, properties):
+        self.said |= {"url": url, "table": table, "properties": properties}
+
+
+@pytest.mark.parametrize("keep_ddl", [True, False])
+def test_write_jdbc_replaces_rows_and_keeps_the_table(keep_ddl):
+    out = _Writer()
+    jdbc.write_jdbc(out, "jdbc:x", "dim_aisles", {"user": "u"}, keep_ddl=keep_ddl, num_partitions=4)
+    assert out.said == {"partitions": 4, "mode": "overwrite", "truncate": str(keep_ddl).lower(), "batchsize": 10_000,
+                        "url": "jdbc:x", "table": "dim_aisles", "properties": {"user": "u"}}
+
+
+def test_jdbc_warehouse_publishes_conforming_rows(spark, scratch, monkeypatch):
+    written = {}
+    monkeypatch.setattr(jdbc, "write_jdbc", lambda df, url, table, properties, num_partitions:
+                        written.update({table: (df.schema.simpleString(), [tuple(r) for r in df.collect()])}))
+    warehouse = jdbc.JdbcWarehouse("jdbc:x", {}, scratch)
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3_000_000_000, "c")], "aisle_id BIGINT, aisle STRING")
+    result = warehouse.publish(rows, "dim_aisles")
+    assert (result.rows, result.rejected) == (1, 2)
+    assert written == {"dim_aisles": ("struct<aisle_id:int,aisle:string>", [(1, "a")])}
+    rejected = {r.aisle_id: r.reasons for r in spark.read.parquet(f"{scratch}/dim_aisles").collect()}
+    assert rejected == {2: ["null:aisle"], 3_000_000_000: ["range:aisle_id"]}
+    assert warehouse.publish(rows, "dim_stores").rows == 3

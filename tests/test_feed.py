@@ -1,4 +1,5 @@
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,15 @@ def test_counts_survive_a_stop_between_silver_and_counts(spark, scratch, monkeyp
             stream.apply_batch(spark, emptied, lake, 1)
     stream.apply_batch(spark, emptied, lake, 1)
     assert stream.read_counts(spark, lake).isEmpty()
+
+
+def test_a_stop_while_a_day_is_replaced_loses_no_page(spark, scratch):
+    lake = Lake(scratch)
+    plan.land(spark, responses(spark, [(1, DAY, 0, 0, 200, f"[{R}]"), (2, DAY, 1, 0, 502, "<html></html>")]), lake)
+    # What a stop between removing the old day folder and moving in the new one leaves.
+    shutil.rmtree(lake.feed_payloads)
+    later = responses(spark, [(3, DAY, 1, 5, 200, "[]")])
+    for _ in range(2):
+        assert plan.land(spark, later, lake) == (2, 1)
+    assert sorted(r.response_id for r in plan.read_payloads(spark, lake).collect()) == [1, 3]
+    assert [r.response_id for r in plan.read_errors(spark, lake).collect()] == [2]

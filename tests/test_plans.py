@@ -4,7 +4,9 @@ import os
 
 from larder.jobs import analytics as A
 from larder.jobs import database as D
+from larder.operators.conform import conform
 from larder.plans import views
+from larder.schemas import WAREHOUSE_CONTRACTS
 from larder.sources.tables import ParquetDatabase
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
@@ -33,8 +35,16 @@ def test_cutoff_is_pushed_into_the_scan_and_unused_columns_pruned(spark, data_di
     assert "location_area_id" not in _plan(dims).split("ReadSchema")[1]
 
 
-def test_warehouse_tables_are_bucketed_on_their_key(spark, data_dir):
+def test_a_hot_client_of_published_orders_is_aggregated_before_the_shuffle(spark, data_dir):
     fact = D.publish_fact_orders(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(fact.groupBy("client_id").count())
-    assert "Bucketed: true" in plan
-    assert "Exchange" not in plan
+    assert "Bucketed: true" not in plan
+    final, partial = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in final and "partial_count" in partial
+
+
+def test_rejects_are_looked_for_in_the_scan(spark, scratch):
+    orders = "order_id BIGINT, client_id BIGINT, product_id BIGINT, quantity INT, order_date DATE, store_id BIGINT"
+    spark.createDataFrame([], orders).write.parquet(f"{scratch}/orders")
+    rejected = conform(spark.read.parquet(f"{scratch}/orders"), WAREHOUSE_CONTRACTS["fact_orders"]).rejected
+    assert "PushedFilters: [Or(" in _plan(rejected)
