@@ -3,9 +3,11 @@
 import datetime as dt
 import io
 import json
+from types import SimpleNamespace
 
 import pytest
 from larder.sources import feed, jdbc
+from larder.sources.catalog import list_tables
 
 
 class _Response(io.BytesIO):
@@ -148,3 +150,14 @@ def test_jdbc_warehouse_publishes_conforming_rows(spark, scratch, monkeypatch):
     rejected = {r.aisle_id: r.reasons for r in spark.read.parquet(f"{scratch}/dim_aisles").collect()}
     assert rejected == {2: ["null:aisle"], 3_000_000_000: ["range:aisle_id"]}
     assert warehouse.publish(rows, "dim_stores").rows == 3
+
+
+def test_read_catalog_feeds_table_discovery(spark):
+    # A made-up catalog with a column that discovery does not need.
+    rows = spark.createDataFrame([("db", "public", "shop_orders", "BASE TABLE"), ("db", "public", "orders_v", "VIEW")],
+                                 "table_catalog STRING, table_schema STRING, table_name STRING, table_type STRING")
+    asked = []
+    source = SimpleNamespace(read=SimpleNamespace(jdbc=lambda url, table, properties: asked.append(table) or rows))
+    found = list_tables(jdbc.read_catalog(source, "jdbc:x", {"user": "u"}))
+    assert asked == ["information_schema.tables"]
+    assert [tuple(r) for r in found.collect()] == [("public", "shop_orders")]
