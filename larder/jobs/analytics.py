@@ -8,14 +8,23 @@ the load), and returns the report from :mod:`larder.plans.reports`.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.dates import calendar
-from larder.plans import reports, views
+from larder.jobs.database import RUN_DATE, Workspace
+from larder.plans import database as database_plan
+from larder.plans import feed as feed_plan
+from larder.plans import forecast, reports, views
+from larder.schemas import WAREHOUSE_CONTRACTS
 from larder.sources.tables import ParquetDatabase
 
+# The first of the four weeks that the replenishment forecast covers.
+FORECAST_START = dt.date(2021, 11, 1)
+
+
 def _db(spark: SparkSession, source_dir: str) -> ParquetDatabase:
     return ParquetDatabase(spark, source_dir)
 
@@ -41,7 +50,6 @@ def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the time dimension to the warehouse as ``dim_time``, checked
     against its declared schema, and read it back."""
-    from larder.jobs.database import Workspace
     ws = Workspace(spark, source_dir, "calendar")
     ws.warehouse.publish(build_dim_time(spark, source_dir), "dim_time")
     return ws.warehouse.table("dim_time")
@@ -150,3 +158,43 @@ def orders_on_oos_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and units per product and day ordered on a day it was out of stock."""
     return reports.orders_on_oos_days(_fact_orders(spark, source_dir),
                                       _fact_oos(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share an order, with their lift over chance."""
+    return reports.products_bought_together(_fact_orders(spark, source_dir))
+
+
+def estimate_lost_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units not sold per product because it was out of stock, over the days the feed was fetched for."""
+    fetched = _db(spark, source_dir).read("feed_responses").agg(
+        F.min("run_date").alias("first"), F.max("run_date").alias("last")).first()
+    # Without any response the period is one day on which nothing was reported.
+    first, last = (fetched.first, fetched.last) if fetched.first else (dt.date.min, dt.date.min)
+    return reports.lost_units(_fact_orders(spark, source_dir), _fact_oos(spark, source_dir), first, last)
+
+
+def match_duplicate_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published clients who are probably entered more than once."""
+    return reports.duplicate_clients(_dim(spark, source_dir, "clients"))
+
+
+def forecast_product_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units each product is expected to sell in each of the four weeks from ``FORECAST_START``."""
+    return forecast.weekly_units(_fact_orders(spark, source_dir), FORECAST_START)
+
+
+def forecast_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast's error over its four weeks, beside that of the last four weeks' average."""
+    return forecast.errors(_fact_orders(spark, source_dir), FORECAST_START)
+
+
+def warehouse_bucket_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every declared warehouse table and check how each is stored."""
+    ws = Workspace(spark, source_dir, "layout")
+    database_plan.load_database(spark, ws.source, ws.lake, ws.warehouse, RUN_DATE)
+    ws.warehouse.publish(build_dim_time(spark, source_dir), "dim_time")
+    responses = ws.source.read("feed_responses")
+    feed_plan.load_days(spark, responses, ws.lake, feed_plan.run_dates_of(responses))
+    feed_plan.publish(spark, ws.lake, ws.warehouse)
+    return reduce(DataFrame.union, [ws.warehouse.layout(name) for name in WAREHOUSE_CONTRACTS])

@@ -10,11 +10,18 @@ execution splits skewed join partitions.
 
 from __future__ import annotations
 
+import datetime as dt
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+import larder
 from larder.functions.feed_json import parse, records
 from larder.operators import feed as ops
+from larder.session import ship_package
 
 
 def _year_month(column: str = "order_date") -> list:
@@ -257,3 +264,82 @@ def refetch_diffs(responses: DataFrame) -> DataFrame:
         (F.col("first.body") == F.col("latest.body")).alias("same_body"),
         F.size(records(parse(F.col("first.body")))).cast("long").alias("records_first"),
         F.size(records(parse(F.col("latest.body")))).cast("long").alias("records_latest"))
+
+
+def products_bought_together(fact_orders: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than by chance.
+
+    ``lift`` is the number of shared orders over the number expected if the two
+    were bought independently.  Repeated lines of a product in an order count once.
+    """
+    held = fact_orders.select("order_id", "product_id").distinct()
+    orders = held.agg(F.count_distinct("order_id")).first()[0]
+    own = held.groupBy("product_id").agg(F.count("*").alias("n"))
+    pairs = (held.withColumnRenamed("product_id", "product_a")
+             .join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+             .where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both")))
+    return (pairs.join(own.toDF("product_a", "orders_a"), "product_a")
+            .join(own.toDF("product_b", "orders_b"), "product_b")
+            .select("product_a", "product_b", "orders_both", "orders_a", "orders_b",
+                    (F.col("orders_both").cast("double") * F.lit(float(orders))
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+def lost_units(fact_orders: DataFrame, fact_oos: DataFrame, first: dt.date,
+               last: dt.date) -> DataFrame:
+    """Per product, the units not sold because it was out of stock between two dates.
+
+    The estimate is what the product would have sold on its stock-out days at the
+    rate of its other days, less what it did sell on them; NULL if it was never in stock.
+    """
+    days = (last - first).days + 1
+    sold = fact_orders.where(F.col("order_date").between(first, last)).select(
+        "product_id", F.col("order_date").alias("day"), F.col("quantity").cast("long").alias("units"),
+        F.lit(0).alias("out"))
+    out = fact_oos.where(F.col("oos_date").between(first, last)).select(
+        "product_id", F.col("oos_date").alias("day"), F.lit(0).cast("long").alias("units"),
+        F.lit(1).alias("out"))
+    daily = sold.union(out).groupBy("product_id", "day").agg(
+        F.sum("units").alias("units"), F.max("out").alias("out"))
+    return (daily.groupBy("product_id")
+            .agg(F.sum("out").cast("long").alias("oos_days"),
+                 F.sum(F.col("units") * F.col("out")).alias("oos_units"),
+                 F.sum(F.col("units") * (1 - F.col("out"))).alias("in_stock_units"))
+            .where("oos_days > 0")
+            .withColumn("in_stock_days", F.lit(days).cast("long") - F.col("oos_days"))
+            .select("product_id", "oos_days", "in_stock_days", "oos_units", "in_stock_units",
+                    F.expr("try_divide(cast(in_stock_units as double) * oos_days"
+                           " - cast(oos_units as double) * in_stock_days, in_stock_days)")
+                    .alias("lost_units")))
+
+
+@F.pandas_udf(T.StringType())
+def plain_name(names: pd.Series) -> pd.Series:
+    """A name without accents, capitals and surplus white space; NULL if nothing is left.
+
+    Letters that have no accent of their own in Unicode, such as ``ł``, stay.
+    """
+    def plain(name: str | None) -> str | None:
+        if name is None:
+            return None
+        letters = (c for c in unicodedata.normalize("NFD", name)
+                   if not unicodedata.category(c).startswith("M"))
+        return " ".join("".join(letters).lower().split()) or None
+    return names.map(plain)
+
+
+def duplicate_clients(dim_clients: DataFrame) -> DataFrame:
+    """Clients whose names are equal apart from case, accents and spacing, by group.
+
+    A group is named after its smallest ``client_id``.
+    """
+    ship_package(dim_clients.sparkSession, larder)
+    named = dim_clients.select("client_id", "fullname", plain_name("fullname").alias("name")) \
+        .where("name is not null")
+    # The length in the key gives the join an exchange of its own on this side, and
+    # adaptive execution splits a name that very many clients share only then.
+    groups = (named.groupBy("name", F.length("name"))
+              .agg(F.min("client_id").alias("group_id"), F.count("*").alias("group_size"))
+              .where("group_size > 1").select("name", "group_id", "group_size"))
+    return named.join(groups, "name").select("client_id", "fullname", "group_id", "group_size")

@@ -34,6 +34,15 @@ class Lake:
     def silver(self, table: str) -> str:
         return f"{self.root}/silver/db/{table}"
 
+    def history(self, table: str) -> str:
+        return f"{self.root}/history/{table}"
+
+    def changes(self, name: str, run_date: dt.date) -> str:
+        return f"{self.root}/changes/{name}/run_date={run_date.isoformat()}"
+
+    def staging(self, label: str) -> str:
+        return f"{self.root}/_staging/{label}"
+
     @property
     def feed_arrivals(self) -> str:
         return f"{self.root}/bronze/feed/arrivals"
@@ -65,8 +74,11 @@ def table_key(table: str, prefix: str = SOURCE_PREFIX) -> str:
 
 
 def target_table(table: str) -> str:
-    """Orders publish as ``fact_orders``; every other table as ``dim_<name>``."""
-    key = table_key(table)
+    """Orders publish as ``fact_orders``; every other table as ``dim_<name>``.
+
+    A table of another schema keeps it in its name: ``archive.stores`` -> ``dim_archive_stores``.
+    """
+    key = table_key(table).replace(".", "_")
     return "fact_orders" if key == "orders" else f"dim_{key}"
 
 

@@ -21,6 +21,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators.conform import conform
 from larder.schemas import WAREHOUSE_CONTRACTS, TableContract
@@ -112,6 +113,14 @@ class Warehouse:
         valid, rejected = conform(df, contract)
         set_aside = write_counted(rejected, lambda out: out.write.mode("overwrite")
                                   .parquet(self.quarantine_path(name)))
+        return PublishResult(name, self.replace(valid, name), set_aside)
+
+    def replace(self, valid: DataFrame, name: str) -> int:
+        """Switch a declared table to ``valid``, rows that are known to conform; rows written.
+
+        ``valid`` may be derived from the table itself.
+        """
+        contract = WAREHOUSE_CONTRACTS[name]
         balanced = valid.hint("rebalance", self.buckets_of(contract), contract.key)
         current, staged = self.location(name), f"{name}__next"
         unused = f"{self.path(name)}.2" if current and current.endswith(f"/{name}") else self.path(name)
@@ -124,4 +133,22 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.create(contract, name, unused)
         self.spark.sql(f"DROP TABLE {self.qualified(staged)}")
-        return PublishResult(name, rows, set_aside)
+        return rows
+
+    def layout(self, name: str) -> DataFrame:
+        """One row: how a table is stored, read from the catalog and from its files.
+
+        ``table_name``; ``stored_key`` and ``buckets`` (NULL and 1 if it is not bucketed);
+        ``rows`` in its files; ``split_keys``, the key values found in more than one bucket.
+        """
+        detail = {r.col_name: r.data_type for r in
+                  self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()}
+        key = detail.get("Bucket Columns", "").strip("[]`") or None
+        rows = self.table(name)
+        # Spark ends the name of a bucket's file with the bucket's number.
+        bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1)
+        spread = (rows.select((F.col(key) if key else F.lit(None)).alias("key"), bucket.alias("bucket"))
+                  .groupBy("key").agg(F.count("*").alias("n"), F.min("bucket").alias("a"), F.max("bucket").alias("b")))
+        return spread.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_if(F.col("a") != F.col("b")).alias("split_keys")) \
+            .select(F.lit(name).alias("table_name"), F.lit(key).cast("string").alias("stored_key"),
+                    F.lit(int(detail.get("Num Buckets", 1))).alias("buckets"), "rows", "split_keys")

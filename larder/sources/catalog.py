@@ -22,10 +22,12 @@ def list_tables(catalog: DataFrame, table_type: str = "BASE TABLE",
     return catalog.where(keep).select("table_schema", "table_name").dropDuplicates()
 
 
-def table_names(tables: DataFrame) -> list[str]:
+def table_names(tables: DataFrame, default_schema: str = "public") -> list[str]:
     """The discovered names on the driver, for one load per table.
 
-    The catalog lists tables, not rows, so this collect is bounded by the
-    number of tables in the database.
+    A table outside ``default_schema`` is named with its schema (``archive.shop_orders``),
+    so equal names in two schemas are read, and stored, apart.  The catalog lists
+    tables, not rows, so this collect is bounded by the number of tables in the database.
     """
-    return sorted({r.table_name for r in tables.select("table_name").collect()})
+    return sorted({r.table_name if r.table_schema == default_schema else f"{r.table_schema}.{r.table_name}"
+                   for r in tables.select("table_schema", "table_name").collect()})
