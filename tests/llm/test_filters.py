@@ -1,11 +1,12 @@
 """Quality rules, decontamination, toxicity, secrets and mixing on small made-up rows."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
 from larder.llm import toxicity
-from larder.llm.decontamination import contaminated, drop_contaminated
+from larder.llm.decontamination import contaminated, drop_contaminated, masks
 from larder.llm.mixing import DIMENSIONS, draw, mix, rake
 from larder.llm.quality_rules import best_cutoff, binomial_tail, judge, keep_good
 from larder.llm.secret_scan import findings, redact, scan
@@ -63,6 +64,25 @@ def test_decontamination_tolerates_replacements(spark):
     assert contaminated(docs, items.where("item_id < 0")).isEmpty()
 
 
+def test_some_mask_avoids_every_pattern_of_replacements():
+    for window, percent in ((13, 75), (13, 100), (13, 60), (8, 50), (5, 20)):
+        edges, chosen = masks(window, percent)
+        looks = [{i for b in mask for i in range(edges[b], edges[b + 1])} for mask in chosen]
+        differ = max(n for n in range(window + 1) if 100 * (window - n) >= percent * window)
+        assert all(any(look.isdisjoint(gone) for look in looks) for gone in combinations(range(window), differ))
+
+
+def test_decontamination_finds_evenly_replaced_words(spark):
+    rng = random.Random(4)
+    items = [(n, prose(rng, n)) for n in (15, 25, 60)]
+    # Benchmark passages with every fourth or fifth word replaced, made up for the test.
+    texts = {(n, step): prose(rng, 20) + [w if k % step else "other" for k, w in enumerate(item, 1)] + prose(rng, 20)
+             for n, item in items for step in (4, 5)}
+    docs = spark.createDataFrame([(100 * n + step, " ".join(t), "en", "a", 0) for (n, step), t in texts.items()], DOCS)
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()} == {(100 * n + step, n) for n, step in texts}
+
+
 def test_toxicity_finds_the_sentence(spark):
     rng = random.Random(3)
     rows = []
