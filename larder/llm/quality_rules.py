@@ -2,16 +2,22 @@
 
 Each rule scores a document (share of symbols, of repeated lines, ...) and
 rejects it at a cutoff.  Cutoffs are learned per stratum (language) from
-labelled documents: a cutoff is admissible only if an exact binomial test shows
-that at most ``risk`` of the stratum's good documents can fail it.  Cutoffs of
-a rule are tested from the laxest on and stop at the first failure; strata and
-rules share the error level (Bonferroni), and rules share the risk, so all
-guarantees hold together.  Among admissible cutoffs, the one that pays best on
-the labelled documents is taken; a rule that never pays rejects nothing.
+labelled documents: they are admissible only if an exact binomial test shows
+that at most ``risk`` of the stratum's good documents fail any of them.
+
+All rules are tested together, against the whole risk.  The bad documents alone
+decide in which order the cutoffs are lowered; the good ones then test each step
+and stop at the first failure, so the steps cost no error.  With four strata, 223
+good documents suffice if none fails.  Large strata can also afford to test
+each rule alone, with its part of the risk, and take what pays better.  Strata and
+both ways share the error level (Bonferroni), so all guarantees hold together.
+Rules that never pay reject nothing.  Strata with too few good documents for any
+cutoff are judged by the base rules alone, and a warning names them.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from math import exp, lgamma, log, log1p
 
@@ -35,6 +41,8 @@ SCORES = {
     "capitals": "n_capitals / greatest(word_chars, 1)",
 }
 LEVELS = 100
+#: The part of the error level for testing all rules together; the rest is for each rule alone.
+TOGETHER = 0.9
 BASE_FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CHARACTER = (np.arange(256) & 0xC0) != 0x80
@@ -131,33 +139,65 @@ def best_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: float, pr
     return choice
 
 
+def joint_cutoffs(levels: np.ndarray, good: np.ndarray, bad: np.ndarray, risk: float, error: float,
+                  price: float) -> np.ndarray:
+    """The lowest-loss cutoffs, one for each rule, that are admissible together.
+
+    ``good`` and ``bad`` count the documents with the scores in each row of ``levels``.
+    The rule by which most remaining bad documents stand out is lowered first, to where
+    it rejects those.  Good documents have no say in this order, or the test would not hold.
+    """
+    cutoffs = np.full(levels.shape[1], LEVELS + 1)
+    best, choice, top = 0.0, cutoffs.copy(), levels.argmax(axis=1)
+    left = (bad > 0) & (levels.max(axis=1) > 0)
+    while left.any():
+        rule = np.bincount(top[left], bad[left]).argmax()
+        for level in np.unique(levels[left & (top == rule), rule])[::-1]:
+            cutoffs[rule] = level
+            fails = (levels >= cutoffs).any(axis=1)
+            lost = int(good[fails].sum())
+            if binomial_tail(lost, int(good.sum()), risk) > error:
+                return choice
+            if bad[fails].sum() - price * lost > best:
+                best, choice = bad[fails].sum() - price * lost, cutoffs.copy()
+        left &= ~fails
+    return choice
+
+
 def learn_cutoffs(counted: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05,
                   price: float = 20.0) -> DataFrame:
     """One row per stratum with a cutoff for each rule, as a percentage of the score.
 
+    ``enough`` tells whether the stratum has enough good documents for any cutoff.
+
     ``counted`` has doc_id, stratum and the counts; ``labels`` has doc_id and
     quality (1 good, 0 bad, NULL ignored).  Documents that fail the base rules
     take no part.  Strata without labelled documents get no row.
     """
     rated = (counted.where(f"not ({BASE_FAILED})")
              .join(labels.where("quality is not null").select("doc_id", "quality").distinct(), "doc_id")
-             .select("stratum", "quality", F.explode(F.create_map(*(
-                 x for name, score in SCORES.items()
-                 for x in (F.lit(name), F.expr(f"least({LEVELS}, cast({LEVELS} * ({score}) as int))"))))).alias("rule", "level")))
-    table = (rated.groupBy("stratum", "rule", "level")
+             .select("stratum", "quality", *(
+                 F.expr(f"least({LEVELS}, cast({LEVELS} * ({score}) as int))").alias(name) for name, score in SCORES.items())))
+    table = (rated.groupBy("stratum", *SCORES)
              .agg(F.sum("quality").cast("long").alias("good"), F.sum(1 - F.col("quality")).cast("long").alias("bad"))
              .checkpoint())
-    tests = max(1, table.select("stratum").distinct().count()) * len(SCORES)
+    error /= max(1, table.select("stratum").distinct().count())
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        out = {"stratum": [rows.stratum.iloc[0]]}
-        for rule in SCORES:
-            mine = rows[rows.rule == rule]
-            good, bad = (np.bincount(mine.level, mine[x], LEVELS + 1) for x in ("good", "bad"))
-            out[rule] = [best_cutoff(good, bad, risk / len(SCORES), error / tests, price)]
-        return pd.DataFrame(out)
+        levels, good, bad = rows[list(SCORES)].to_numpy(), rows.good.to_numpy(), rows.bad.to_numpy()
+        alone = np.array([best_cutoff(*(np.bincount(level, x, LEVELS + 1) for x in (good, bad)), risk / len(SCORES),
+                                      (1 - TOGETHER) * error / len(SCORES), price) for level in levels.T])
+        together = joint_cutoffs(levels, good, bad, risk, TOGETHER * error, price)
+
+        def gain(cutoffs: np.ndarray) -> float:
+            return float((bad - price * good)[(levels >= cutoffs).any(axis=1)].sum())
+
+        best = max(together, alone, key=gain)
+        enough = binomial_tail(0, int(good.sum()), risk) <= TOGETHER * error
+        return pd.DataFrame({"stratum": [rows.stratum.iloc[0]], "enough": [enough]} | {r: [c] for r, c in zip(SCORES, best)})
 
-    return table.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"{r} int" for r in SCORES))
+    return table.groupBy("stratum").applyInPandas(
+        choose, "stratum string, enough boolean, " + ", ".join(f"{r} int" for r in SCORES))
 
 
 def judge(docs: DataFrame, labels: DataFrame, *passed: str, stratum: str = "lang", **settings) -> DataFrame:
@@ -170,6 +210,12 @@ def judge(docs: DataFrame, labels: DataFrame, *passed: str, stratum: str = "lang
                         F.struct(*passed, F.lit(0).alias("_")).alias("passed"))
     # One row per stratum that has labels: collected so that its size is known before it is broadcast.
     cutoffs = learn_cutoffs(with_counts(inner, "doc_id", "stratum"), labels, **settings).checkpoint()
+    short = (inner.select("stratum").distinct().join(cutoffs.where("enough"), "stratum", "left_anti")
+             .orderBy("stratum").limit(20).collect())
+    if short:
+        logging.getLogger(__name__).warning(
+            "Too few labelled good documents for learned cutoffs, only base rules apply (20 strata at most are named): %s",
+            ", ".join(repr(r.stratum) for r in short))
     small = F.broadcast(cutoffs) if cutoffs.count() <= 10_000 else cutoffs
     fails = " or ".join(f"coalesce({LEVELS} * ({score}) >= {rule}, false)" for rule, score in SCORES.items())
     return (with_counts(inner, "doc_id", "stratum", "passed").join(small, "stratum", "left")

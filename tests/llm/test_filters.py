@@ -8,7 +8,7 @@ import numpy as np
 from larder.llm import toxicity
 from larder.llm.decontamination import contaminated, drop_contaminated, masks
 from larder.llm.mixing import DIMENSIONS, draw, mix, rake
-from larder.llm.quality_rules import best_cutoff, binomial_tail, judge, keep_good
+from larder.llm.quality_rules import best_cutoff, binomial_tail, joint_cutoffs, judge, keep_good
 from larder.llm.secret_scan import findings, redact, scan
 
 DOCS = "doc_id long, text string, lang string, source string, quality int"
@@ -49,6 +49,30 @@ def test_quality_rules(spark):
     assert judge(docs.where("doc_id < 0"), labels).isEmpty()
 
 
+def test_small_languages_get_cutoffs(spark, caplog):
+    rng = random.Random(5)
+    rows = []
+    for lang, n in (("en", 1500), ("de", 300), ("fr", 300), ("es", 230), ("it", 100)):
+        rows += [(len(rows) + i, " ".join(prose(rng, 60)), lang, "a", 1) for i in range(n)]
+        rows += [(len(rows) + i, "### ".join(prose(rng, 60)), lang, "a", 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, DOCS)
+    four = docs.where("lang != 'it'")
+    assert judge(four, docs.select("doc_id", "quality").where("doc_id < 2450")).where("kept").count() == 2330
+    assert not caplog.records
+    short = docs.where("lang != 'fr'")
+    kept = judge(short, docs.select("doc_id", "quality"), "lang").where("kept").groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in kept} == {"en": 1500, "de": 300, "es": 230, "it": 130}
+    assert "'it'" in caplog.text and "'es'" not in caplog.text
+
+
+def test_joint_cutoffs_keep_the_risk():
+    levels = np.array([[0, 0], [30, 0], [0, 20], [5, 0]])
+    good, bad = np.array([300, 0, 0, 9]), np.array([0, 20, 10, 5])
+    assert joint_cutoffs(levels, good, bad, 0.02, 0.01, 1).tolist() == [30, 101]
+    assert joint_cutoffs(levels, good, np.array([0, 20, 10, 0]), 0.02, 0.01, 1).tolist() == [30, 20]
+    assert joint_cutoffs(levels, good // 2, bad, 0.02, 0.01, 1).tolist() == [101, 101]
+
+
 def test_decontamination_tolerates_replacements(spark):
     rng = random.Random(2)
     item = prose(rng, 40)
