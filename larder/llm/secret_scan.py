@@ -1,6 +1,7 @@
 """Scan texts for secrets and let a random forest remove false findings.
 
-A pattern finds every long run of key-like characters with a digit.  Most are
+Patterns find every value assigned to a credential's name, every password in a
+web address and every long run of key-like characters with a digit.  Most runs are
 harmless: order numbers, digests in paths, part of an address.  A forest
 trained on labelled findings tells them apart by length, changes between kinds
 of character, share of dictionary words, whether the run is part of a path,
@@ -16,15 +17,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+CREDENTIAL = r"token(?!s|i)|secret|passw|passphrase|pwd|credential|api.?key|access.?key|private.?key|auth(?!or(?!iz))|bearer"
+#: A credential's name, not that of its size or kind, and what stands between it and its value.
+ASSIGNED = (rf"(?i:(?:{CREDENTIAL})(?![a-z0-9_.-]{{0,20}}(?:count|type|length|limit|size|expir))[a-z0-9_.-]{{0,20}}"
+            r"""["']? {0,3}[=:]{1,2}>? {0,3}(?:(?:bearer|basic) {1,3})?["']?)""")
+#: A user's name in a web address, before the password.
+LOGIN = r"://[^\s/:@]{0,64}:"
+#: A quoted value whole, a parameter of an address up to the next one, and else all up to a space, less closing marks.
+VALUE = r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=[?&][A-Za-z0-9_.-]{1,40}=)[^\s&#"'<>]+""" \
+        r"""|(?!(?i:bearer|basic) )[^\s"'=>]\S*?(?=[,;.)\]}"'<>]*(?:\s|$)|,["']))"""
 #: A run of 16 or more key characters with a digit, and padding; the lookbehind makes it start where the run does.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
+KEY = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
+#: The short lookbehinds come first since they rule out most places at little cost.
+CANDIDATE = rf"""(?<=[=:> "'])(?<=[=:]>? {{0,3}}(?i:(?:bearer|basic) {{1,3}})?["']?)(?<={ASSIGNED}){VALUE}""" \
+            rf"|(?<=:)(?<={LOGIN})[^\s/@]+(?=@)|{KEY}"
 #: Words that speak for a name or an example rather than for a random key.
 DICTIONARY = ["access", "admin", "api", "build", "changeme", "client", "config", "data", "default", "demo", "dummy",
               "example", "file", "http", "image", "index", "key", "local", "name", "order", "page", "path",
               "placeholder", "public", "release", "sample", "secret", "server", "test", "token", "user", "version"]
-CREDENTIAL = r"token|secret|passw|pwd|credential|api.?key|access.?key|private.?key|auth|bearer"
 #: Characters of context on either side of a finding.
-CONTEXT = 40
+CONTEXT = 80
 FEATURES = {
     "length": "length(value)",
     "changes": r"regexp_count(value, '(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])')",
@@ -50,9 +62,9 @@ def findings(docs: DataFrame) -> DataFrame:
     ends = F.expr("""aggregate(sequence(0, size(values) - 1), array(0L), (ends, i) ->
         concat(ends, array(element_at(ends, -1) + length(around[i]) + length(values[i]))))""")
     return (parts.withColumn("ends", ends)
-            .select("doc_id", "around", "ends", F.posexplode("values").alias("i", "value"))
+            .select("doc_id", "around", "ends", "values", F.posexplode("values").alias("i", "value"))
             .select("doc_id", F.expr("ends[i] + length(around[i])").alias("start"), "value",
-                    F.expr(f"right(around[i], {CONTEXT})").alias("before"),
+                    F.expr(f"right(concat(if(i = 0, '', values[greatest(i - 1, 0)]), around[i]), {CONTEXT})").alias("before"),
                     F.expr(f"left(around[i + 1], {CONTEXT})").alias("after")))
 
 
@@ -85,18 +97,30 @@ def judge_findings(found: DataFrame, labelled: DataFrame, trees: int = 20, depth
 def label_by_form(found: DataFrame) -> DataFrame:
     """Label the findings whose form settles the case, for a corpus without reviewed findings.
 
-    Assigned to a credential's name: a secret.  Digits only, or part of a web
-    address: harmless.  All others stay unlabelled.
+    Assigned to a credential's name, or a password in a web address: a secret.  Else,
+    digits only or part of a web address: harmless.  All others stay unlabelled, and
+    so do words of a program that stand for a missing value.
     """
-    return found.withColumn("is_secret", F.expr(f"""case
-        when value rlike '^[0-9_+/=-]+$' or before rlike '://[^ ]*$' then 0
-        when lower(before) rlike '({CREDENTIAL})[a-z_]* *[=:] *[^ a-z0-9]?$' then 1 end"""))
+    before, value = F.col("before"), F.col("value")
+    assigned = before.rlike(f"{ASSIGNED}$") & ~value.rlike("^(?i:null|none|nil|true|false|undefined)$")
+    login = before.rlike(f"{LOGIN}$") & F.col("after").startswith("@")
+    return found.withColumn("is_secret", F.when(assigned | login, 1)
+                            .when(value.rlike("^[0-9_+/=-]+$") | before.rlike("://[^ ]*$"), 0))
 
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """Every finding in ``docs`` with its verdict; labels come from ``labelled`` or from the findings' form."""
+    """Every finding in ``docs`` with its verdict; labels come from ``labelled`` or from the findings' form.
+
+    A secret by its form stays one, however rare its form is among those the forest learns from.
+    """
     found = findings(docs.select("doc_id", "text")).checkpoint()
-    return judge_findings(found, label_by_form(found) if labelled is None else labelled)
+    if labelled is not None:
+        return judge_findings(found, labelled)
+    known = label_by_form(found)
+    judged = judge_findings(known.withColumnRenamed("is_secret", "form"), known)
+    sure = F.coalesce(F.col("form") == 1, F.lit(False))
+    return (judged.withColumn("probability", F.when(sure, 1.0).otherwise(F.col("probability")))
+            .withColumn("is_secret", F.col("probability") >= 0.5).drop("form"))
 
 
 def redact(docs: DataFrame, labelled: DataFrame | None = None, mark: str = "[SECRET]") -> DataFrame:

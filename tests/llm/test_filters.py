@@ -139,6 +139,20 @@ def test_secrets(spark):
     assert scan(docs.where("doc_id > 2")).isEmpty()
 
 
+def test_secrets_of_any_form(spark):
+    # All credentials are made up for the test.
+    cases = [("password=", "hunter", " now"), ("password: ", "tr0ub4dor&3!x", ", then"), ('"password": "', "my pass phrase!", '"}'),
+             ("db_passwd = '", "a#b$c", "'"), ("see https://host.example/x?token=", "Zk81mQ0vTr55LpWx9d", "&page=2"),
+             ("at https://host.example/x?page=2&api_key=", "abc", " now"), ("postgres://joe:", "s3cr!t", "@db.example/main"),
+             ("Authorization: Bearer ", "abc.def", ""), ("pwd=", "123456", "")]
+    harmless = ["author: Jane Doe", "max_tokens=500", "token_count: 12", "http://host.example:8080/a@b", "the secret of the token is old",
+                "https://host.example/item/20240101123456789012"]
+    texts = ["".join(c) for c in cases] + harmless
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], DOCS)
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert clean == dict(enumerate([f"{a}[SECRET]{c}" for a, _, c in cases] + harmless))
+
+
 def test_mixing_meets_targets(spark):
     cells = spark.createDataFrame([(s, l, t, float(n)) for s, a in (("a", 9), ("b", 1)) for l, b in (("en", 5), ("de", 2))
                                    for t, c in (("x", 3), ("y", 4)) for n in [a * b * c]], "source string, lang string, topic string, tokens double")
