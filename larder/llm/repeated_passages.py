@@ -1,11 +1,10 @@
 """Remove passages that occur earlier in the corpus, word by word.
 
-Every run of ``window`` words is an edge of a De Bruijn graph, and a repeated
-passage is a path of edges that were seen before.  The graph is never built
-edge by edge.  As in graph assemblers for long genomes, edges are compacted by
-their minimizer: the smallest hash among the ``seed``-word runs inside an edge.
-Consecutive edges of a nonbranching path share it, and equal edges have equal
-minimizers wherever they stand.
+Every run of ``window`` words is looked up by its hash, and a repeated passage is
+a stretch of runs that were seen before.  Most runs are ruled out first by their
+minimizer: the smallest hash among the ``seed``-word runs inside.  Neighbouring
+runs often share it, and equal runs have equal minimizers wherever they stand.
+Below, runs are called edges, as in a De Bruijn graph.
 
 1. Shards learn which minimizers occur in several documents; about one word in
    seven starts one.
