@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import language_model
 from larder.llm.decontamination import contaminated
+from larder.llm.languages import identify
 from larder.llm.mixing import draw
 from larder.llm.near_duplicates import near_duplicate_groups
+from larder.llm.periodic_runs import periodic_runs
 from larder.llm.quality_rules import judge
 from larder.llm.repeated_bytes import remove_repeated_bytes
 from larder.llm.repeated_passages import remove_repeats
 from larder.llm.secret_scan import scan
 from larder.llm.toxicity import score, train
+from larder.llm.vector_codes import compress
 from larder.llm.warc import normalise, read_records, with_revisits, write_archives
 from larder.session import new_folder
 
@@ -89,3 +94,41 @@ def documents_without_repeated_bytes(spark: SparkSession, source_dir: str) -> Da
     return (remove_repeated_bytes(spark.read.parquet(f"{source_dir}/documents.parquet"))
             .select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                     F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs as a digest, the one with most repeats in full, and a digest of its other words.
+
+    Of runs with equally many repeats, the first counts, then that with the shorter period.
+    """
+    more = lambda best, run: F.when(best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best)
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    return (periodic_runs(docs).withColumn("best", F.reduce("runs", none, more))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                    F.sha2("kept", 256).alias("collapsed_sha256")))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    codes, books = compress(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    folder = new_folder(spark, "vector-codes")
+    codes.write.parquet(folder)
+    codes = spark.read.parquet(folder)
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return (codes.join(totals, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def identified_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, and the proportions of all its languages.
+
+    One document in four, by a checksum of its id, is held out of training.
+    """
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return (identify(docs, docs.where(~held_out))
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages"))
