@@ -271,7 +271,7 @@ def publish_all_tables_to_warehouse(spark: SparkSession, source_dir: str) -> Dat
     db.refine_all(spark, ws.lake, names, RUN_DATE)
     results = db.publish_all(spark, ws.lake, ws.warehouse, names)
     return spark.createDataFrame(
-        [(t, target_table(t), r.rows, r.rejected) for t, r in zip(names, results)],
+        [(t, target_table(t), r.rows_after, r.rejected) for t, r in zip(names, results)],
         "table_name STRING, target STRING, rows BIGINT, rejected BIGINT")
 
 

@@ -2,21 +2,22 @@
 
 Each layer finishes for every table before the next layer starts, as the
 daily load requires.  Each step replaces its target (one bronze run date, one
-silver table, one warehouse table), so a re-run or a restart after a stop
-leaves every layer as one clean run would.  Failures raise, naming the table.
+silver table), and all warehouse tables switch together, so a re-run or a restart
+after a stop leaves every layer as one clean run would.  Failures raise, naming the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from larder.functions.dates import as_date
+from larder.plans.release import Published, publish_release, silver_tables
 from larder.plans.retail import Lake, refine_rule, target_table
+from larder.plans.steps import LoadError, each, progress
 from larder.schemas import EXPECTED_SOURCE_TYPES
 from larder.sinks.files import write_parquet
 from larder.sinks.warehouse import PublishResult, Warehouse
@@ -27,29 +28,6 @@ from larder.sources.tables import read_parquet
 REPORT_SCHEMA = "stage STRING, table_name STRING, rows BIGINT"
 
 
-class LoadError(RuntimeError):
-    """A table failed in one layer of the load."""
-
-
-def _each(stage: str, tables: Sequence[str], step: Callable[[str], object],
-          parallel: int = 8) -> list:
-    """Run ``step`` for every table of one layer; return results in table order.
-
-    Tables of a layer are independent, so their Spark jobs are submitted from
-    several threads and share the cluster; the layer ends when all are done.
-    The first failure is raised, naming its table and layer.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        futures = [pool.submit(step, table) for table in tables]
-        out = []
-        for table, future in zip(tables, futures):
-            try:
-                out.append(future.result())
-            except Exception as exc:
-                raise LoadError(f"{stage} load of table {table!r} failed: {exc}") from exc
-    return out
-
-
 def snapshot_table(source, lake: Lake, table: str, run_date: str | dt.date) -> int:
     """Snapshot one source table into bronze under ``run_date``; rows written.
 
@@ -84,17 +62,21 @@ def publish_table(spark: SparkSession, lake: Lake, warehouse: Warehouse,
 
 
 def snapshot_all(source, lake: Lake, tables: Sequence[str], run_date: str | dt.date) -> list[int]:
-    return _each("bronze", tables, lambda t: snapshot_table(source, lake, t, run_date))
+    return each("bronze", tables, lambda t: snapshot_table(source, lake, t, run_date))
 
 
 def refine_all(spark: SparkSession, lake: Lake, tables: Sequence[str],
                run_date: str | dt.date) -> list[int]:
-    return _each("silver", tables, lambda t: refine_table(spark, lake, t, run_date))
+    return each("silver", tables, lambda t: refine_table(spark, lake, t, run_date))
 
 
-def publish_all(spark: SparkSession, lake: Lake, warehouse: Warehouse,
-                tables: Sequence[str]) -> list[PublishResult]:
-    return _each("warehouse", tables, lambda t: publish_table(spark, lake, warehouse, t))
+def publish_all(spark: SparkSession, lake: Lake, warehouse: Warehouse, tables: Sequence[str],
+                least_share: float = 0.0) -> list[Published]:
+    """Publish these silver tables as one release: readers see all of them change at once.
+
+    A table that would shrink to less than ``least_share`` of its rows is held back.
+    """
+    return publish_release(warehouse, silver_tables(spark, lake, tables), least_share)
 
 
 def discover(source) -> list[str]:
@@ -103,20 +85,35 @@ def discover(source) -> list[str]:
 
 
 def load_database(spark: SparkSession, source, lake: Lake, warehouse: Warehouse,
-                  run_date: str | dt.date, tables: Sequence[str] | None = None) -> DataFrame:
+                  run_date: str | dt.date, tables: Sequence[str] | None = None, least_share: float = 0.0) -> DataFrame:
     """The daily database load; returns ``(stage, table_name, rows)``.
 
     ``rows`` is what each stage wrote: snapshot rows, silver rows and rows
-    published to the warehouse.
+    published to the warehouse (those that stay, if a table is held back).
+    A load that stopped goes on where it was: tables that finished a layer are not done again.
     """
     ds = as_date(run_date)
     names = list(tables) if tables is not None else discover(source)
-    bronze_rows = snapshot_all(source, lake, names, ds)
-    silver_rows = refine_all(spark, lake, names, ds)
-    published = publish_all(spark, lake, warehouse, names)
+    record = progress(spark, lake.root, "database", ds)
+    attempt = record.attempt()
+    done = record.finished(attempt)
+
+    def layer(stage: str, step) -> list[int]:
+        def once(table: str) -> int:
+            if (stage, table) in done:
+                return done[stage, table][0]
+            rows = step(table)
+            record.finish(attempt, stage, [(table, rows, None)])
+            return rows
+        return each(stage, names, once)
+
+    bronze_rows = layer("bronze", lambda t: snapshot_table(source, lake, t, ds))
+    silver_rows = layer("silver", lambda t: refine_table(spark, lake, t, ds))
+    published = publish_all(spark, lake, warehouse, names, least_share)
+    record.close(attempt)
     report = ([("bronze", t, n) for t, n in zip(names, bronze_rows)]
               + [("silver", t, n) for t, n in zip(names, silver_rows)]
-              + [("warehouse", t, r.rows) for t, r in zip(names, published)])
+              + [("warehouse", t, r.rows_after) for t, r in zip(names, published)])
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

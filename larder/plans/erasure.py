@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.dates import as_date
-from larder.plans.feed import read_or_empty
 from larder.plans.retail import Lake, target_table
-from larder.sinks.files import write_parquet
+from larder.sinks.files import read_or_empty, write_parquet
 from larder.sinks.warehouse import Warehouse
 from larder.sources import bronze
 

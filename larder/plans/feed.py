@@ -16,7 +16,6 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from larder.operators.refine import project
 from larder.plans.retail import Lake
 from larder.schemas import FEED_RESPONSE_SCHEMA
 from larder.session import shared_dir
+from larder.sinks.files import read_or_empty
 from larder.sinks.warehouse import PublishResult, Warehouse
 
 KEY_COLUMNS = ["y", "y_m", "y_m_d"]
@@ -96,16 +96,6 @@ def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     return df.select("run_date", "date", "product_id")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A Parquet dataset of the lake, or no rows before its first load."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def run_dates_of(responses: DataFrame) -> list[dt.date]:
     """The run dates a batch of responses covers (one row per day)."""
     return sorted(r.run_date for r in responses.select("run_date").distinct().collect())

@@ -50,6 +50,10 @@ class TableContract:
     def column_names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    def spark_schema(self) -> T.StructType:
+        """The columns as Spark reads them back: text without its length limit."""
+        return T.StructType.fromDDL(", ".join(f"`{c.name}` {c.spark_type}" for c in self.columns))
+
     def ddl_columns(self) -> str:
         return ", ".join(f"`{c.name}` {c.sql_type} NOT NULL" for c in self.columns)
 

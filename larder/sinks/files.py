@@ -1,11 +1,13 @@
-"""File writers that report the rows they write."""
+"""File writers that report the rows they write, and reads of what may not exist yet."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -42,3 +44,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.save(path)
     return write_counted(df, _write)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet dataset of the lake, or no rows before its first load."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.plans import feed as plan
 from larder.plans.retail import Lake
 from larder.schemas import FEED_RESPONSE_SCHEMA
+from larder.sinks.files import read_or_empty
 
 COUNTS_SCHEMA = "oos_date DATE, products BIGINT"
 
@@ -38,7 +39,7 @@ def counts_path(lake: Lake) -> str:
 def read_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Distinct products per stock-out date, dates without products left out."""
     schema = T.StructType.fromDDL("products BIGINT, oos_date DATE")
-    return (plan.read_or_empty(spark, counts_path(lake), schema)
+    return (read_or_empty(spark, counts_path(lake), schema)
             .where(F.col("products") > 0).select("oos_date", "products"))
 
 
