@@ -1,8 +1,7 @@
 """JSON expressions over feed response bodies, evaluated inside the JVM.
 
-Bodies are parsed once into Spark's VARIANT type (``try_parse_json``), which
-keeps each value's JSON type.  That lets the parser tell an integer
-``product_id`` from a quoted one, which plain ``from_json`` cannot.
+They read a body alike in every session.  A key that a record repeats counts with its
+last value and does not make its page invalid.
 """
 
 from __future__ import annotations
@@ -10,55 +9,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON integers as VARIANT stores them; anything else (a string, a decimal
-# beyond BIGINT, a fraction, null) is not an accepted product id.
-_INTEGER_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+#: Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _AFTER = "end of the response body"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+#: A record's fields; a value of another type becomes NULL, so a quoted or fractional id is none.
+RECORD = "struct<date: string, product_id: bigint>"
 
 
-def is_message_object(doc: Column) -> Column:
-    """True for a JSON object with a top-level ``message`` key, whatever its value."""
-    as_map = F.try_variant_get(doc, "$", "map<string,variant>")
-    return F.coalesce(F.map_contains_key(as_map, F.lit("message")), F.lit(False))
+def is_json(body: Column) -> Column:
+    """Whether the body is one whole JSON document.
 
-
-def is_data_response(status: Column, doc: Column) -> Column:
-    """A response is data when it is 2xx, JSON, and not a ``message`` object.
-
-    ``doc`` is the body parsed once with :func:`parse`.
+    The parser ignores what follows a document, so the body is read as the first
+    element of an array whose second and last element must still be found.
     """
-    return status.between(200, 299) & doc.isNotNull() & ~is_message_object(doc)
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_AFTER}"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == _AFTER), F.lit(False))
 
 
-def parse(body: Column) -> Column:
-    """The body as VARIANT, or NULL when it is not one whole JSON document.
+def is_data_response(status: Column, body: Column) -> Column:
+    """A response is data when it is 2xx, JSON, and not an object with a top-level ``message`` key."""
+    message = F.coalesce(F.array_contains(F.json_object_keys(body), "message"), F.lit(False))
+    return status.between(200, 299) & is_json(body) & ~message
 
-    The parser ignores what follows a document, so the body is parsed as the first
-    element of an array whose second element must still be found.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_AFTER}"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == _AFTER,
-                  F.try_variant_get(pair, "$[0]", "variant"))
 
+def records(body: Column) -> Column:
+    """The records of a data body: the elements of a top-level array, or
+    the whole document as one record when it is not an array.
 
-def records(doc: Column) -> Column:
-    """The records of a parsed payload: the elements of a top-level array, or
-    the whole document as one record when it is not an array."""
-    return F.when(doc.isNull(), F.array().cast("array<variant>")).otherwise(
-        F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.array(doc)))
+    What is not an object is a record without fields.
+    """
+    objects = F.from_json(body, f"array<{RECORD}>", STRICT)
+    # One element that is no object makes the whole array unreadable as objects; then each is read alone.
+    each = F.transform(F.from_json(body, "array<string>", STRICT), lambda r: F.from_json(r, RECORD, STRICT))
+    return F.coalesce(objects, each, F.array(F.lit(None).cast(RECORD)))
 
 
 def record_date(record: Column) -> Column:
-    """``date`` when it is a JSON string ``YYYY-MM-DD`` naming a real day, else NULL."""
-    text = F.when(
-        F.schema_of_variant(F.variant_get(record, "$.date", "variant")) == F.lit("STRING"),
-        F.try_variant_get(record, "$.date", "string"))
+    """``date`` when it is a string ``YYYY-MM-DD`` naming a real day, else NULL."""
+    text = record["date"]
     return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def record_product_id(record: Column) -> Column:
-    """``product_id`` when it is a JSON integer within BIGINT, else NULL."""
-    kind = F.schema_of_variant(F.variant_get(record, "$.product_id", "variant"))
-    return F.when(kind.isin(_INTEGER_VARIANT_TYPES),
-                  F.try_variant_get(record, "$.product_id", "bigint"))

@@ -16,10 +16,8 @@ ERROR = "error"
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``outcome``: 'data' for a 2xx JSON body that is not a ``message``
     object, 'error' for everything else (other statuses, non-JSON, messages)."""
-    parsed = responses.withColumn("_doc", feed_json.parse(F.col("body")))
-    is_data = feed_json.is_data_response(F.col("status"), F.col("_doc"))
-    return parsed.withColumn("outcome", F.when(is_data, F.lit(DATA)).otherwise(F.lit(ERROR))) \
-        .drop("_doc")
+    is_data = feed_json.is_data_response(F.col("status"), F.col("body"))
+    return responses.withColumn("outcome", F.when(is_data, F.lit(DATA)).otherwise(F.lit(ERROR)))
 
 
 def data_responses(responses: DataFrame) -> DataFrame:
@@ -44,6 +42,18 @@ def latest_of(data: DataFrame) -> DataFrame:
         F.col("latest.body").alias("body"))
 
 
+def latest_by_key(data: DataFrame) -> DataFrame:
+    """As :func:`latest_of`, for stored responses, whose ids are unique.
+
+    Winners are found from their times and ids alone, which cost little to read once more.
+    The planner sends their ids to every task as long as they are few, so no body is moved
+    to find out that it lost.
+    """
+    winners = data.groupBy("run_date", "page").agg(F.max(F.struct("fetched_at", "response_id")).alias("latest"))
+    return (data.join(winners.select("latest.response_id"), "response_id", "left_semi")
+            .select("run_date", "page", "response_id", "fetched_at", "body"))
+
+
 def latest_payloads(responses: DataFrame) -> DataFrame:
     """The data response to land for each (run_date, page)."""
     return latest_of(data_responses(responses))
@@ -67,16 +77,13 @@ def parse_records(payloads: DataFrame, partitions: int | None = None) -> DataFra
     # every body in one task, so the bodies are first spread over tasks: as many
     # as the session shuffles into, unless given.
     spread = payloads.repartition(*([partitions] if partitions else []), "response_id")
-    # Parse each body once, in a projection, before the generator.
-    parsed = spread.select("run_date", "page", "response_id",
-                           feed_json.parse(F.col("body")).alias("doc"))
-    exploded = parsed.select(
+    exploded = spread.select(
         "run_date", "page", "response_id",
-        F.explode(feed_json.records(F.col("doc"))).alias("record"))
+        F.explode(feed_json.records(F.col("body"))).alias("record"))
     return exploded.select(
         "run_date", "page", "response_id",
         feed_json.record_date(F.col("record")).alias("date"),
-        feed_json.record_product_id(F.col("record")).alias("product_id"))
+        F.col("record.product_id").alias("product_id"))
 
 
 def refine_records(records: DataFrame, drop_incomplete: bool = True) -> DataFrame:

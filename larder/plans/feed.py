@@ -112,18 +112,17 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
     Each response is classified once, as it is added to the record of arrivals.
     The day folders are then rebuilt from that record and never read here, so a
     stop at any point loses nothing: landing the batch again mends them, and a
-    response recorded twice counts once.
+    response that is on record is not added again.
     """
     days = sorted(set(run_dates)) if run_dates is not None else run_dates_of(responses)
     if not days:
         return 0, 0
-    batch = ops.classify(responses.where(F.col("run_date").isin(days)))
-    (batch.select(ARRIVAL_SCHEMA.names).hint("rebalance", "outcome", "run_date")
+    arrivals = lambda: read_or_empty(spark, lake.feed_arrivals, ARRIVAL_SCHEMA).where(F.col("run_date").isin(days))
+    new = responses.where(F.col("run_date").isin(days)).join(arrivals().select("response_id"), "response_id", "left_anti")
+    (ops.classify(new).select(ARRIVAL_SCHEMA.names).hint("rebalance", "outcome", "run_date")
      .write.mode("append").partitionBy("outcome", "run_date").parquet(lake.feed_arrivals))
-    arrived = read_or_empty(spark, lake.feed_arrivals, ARRIVAL_SCHEMA).where(F.col("run_date").isin(days))
-    payloads = ops.latest_of(arrived.where(F.col("outcome") == ops.DATA))
-    errors = (arrived.where(F.col("outcome") == ops.ERROR).dropDuplicates(["response_id"])
-              .select("response_id", "run_date", "page", "status", "body"))
+    payloads = ops.latest_by_key(arrivals().where(F.col("outcome") == ops.DATA))
+    errors = arrivals().where(F.col("outcome") == ops.ERROR).select("response_id", "run_date", "page", "status", "body")
     pages = _replace_days(_with_keys(payloads), lake.feed_payloads)
     errs = _replace_days(_with_keys(errors), lake.feed_errors)
     return pages, errs

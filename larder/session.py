@@ -58,8 +58,6 @@ def build_session(master: str | None = None, app_name: str = "larder",
         .config("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.sql.maxConcurrentOutputFileWriters", "32")
-        # A repeated key in one feed record must not make its whole page invalid.
-        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

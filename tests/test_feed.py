@@ -146,3 +146,27 @@ def test_a_stop_while_a_day_is_replaced_loses_no_page(spark, scratch):
         assert plan.land(spark, later, lake) == (2, 1)
     assert sorted(r.response_id for r in plan.read_payloads(spark, lake).collect()) == [1, 3]
     assert [r.response_id for r in plan.read_errors(spark, lake).collect()] == [2]
+
+
+def test_a_repeated_key_reaches_silver_in_any_session(spark, scratch):
+    # Made-up pages: a key given twice counts with its last value, also beside things that are no records.
+    twice = '{"date": "2021-08-01", "date": "2021-09-01", "product_id": 4, "product_id": 5}'
+    feed = responses(spark, [(1, DAY, 0, 0, 200, f"[{R}, {twice}]"), (2, DAY, 1, 0, 200, twice.replace("5", "6")),
+                             (3, DAY, 2, 0, 200, f'[7, "x", null, {twice.replace("5", "8")}]')])
+    lake = Lake(scratch)
+    for allowed in ("false", "true"):
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+        assert [r.outcome for r in ops.classify(feed).collect()] == ["data"] * 3
+        plan.load_days(spark, feed, lake, [DAY])
+        assert sorted(r.product_id for r in plan.read_silver(spark, lake).collect()) == [1, 5, 6, 8]
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+
+
+def test_losing_bodies_are_not_shuffled(spark, scratch):
+    feed = responses(spark, [(i, DAY, i % 2, i, 200, f"[{R}]") for i in range(6)])
+    feed.write.parquet(f"{scratch}/stored")
+    latest = ops.latest_by_key(spark.read.parquet(f"{scratch}/stored"))
+    assert sorted(r.response_id for r in latest.collect()) == [4, 5]
+    plan_text = latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    (_, shuffled) = plan_text.split("Exchange hashpartitioning")  # what lies below the only shuffle
+    assert "body" not in shuffled
