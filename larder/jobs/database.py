@@ -17,6 +17,7 @@ from larder.functions.dates import as_date
 from larder.operators.conform import conform
 from larder.plans import database as db
 from larder.plans.retail import Lake, refine_orders, target_table
+from larder.plans.steps import each
 from larder.schemas import EXPECTED_SOURCE_TYPES, WAREHOUSE_CONTRACTS
 from larder.session import new_folder
 from larder.sinks.files import write_parquet
@@ -85,6 +86,15 @@ def parallel_extract_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.observe("rows_read", F.count(F.lit(1)).alias("rows"))
 
 
+def extract_tables_in_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read every source table in parts of similar size; rows, key sum and parts of each."""
+    source = ParquetDatabase(spark, source_dir)
+    names = db.discover(source)
+    found = each("source", names, lambda t: db.parts_read(source, t))
+    return spark.createDataFrame([(t, *r) for t, r in zip(names, found)],
+                                 "table_name STRING, rows BIGINT, key_sum DECIMAL(38,0), parts BIGINT, largest_part BIGINT")
+
+
 def _snapshot_back(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "bronze")
     db.snapshot_table(ws.source, ws.lake, table, RUN_DATE)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.dates import as_date
@@ -79,6 +81,15 @@ def publish_all(spark: SparkSession, lake: Lake, warehouse: Warehouse, tables: S
     return publish_release(warehouse, silver_tables(spark, lake, tables), least_share)
 
 
+def parts_read(source, table: str) -> tuple[int, Decimal, int, int]:
+    """Read a table in parts: its rows, the sum of its first column, the number of parts and the rows of the largest."""
+    rows = source.read_in_parts(table)
+    key = F.coalesce(F.sum(F.col(rows.columns[0]).cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)")
+    part = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), key.alias("key"))
+    total = part.agg(F.sum("n").alias("n"), F.sum("key").cast("decimal(38,0)").alias("key"), F.count("*").alias("parts"), F.max("n").alias("most")).first()
+    return total.n or 0, total.key or Decimal(0), max(1, total.parts), total.most or 0
+
+
 def discover(source) -> list[str]:
     """Names of the base tables the source catalog lists outside the system schemas."""
     return table_names(list_tables(source.catalog()))

@@ -24,6 +24,7 @@ from larder.functions.dates import as_date, run_date_keys
 from larder.operators import feed as ops
 from larder.operators.refine import project
 from larder.plans.retail import Lake
+from larder.plans.steps import progress
 from larder.schemas import FEED_RESPONSE_SCHEMA
 from larder.session import shared_dir
 from larder.sinks.files import read_or_empty
@@ -233,13 +234,26 @@ def date_range(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
 
 
 def backfill(spark: SparkSession, responses: DataFrame, lake: Lake, warehouse: Warehouse,
-             start: str | dt.date, end: str | dt.date) -> list[DayLoad]:
-    """Land and refine every run date from ``start`` to ``end`` in one job per
-    layer, then publish ``fact_oos`` once.  Re-running or restarting it gives
-    the same tables: every day in the range is replaced, never appended."""
-    days = load_days(spark, responses, lake, date_range(start, end))
+             start: str | dt.date, end: str | dt.date, days_per_step: int = 62) -> list[DayLoad]:
+    """Land and refine every run date from ``start`` to ``end``, then publish ``fact_oos`` once.
+
+    ``days_per_step`` run dates are loaded at a time, in one job per layer.  A backfill that
+    stopped goes on with the first step it had not finished.  Every day in the range is
+    replaced, never appended, so repeating a complete one gives the same tables.
+    """
+    days = date_range(start, end)
+    record = progress(spark, lake.root, "feed", as_date(start), as_date(end))
+    attempt = record.attempt()
+    done = {name: DayLoad(dt.date.fromisoformat(name), note, rows) for (_, name), (rows, note) in record.finished(attempt).items()}
+    for at in range(0, len(days), days_per_step):
+        step = [d for d in days[at:at + days_per_step] if d.isoformat() not in done]
+        loaded = load_days(spark, responses, lake, step) if step else []
+        if loaded:
+            record.finish(attempt, "silver", [(d.run_date.isoformat(), d.rows, d.status) for d in loaded])
+        done |= {d.run_date.isoformat(): d for d in loaded}
     publish(spark, lake, warehouse)
-    return days
+    record.close(attempt)
+    return [done[d.isoformat()] for d in days]
 
 
 def fetch_and_land(spark: SparkSession, lake: Lake, start: str | dt.date, end: str | dt.date,
@@ -260,3 +274,25 @@ def fetch_and_land(spark: SparkSession, lake: Lake, start: str | dt.date, end: s
     land(spark, fetched, lake, date_range(start, end))
     return fetched
 
+
+def fetch_new_days(spark: SparkSession, lake: Lake, start: str | dt.date, end: str | dt.date,
+                   transport: str | None = None, **options: str) -> DataFrame:
+    """Fetch and land the run dates up to ``end`` that no earlier call has fetched; their responses.
+
+    The first call begins at ``start``.  The lake remembers which dates were fetched and keeps
+    their responses, so no date is requested twice, whatever fails afterwards.  To ask for a date
+    again, use :func:`fetch_and_land`.
+    """
+    from larder.sources.feed import DEFAULT_TRANSPORT, follow_feed
+    fetched = f"{lake.root}/bronze/feed/fetched"
+    stream = follow_feed(spark, as_date(start), as_date(end), transport=transport or DEFAULT_TRANSPORT, **options)
+    (stream.writeStream.format("parquet").option("path", fetched).option("checkpointLocation", f"{fetched}_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    record = progress(spark, lake.root, "fetched feed")
+    landed = max((name for _, name in record.finished(0)), default="0001-01-01")
+    new = read_or_empty(spark, fetched, FEED_RESPONSE_SCHEMA).where(F.col("run_date") > F.lit(landed).cast("date"))
+    days = run_dates_of(new)
+    land(spark, new, lake, days)
+    if days:
+        record.finish(0, "landed", [(days[-1].isoformat(), len(days), None)])
+    return new

@@ -8,16 +8,19 @@ Layout under a table's bronze root::
 Writing with ``escape='"'``, a NULL marker and whitespace kept, and reading back
 with the stored schema, makes the hop lossless: empty strings stay distinct from
 NULL, padding, quotes, commas, backslashes and line breaks survive, and numbers
-keep their types.  A text value equal to the NULL marker itself reads back as
-NULL.  ``run_date=`` folders let a reader prune to one date.
+keep their types.  Within text, a line feed is written as ``\\n``, a carriage return as
+``\\r`` and a backslash as ``\\b``.  So every record is one line, and several tasks can
+read one large file.  ``run_date=`` folders let a reader prune to one date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +35,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Snapshots with text columns are read with multiLine, which cannot split a
-# file, so files are kept to a bounded number of rows.
-MAX_RECORDS_PER_FILE = 2_000_000
+#: How text is written: what stands for itself nowhere else, the backslash first.
+ESCAPES = (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"))
 
 
 def snapshot_path(table_root: str, run_date: str | dt.date) -> str:
@@ -45,8 +47,7 @@ def schema_path(table_root: str, run_date: str | dt.date) -> str:
     return f"{table_root.rstrip('/')}/_schema/run_date={as_date(run_date).isoformat()}"
 
 
-def write_snapshot(df: DataFrame, table_root: str, run_date: str | dt.date,
-                   max_records_per_file: int = MAX_RECORDS_PER_FILE) -> int:
+def write_snapshot(df: DataFrame, table_root: str, run_date: str | dt.date) -> int:
     """Write ``df`` as the snapshot of ``run_date``, replacing only that date.
 
     Returns the rows written, counted while writing rather than by a second
@@ -54,9 +55,8 @@ def write_snapshot(df: DataFrame, table_root: str, run_date: str | dt.date,
     """
     spark = df.sparkSession
     observed = Observation()
-    (_text_columns(spread(df), r"^(\\*\\N)$", r"\\$1").observe(observed, F.count(F.lit(1)).alias("rows"))
+    (_replaced(spread(df), ESCAPES).observe(observed, F.count(F.lit(1)).alias("rows"))
        .write.mode("overwrite").options(**CSV_OPTIONS)
-       .option("maxRecordsPerFile", max_records_per_file)
        .csv(snapshot_path(table_root, run_date)))
     (spark.createDataFrame([(df.schema.json(),)], "schema STRING").coalesce(1)
        .write.mode("overwrite").text(schema_path(table_root, run_date)))
@@ -71,26 +71,28 @@ def stored_schema(spark: SparkSession, table_root: str, run_date: str | dt.date)
     return T.StructType.fromJson(json.loads(rows[0].value))
 
 
-def _text_columns(df: DataFrame, pattern: str, change: str) -> DataFrame:
-    return df.select(*(F.regexp_replace(f.name, pattern, change).alias(f.name)
-                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema))
+def _replaced(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``df`` with the first text of each pair replaced by the second in all text columns, pair by pair."""
+    def change(name: str) -> Column:
+        return reduce(lambda c, pair: F.replace(c, F.lit(pair[0]), F.lit(pair[1])), pairs, F.col(name)).alias(name)
 
+    return df.select(*(change(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema))
 
-def _unmarked(df: DataFrame) -> DataFrame:
-    """Undo the backslash that a text value looking like the NULL marker was written with."""
-    return _text_columns(df, r"^\\(\\+N)$", "$1")
 
+def _unescaped(df: DataFrame) -> DataFrame:
+    """Text as it was before it was written.  The backslash comes last, so no replacement makes a new escape."""
+    return _replaced(df, [(b, a) for a, b in reversed(ESCAPES)])
 
-def _reader(spark: SparkSession, schema: T.StructType):
-    has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", has_text)
+
+def _reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
+    return spark.read.schema(schema).options(**CSV_OPTIONS)
 
 
 def read_snapshot(spark: SparkSession, table_root: str, run_date: str | dt.date,
                   schema: T.StructType | None = None) -> DataFrame:
     """One run date's snapshot with the stored (or given) schema, without ``run_date``."""
     schema = schema or stored_schema(spark, table_root, run_date)
-    return _unmarked(_reader(spark, schema).csv(snapshot_path(table_root, run_date)))
+    return _unescaped(_reader(spark, schema).csv(snapshot_path(table_root, run_date)))
 
 
 def read_run(spark: SparkSession, table_root: str, run_date: str | dt.date,
@@ -103,7 +105,7 @@ def read_run(spark: SparkSession, table_root: str, run_date: str | dt.date,
     d = as_date(run_date)
     schema = schema or stored_schema(spark, table_root, d)
     with_partition = T.StructType(schema.fields + [T.StructField("run_date", T.DateType())])
-    return _unmarked(_reader(spark, with_partition).csv(table_root.rstrip("/"))
+    return _unescaped(_reader(spark, with_partition).csv(table_root.rstrip("/"))
                      .where(F.col("run_date") == F.lit(d)))
 
 
@@ -114,4 +116,4 @@ def infer_snapshot(spark: SparkSession, table_root: str, run_date: str | dt.date
     it can differ from the source types; use :func:`read_snapshot` for loads.
     """
     return (spark.read.options(**CSV_OPTIONS).option("inferSchema", "true")
-            .option("multiLine", "true").csv(snapshot_path(table_root, run_date)))
+            .csv(snapshot_path(table_root, run_date)))

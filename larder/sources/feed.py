@@ -25,7 +25,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 import larder
 
@@ -126,6 +126,31 @@ class FeedReader(DataSourceReader):
             yield from transport.fetch(day)
 
 
+class FeedStreamReader(DataSourceStreamReader):
+    """The feed as a stream whose offsets are run dates: each date up to ``end`` comes once.
+
+    Every date is a partition of its own, so a task that fails asks for its own date only.
+    """
+
+    def __init__(self, options: dict[str, str]):
+        self.options = dict(options)
+
+    def initialOffset(self) -> dict:
+        return {"next": self.options["start"]}
+
+    def latestOffset(self) -> dict:
+        return {"next": (dt.date.fromisoformat(self.options["end"]) + dt.timedelta(days=1)).isoformat()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        first, stop = (dt.date.fromisoformat(x["next"]) for x in (start, end))
+        return [DateRange([first + dt.timedelta(days=i)]) for i in range((stop - first).days)]
+
+    def read(self, partition: DateRange) -> Iterator[tuple]:
+        transport = load_transport(self.options.get("transport", DEFAULT_TRANSPORT), self.options)
+        for day in partition.days:
+            yield from transport.fetch(day)
+
+
 class FeedDataSource(DataSource):
     @classmethod
     def name(cls) -> str:
@@ -137,6 +162,9 @@ class FeedDataSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return FeedReader(self.options)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return FeedStreamReader(self.options)
+
 
 def read_feed(spark, start: str | dt.date, end: str | dt.date, partitions: int = 8,
               transport: str = DEFAULT_TRANSPORT, **options: str):
@@ -148,3 +176,10 @@ def read_feed(spark, start: str | dt.date, end: str | dt.date, partitions: int =
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def follow_feed(spark, start: str | dt.date, end: str | dt.date, transport: str = DEFAULT_TRANSPORT, **options: str):
+    """The feed's run dates as a stream, from ``start`` or where its checkpoint stands, up to ``end``."""
+    ship_package(spark, larder)
+    spark.dataSource.register(FeedDataSource)
+    return (spark.readStream.format("oos_feed").options(start=str(start), end=str(end), transport=transport, **options).load())

@@ -1,18 +1,20 @@
 """JDBC connectors: the shop database as a source and the warehouse as a target.
 
-Reads split on a numeric column into range partitions, so a large table is
-extracted by many tasks; Spark adds ``OR column IS NULL`` to the first range,
-so rows with a NULL in the split column are not lost.  Writes replace a
+A large table is read in parts of similar size by many tasks.  The database itself
+says where to cut, by the order of the first column's values, so gaps, clusters and
+stray values among them don't matter and no table needs a setting.  Writes replace a
 table's rows with ``truncate`` so its declared types and constraints stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
@@ -32,6 +34,37 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str
                            properties=props)
 
 
+def part_conditions(column: str, cuts: Sequence[object]) -> list[str]:
+    """SQL conditions that part a table at ``cuts`` of a column; every row, NULL or not, meets exactly one."""
+    shown = [str(c) if isinstance(c, (int, float, Decimal)) else "'" + str(c).replace("'", "''") + "'" for c in cuts]
+    if not shown:
+        return ["1 = 1"]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(shown, shown[1:])]
+    return [f"{column} < {shown[0]} OR {column} IS NULL", *inner, f"{column} >= {shown[-1]}"]
+
+
+def read_in_parts(spark: SparkSession, url: str, table: str, properties: Mapping[str, str], rows_per_part: int = 100_000,
+                  fetch_size: int = 10_000) -> DataFrame:
+    """Read a whole table in parts of about ``rows_per_part`` rows, each over its own connection.
+
+    Rows with one value of the first column stay together.  Each connection sees the table as
+    it is then; load from a replica or at a quiet time if rows change meanwhile.  Cuts are only
+    made in numbers, dates and timestamps, which every database orders as Spark writes them; a
+    table that starts with another type is read over one connection.
+    """
+    props = {**properties, "fetchsize": str(fetch_size)}
+    whole = spark.read.jdbc(url, table, properties=props)
+    first = whole.schema.fields[0]
+    rows = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {table}) counted", properties=props).first()["n"]
+    parts = -(-int(rows) // rows_per_part)
+    if parts < 2 or not isinstance(first.dataType, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return whole
+    placed = f"SELECT {first.name} AS k, NTILE({parts}) OVER (ORDER BY {first.name}) AS part FROM {table} WHERE {first.name} IS NOT NULL"
+    starts = spark.read.jdbc(url, f"(SELECT MIN(k) AS k FROM ({placed}) placed GROUP BY part) starts", properties=props)
+    cuts = sorted({r["k"] for r in starts.collect()})[1:]  # one value for each part
+    return spark.read.jdbc(url, table, predicates=part_conditions(first.name, cuts), properties=props)
+
+
 def read_catalog(spark: SparkSession, url: str, properties: Mapping[str, str]) -> DataFrame:
     """``information_schema.tables`` of the source, for :func:`larder.sources.catalog.list_tables`."""
     return spark.read.jdbc(url, "information_schema.tables", properties=dict(properties)).select(
@@ -52,7 +85,9 @@ class JdbcDatabase:
     """The shop database over JDBC, with the same interface as
     :class:`larder.sources.tables.ParquetDatabase`.
 
-    ``split_columns`` names, per table, a numeric column to split reads on.
+    Tables are read in parts of ``rows_per_part`` rows.  ``split_columns`` may name, per
+    table, a numeric column whose range is divided evenly into ``num_partitions`` instead,
+    which asks nothing of the database but suits evenly spread values only.
     """
 
     spark: SparkSession
@@ -60,8 +95,11 @@ class JdbcDatabase:
     properties: Mapping[str, str]
     split_columns: Mapping[str, str] = field(default_factory=dict)
     num_partitions: int = 8
+    rows_per_part: int = 100_000
 
     def read(self, table: str) -> DataFrame:
+        if table not in self.split_columns:
+            return read_in_parts(self.spark, self.url, table, self.properties, self.rows_per_part)
         return read_jdbc(self.spark, self.url, table, self.properties,
                          partition_column=self.split_columns.get(table),
                          num_partitions=self.num_partitions)

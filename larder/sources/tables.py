@@ -25,6 +25,17 @@ class ParquetDatabase:
         """The whole table: every column, every row, no predicate."""
         return self.spark.read.parquet(self.path(table))
 
+    def read_in_parts(self, table: str, rows_per_part: int = 100_000) -> DataFrame:
+        """The whole table in partitions of about ``rows_per_part`` rows, parted by its first column.
+
+        Files are split by bytes when they are read, and one may hold far more rows than
+        another.  This costs a shuffle, so it is for work that depends on the number of rows.
+        Rows with one value of the first column stay together.
+        """
+        rows = self.read(table)
+        parts = -(-rows.count() // rows_per_part)  # from the files' footers
+        return rows.repartitionByRange(max(1, parts), rows.columns[0])
+
     def catalog(self) -> DataFrame:
         """``(table_schema, table_name, table_type)`` rows, as information_schema.tables has them."""
         return self.read(self.catalog_table)

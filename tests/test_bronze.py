@@ -60,3 +60,19 @@ def test_inference_sees_only_text(spark, scratch):
     inferred = bronze.infer_snapshot(spark, root, "2021-11-17").schema.simpleString()
     assert inferred == "struct<id:int,name:string,day:date>"
     assert bronze.read_snapshot(spark, root, "2021-11-17").schema == df.schema
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, scratch):
+    rows = [(i, f"line {i}\n\\n, \"second\" line\r" + "x" * 100, None, None) for i in range(5000)]
+    df, root = spark.createDataFrame(rows, SCHEMA), f"{scratch}/texts"
+    bronze.write_snapshot(df, root, "2021-11-17")
+    one = f"{scratch}/one"
+    spark.read.text(bronze.snapshot_path(root, "2021-11-17")).where("not value like 'id,name%'").coalesce(1).write.text(bronze.snapshot_path(one, "2021-11-17"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = bronze.read_snapshot(spark, one, "2021-11-17", df.schema)
+        assert back.rdd.getNumPartitions() > 4
+        # Without a header, Spark takes the file's first record for one.
+        assert len(set(back.collect()) & set(df.collect())) == len(rows) - 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -5,6 +5,7 @@ import io
 import json
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from larder.sources import feed, jdbc
 from larder.sources.catalog import list_tables
@@ -161,3 +162,37 @@ def test_read_catalog_feeds_table_discovery(spark):
     found = list_tables(jdbc.read_catalog(source, "jdbc:x", {"user": "u"}))
     assert asked == ["information_schema.tables"]
     assert [tuple(r) for r in found.collect()] == [("public", "shop_orders")]
+
+
+class _Database:
+    """Answers ``spark.read.jdbc`` from tables that DuckDB holds in this process."""
+
+    def __init__(self, spark, **tables):
+        self.spark, self.read, self.db, self.parts = spark, self, duckdb.connect(), []
+        for name, values in tables.items():
+            self.db.execute(f"CREATE TABLE {name} AS SELECT unnest(?) AS k, 'x' AS note", [values])
+
+    def jdbc(self, url, table, properties, predicates=("1 = 1",)):
+        self.parts = [self.db.sql(f"SELECT * FROM {table} WHERE {p}").fetchall() for p in predicates]
+        kinds = {"INTEGER": "bigint", "BIGINT": "bigint", "DATE": "date", "VARCHAR": "string"}
+        described = self.db.sql(f"SELECT * FROM {table} LIMIT 0")
+        schema = ", ".join(f"{c} {kinds[str(t)]}" for c, t in zip(described.columns, described.types))
+        return self.spark.createDataFrame([r for part in self.parts for r in part], schema)
+
+
+@pytest.mark.parametrize("values", [
+    [10 ** 15, -7, None, None, *range(500), *range(10 ** 9, 10 ** 9 + 480)],  # clusters, a gap and stray values
+    [5] * 600 + list(range(400)),  # a value with most rows
+    [dt.date(2021, 1, 1) + dt.timedelta(days=i // 3) for i in range(900)] + [None]], ids=["gaps", "hot", "dates"])
+def test_tables_are_read_in_parts_of_similar_size(spark, values):
+    source = _Database(spark, t=values)
+    rows = jdbc.read_in_parts(source, "jdbc:x", "t", {}, rows_per_part=100).collect()
+    assert sorted(map(str, (r.k for r in rows))) == sorted(map(str, values))
+    hottest = max(values.count(v) for v in set(values))
+    assert 3 < len(source.parts) <= 10 and max(map(len, source.parts)) <= 100 + hottest
+
+
+def test_small_tables_and_text_keys_take_one_connection(spark):
+    source = _Database(spark, few=[1, 2], names=[f"n{i}" for i in range(300)])
+    for table, n in (("few", 2), ("names", 300)):
+        assert jdbc.JdbcDatabase(source, "jdbc:x", {}, rows_per_part=100).read(table).count() == n

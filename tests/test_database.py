@@ -38,3 +38,15 @@ def test_changed_source_schema_stops_the_table(spark, scratch):
     source = ParquetDatabase(spark, folder)
     with pytest.raises(db.LoadError, match="shop_orders"):
         db.snapshot_all(source, Lake(scratch), ["shop_orders"], "2021-11-17")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parts_hold_every_row_once(spark, data_dir, folder):
+    from larder.jobs.database import extract_tables_in_parts
+    source = ParquetDatabase(spark, os.path.join(data_dir, folder))
+    for r in extract_tables_in_parts(spark, source.root).collect():
+        rows = source.read(r.table_name)
+        key = rows.columns[0]
+        most = rows.groupBy(key).count().agg({"count": "max"}).first()[0]
+        assert (r.rows, r.key_sum) == tuple(rows.selectExpr("count(*)", f"coalesce(sum({key}), 0)").first())
+        assert r.parts <= r.rows / 50_000 + 1 and r.largest_part <= 200_000 + most

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -170,3 +171,38 @@ def test_losing_bodies_are_not_shuffled(spark, scratch):
     plan_text = latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     (_, shuffled) = plan_text.split("Exchange hashpartitioning")  # what lies below the only shuffle
     assert "body" not in shuffled
+
+
+def test_a_fetched_date_is_never_requested_again(spark, scratch, monkeypatch):
+    lake, notes = Lake(scratch), f"{scratch}/notes"
+    fetch = lambda end, **options: plan.fetch_new_days(
+        spark, lake, "2021-09-01", end, transport="tests.feed_stand_in:NotedFeed", notes=notes, **options)
+    land = plan.land
+    with monkeypatch.context() as stop:
+        stop.setattr(plan, "land", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            fetch("2021-09-03")
+    assert fetch("2021-09-03").count() == 3  # fetched before, landed now
+    assert fetch("2021-09-05").count() == 2
+    assert fetch("2021-09-05").isEmpty() and plan.land is land
+    assert {day: len(os.listdir(f"{notes}/{day}")) for day in os.listdir(notes)} == {f"2021-09-0{i}": 1 for i in range(1, 6)}
+    assert sorted(r.run_date.day for r in plan.read_payloads(spark, lake).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_a_stopped_backfill_goes_on_where_it_was(spark, scratch, monkeypatch):
+    lake, wh = _workspace(spark, scratch)
+    feed = responses(spark, [(i, DAY + dt.timedelta(days=i), 0, 0, 200, f"[{R}]") for i in range(5)])
+    load, asked = plan.load_days, []
+
+    def noted(spark, responses, lake, days):
+        asked.append([d.day for d in days])
+        return load(spark, responses, lake, days) if len(asked) != 2 else 1 / 0
+
+    monkeypatch.setattr(plan, "load_days", noted)
+    run = lambda: plan.backfill(spark, feed, lake, wh, DAY, DAY + dt.timedelta(days=5), days_per_step=2)
+    with pytest.raises(ZeroDivisionError):
+        run()
+    done = run()
+    assert asked == [[1, 2], [3, 4], [3, 4], [5, 6]]
+    assert [(d.run_date.day, d.status, d.rows) for d in done] == [(i, "loaded", 1) for i in range(1, 6)] + [(6, "no_data", 0)]
+    assert wh.table("fact_oos").count() == 5
