@@ -2,12 +2,19 @@
 
 Words are split into subwords by a public vocabulary; subwords are never learned
 here.  The model predicts the next subword in two steps: attention over the
-previous subwords gives the next one's class, and the class gives the subword
-by its frequency.  The most frequent subwords are classes of their own, so the
-costly step has a few hundred outcomes instead of fifty thousand.  Frequencies
-cover all training documents; attention weights are fitted on a bounded sample.
-A word's chance is the even mixture of its subwords' and of its own frequency,
-so common words are known by heart and new ones are still spelled out.
+previous subwords gives the next one's class, and the class together with the
+subword before it gives the subword.  The most frequent subwords are classes of their
+own, so the costly step has a few hundred outcomes instead of fifty thousand.
+
+Every training document counts: pairs of neighbouring subwords are counted over all
+of them.  Attention weights are first fitted on a bounded sample, and then each task
+goes on with them on its share of further documents, which grows with the corpus;
+Spark averages what the tasks arrive at.
+
+A word's chance is the even mixture of its share of all training words and that of its
+spelling: its subwords' chances, given that a word begins, times the chance that it
+ends there.  So common words are known by heart, a new word only has the chance of its
+spelling, and the chances of all words that may come next add up to 1 at most.
 
 A text is scored in blocks.  A block's subwords attend to themselves and to the
 block before, so context windows overlap, every subword has at least a block of
@@ -21,7 +28,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -35,7 +42,9 @@ from larder.llm import text as tx
 from larder.llm.exchange import Shards, answer
 from larder.session import ship_package
 
-BLOCK, WIDTH, CLASSES = 16, 16, 96
+BLOCK, WIDTH, CLASSES = 16, 16, 192
+#: Subwords share this many groups as the one before; a group's habits weigh as much as ``PRIOR`` sightings of all.
+GROUPS, PRIOR = 256, 20.0
 #: How texts are split before subwords are looked up; goes with the public byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
@@ -52,8 +61,10 @@ class Subwords:
         self.encoding = tiktoken.Encoding("given", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = max(ranks.values()) + 1
         self.sizes = np.zeros(self.end, np.int64)
+        #: Which subwords begin a word; an end counts as a word.
+        self.begins = np.ones(self.end + 1, bool)
         for token, i in ranks.items():
-            self.sizes[i] = len(token)
+            self.sizes[i], self.begins[i] = len(token), token.startswith(b" ")
 
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The subwords of all words end to end, and how many each word has.
@@ -96,22 +107,44 @@ def sequences(subwords: Subwords, part: pa.Table | pa.RecordBatch) -> tuple[np.n
 
 @dataclass
 class Model:
-    """Attention weights, each subword's class, and its log probability within the class."""
+    """Attention weights, each subword's class, and its log probability within the class by the group before."""
 
     weights: dict[str, np.ndarray]
     classes: np.ndarray
     within: np.ndarray
+    #: 1 for classes of subwords that begin a word, else 0.
+    begins: np.ndarray
+
+
+def group(ids: np.ndarray) -> np.ndarray:
+    """The group of a subword as the one before another."""
+    return ids.astype(np.int64) * 40503 % 65521 % GROUPS
+
 
+def before(ids: np.ndarray, end: int) -> np.ndarray:
+    """The subword before each one; texts end with ``end``, which also stands before the first."""
+    return np.r_[np.int32(end), ids[:-1]]
 
-def classify(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of subwords by their counts: one for each frequent one, the rest by falling frequency."""
-    smooth = counts + 1.0
-    rank = np.empty(len(counts), np.int64)
-    rank[np.argsort(-smooth, kind="stable")] = np.arange(len(counts))
+
+def classify(pairs: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of subwords by their counts: one for each frequent one, the rest by falling frequency.
+
+    No class has both subwords that begin a word and others.
+
+    ``pairs`` has counts by the group before and the subword.  Also gives each subword's log
+    chance within its class, by the group before.
+    """
+    smooth = pairs.sum(axis=0, dtype=np.float64) + 1.0
+    rank = np.empty(len(smooth), np.int64)
+    rank[np.argsort(-smooth, kind="stable")] = np.arange(len(smooth))
     own = CLASSES - 16
-    spread = own + (16 * np.log1p(np.maximum(rank - own, 0)) / np.log1p(len(counts))).astype(np.int64)
-    classes = np.where(rank < own, rank, np.minimum(spread, CLASSES - 1))
-    return classes, np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
+    spread = np.minimum(8 * np.log1p(np.maximum(rank - own, 0)) / np.log1p(len(smooth)), 7).astype(np.int64)
+    classes = np.where(rank < own, rank, own + spread + 8 * begins)
+    usual = PRIOR * smooth / np.bincount(classes, smooth, CLASSES)[classes]
+    within = np.empty(pairs.shape, np.float32)
+    for row, seen in zip(within, pairs):
+        row[:] = np.log((seen + usual) / (np.bincount(classes, seen, CLASSES) + PRIOR)[classes])
+    return classes, within
 
 
 def blocks(classes: np.ndarray, edges: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,7 +180,7 @@ def attend(q: np.ndarray, k: np.ndarray, v: np.ndarray, there: np.ndarray) -> tu
 
 
 def log_chances(model: Model, given: np.ndarray, target: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """The natural log probability of each target class; 0 for padding."""
+    """The natural log probability of each target's class, and that a word begins there; padding left out."""
     w = model.weights
     both, q = np.concatenate([w["K"], w["V"]], axis=1), w["E"] @ w["Q"]
     own, seen = given[:, BLOCK:], (w["E"] @ both)[given] + w["P"] @ both
@@ -159,18 +192,21 @@ def log_chances(model: Model, given: np.ndarray, target: np.ndarray, there: np.n
     flat = target.reshape(-1)
     hit = z[np.arange(len(z)), np.maximum(flat, 0)]
     np.exp(z, out=z)
-    return np.where(flat >= 0, hit - np.log(z @ np.ones(CLASSES, np.float32) + 1e-30), 0).reshape(target.shape)
+    both = np.log(z @ np.stack([np.ones(CLASSES, np.float32), model.begins], axis=1) + 1e-30)
+    return np.stack([hit, both[:, 1]])[:, flat >= 0] - both[flat >= 0, 0]
 
 
 def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 800, batch: int = 256,
-        rate: float = 0.01) -> dict[str, np.ndarray]:
-    """Attention weights for blocks of classes, by Adam on the cross-entropy."""
+        rate: float = 0.01, start: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
+    """Attention weights for blocks of classes, by Adam on the cross-entropy; goes on from ``start`` if given."""
     rng = np.random.default_rng(0)
     shape = {"E": (CLASSES, WIDTH), "P": (2 * BLOCK, WIDTH), "Q": (WIDTH, WIDTH), "K": (WIDTH, WIDTH),
              "V": (WIDTH, WIDTH), "O": (WIDTH, WIDTH), "U": (WIDTH, CLASSES)}
     w = {n: rng.normal(0, 0.02 if n == "P" else s[0] ** -0.5 if n != "E" else 0.5, s).astype(np.float32) for n, s in shape.items()}
     w["b"] = np.log(np.bincount(target[target >= 0], minlength=CLASSES) + 1.0).astype(np.float32)
     w["b"] -= w["b"].max()
+    if start is not None:
+        w = {n: x.copy() for n, x in start.items()}
     mean, square = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
     scale = np.float32(WIDTH ** -0.5)
     for step in range(1, steps + 1 if len(given) else 0):
@@ -207,36 +243,66 @@ def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 8
     return w
 
 
-def train(docs: DataFrame, vocabulary: str, sample: int = 1500) -> Model:
-    """Count subwords over all of ``docs`` and fit attention on at most ``sample`` of them, drawn by a hash."""
+def examples(subwords: Subwords, classes: np.ndarray, parts: Iterable[pa.Table | pa.RecordBatch]) -> list[np.ndarray]:
+    """The blocks of all texts, as ``blocks`` gives them."""
+    found = [(np.zeros((0, 2 * BLOCK), np.int32), np.zeros((0, BLOCK), np.int32), np.zeros(0, bool))]
+    for part in parts:
+        ids, edges, _ = sequences(subwords, part)
+        found.append(blocks(classes[ids], edges, classes[subwords.end]))
+    return [np.concatenate(x) for x in zip(*found)]
+
+
+def train(docs: DataFrame, vocabulary: str, sample: int = 1500, share: float = 0.02) -> Model:
+    """Count subword pairs over all of ``docs`` and fit attention.
+
+    It is first fitted on at most ``sample`` documents, drawn by a hash, of which the first 4,000
+    characters count; then, spread over tasks, on a ``share`` of all documents.
+    """
     ship_package(docs.sparkSession, larder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = load_subwords(vocabulary)
-        total = np.zeros(subwords.end + 1, np.int64)
+        kinds = subwords.end + 1
+        total = np.zeros(GROUPS * kinds, np.int32)
         for batch in batches:
             for part in tx.pieces(batch, limit=2 << 20):
-                total += np.bincount(sequences(subwords, part)[0], minlength=len(total))
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
-
-    # At most one row per subword of the vocabulary, whatever the size of the corpus.
-    found = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+                ids = sequences(subwords, part)[0]
+                pairs, n = np.unique(group(before(ids, subwords.end)) * kinds + ids, return_counts=True)
+                total[pairs] += n.astype(np.int32)
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(total[pairs])], ["pair", "n"])
+
+    # At most one row per group and subword of the vocabulary, whatever the size of the corpus.
+    found = docs.select("text").mapInArrow(count, "pair int, n int").groupBy("pair").agg(F.sum("n").cast("float").alias("n")).toArrow()
     subwords = load_subwords(vocabulary)
-    counts = np.zeros(subwords.end + 1)
-    counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
-    classes, within = classify(counts)
+    pairs = np.zeros(GROUPS * (subwords.end + 1), np.float32)
+    pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    classes, within = classify(pairs.reshape(GROUPS, -1), subwords.begins)
+
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").toArrow()
-    given, target, there = [], [], []
-    for part in tx.pieces(texts):
-        ids, edges, _ = sequences(subwords, part)
-        a, b, c = blocks(classes[ids], edges, classes[subwords.end])
-        given.append(a)
-        target.append(b)
-        there.append(c)
-    weights = fit(*(np.concatenate(x) if x else np.zeros((0, BLOCK), np.int32) for x in (given, target, there)))
-    return Model(weights, classes, within)
+    texts = docs.select("doc_id", F.substring("text", 1, 4000).alias("text")).join(F.broadcast(chosen), "doc_id").select("text").toArrow()
+    first = fit(*examples(subwords, classes, tx.pieces(texts)))
+
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = load_subwords(vocabulary)
+        for batch in batches:
+            # Texts are taken in pieces, so that memory stays bounded; each piece goes on from the common start.
+            for part in tx.pieces(batch):
+                own = examples(subwords, classes, [part])
+                size = len(own[0])
+                weights = fit(*own, steps=max(1, size // 128), rate=0.001, start=first)
+                flat = np.concatenate([x.reshape(-1) for x in weights.values()]).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * size), pa.array(np.full(len(flat), size))], ["i", "total", "n"])
+
+    some = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("go on")), F.lit(10_000)) < share * 10_000).where("text is not null")
+    mean = (some.select("text").mapInArrow(go_on, "i long, total double, n long").groupBy("i")
+            .agg((F.sum("total") / F.sum("n")).alias("mean")).orderBy("i").toArrow().column("mean").to_numpy())
+    if len(mean):
+        ends = np.cumsum([x.size for x in first.values()])[:-1]
+        first = {n: x.reshape(first[n].shape).astype(np.float32) for n, x in zip(first, np.split(mean, ends))}
+    begins = np.zeros(CLASSES, np.float32)
+    begins[classes[subwords.begins]] = 1
+    return Model(first, classes, within, begins)
 
 
 def score(docs: DataFrame, learn: Column, vocabulary_path: str | None = None, sample: int = 1500) -> DataFrame:
@@ -248,6 +314,8 @@ def score(docs: DataFrame, learn: Column, vocabulary_path: str | None = None, sa
     ``vocabulary_path`` names a ``tiktoken`` rank file; by default
     ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``.  The driver reads it.
     """
+    if not vocabulary_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("name a vocabulary: pass vocabulary_path or set TOKENIZER_DIR to the folder of byte_bpe_50k.tiktoken")
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, encoding="utf-8") as file:
         vocabulary = file.read()
@@ -284,18 +352,24 @@ def score(docs: DataFrame, learn: Column, vocabulary_path: str | None = None, sa
         hashes, owner, _, texts = words(table)
         _, where = np.unique(hashes, return_inverse=True)
         count, n = np.frombuffer(told.get(0, b""), np.int64)[where], table.num_rows
-        share = np.log(count + 1.0) - np.log(tokens + kinds + 1)
+        with np.errstate(divide="ignore"):
+            share = np.log(count) - np.log(max(tokens, 1))
         scores, word, text = [np.zeros(0)], n, 0
         for part in tx.pieces(texts):
             ids, edges, sizes = sequences(subwords, part)
             given, target, there = blocks(model.classes[ids], edges, model.classes[subwords.end])
-            spelled = np.concatenate([log_chances(model, *(x[at:at + 256] for x in (given, target, there))).reshape(-1)
-                                      for at in range(0, len(given), 256)])[target.reshape(-1) >= 0] + model.within[ids]
-            last = np.searchsorted(np.cumsum(sizes), edges[1:]) + 1
+            chance, begin = np.concatenate([log_chances(model, *(x[at:at + 256] for x in (given, target, there)))
+                                            for at in range(0, len(given), 256)], axis=1).astype(np.float64)
+            chance += model.within[group(before(ids, subwords.end)), ids]
+            first = np.cumsum(sizes) - sizes
+            last = np.searchsorted(first, edges[1:])  # one past each text's end, which is its last word
+            opened = begin[first]
+            closed = np.r_[opened[1:], 0]
+            closed[last - 1] = 0
+            spelled = np.add.reduceat(chance, first) - opened + closed
             known = np.insert(share[word:word + len(sizes) - part.num_rows], last - np.arange(1, part.num_rows + 1),
                               share[text:text + part.num_rows])
-            mixed = np.logaddexp(np.add.reduceat(spelled, np.cumsum(sizes) - sizes), known) - np.log(2)
-            scores.append(np.add.reduceat(mixed, np.r_[0, last[:-1]]) / np.log(10))
+            scores.append(np.add.reduceat(np.logaddexp(spelled, known) - np.log(2), np.r_[0, last[:-1]]) / np.log(10))
             word, text = word + len(sizes) - part.num_rows, text + part.num_rows
         return pa.table({
             "doc_id": table.column("doc_id"), "n_tokens": pa.array(np.bincount(owner, minlength=n)),

@@ -24,13 +24,14 @@ ASSIGNED = (rf"(?i:(?:{CREDENTIAL})(?![a-z0-9_.-]{{0,20}}(?:count|type|length|li
 #: A user's name in a web address, before the password.
 LOGIN = r"://[^\s/:@]{0,64}:"
 #: A quoted value whole, a parameter of an address up to the next one, and else all up to a space, less closing marks.
-VALUE = r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=[?&][A-Za-z0-9_.-]{1,40}=)[^\s&#"'<>]+""" \
-        r"""|(?!(?i:bearer|basic) )[^\s"'=>]\S*?(?=[,;.)\]}"'<>]*(?:\s|$)|,["']))"""
+#: Nothing that was matched is given back (``++``, ``*+``), so the time taken grows with the text's length only.
+VALUE = r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|(?<=[?&][A-Za-z0-9_.-]{1,40}=)[^\s&#"'<>]++""" \
+        r"""|(?!(?i:bearer|basic) )[^\s"'=>](?:(?:(?!,["'])[,;.)\]}"'<>])*+[^\s,;.)\]}"'<>]++)*+)"""
 #: A run of 16 or more key characters with a digit, and padding; the lookbehind makes it start where the run does.
 KEY = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
 #: The short lookbehinds come first since they rule out most places at little cost.
 CANDIDATE = rf"""(?<=[=:> "'])(?<=[=:]>? {{0,3}}(?i:(?:bearer|basic) {{1,3}})?["']?)(?<={ASSIGNED}){VALUE}""" \
-            rf"|(?<=:)(?<={LOGIN})[^\s/@]+(?=@)|{KEY}"
+            rf"|(?<=:)(?<={LOGIN})[^\s/@]++(?=@)|{KEY}"
 #: Words that speak for a name or an example rather than for a random key.
 DICTIONARY = ["access", "admin", "api", "build", "changeme", "client", "config", "data", "default", "demo", "dummy",
               "example", "file", "http", "image", "index", "key", "local", "name", "order", "page", "path",
@@ -125,12 +126,13 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 def redact(docs: DataFrame, labelled: DataFrame | None = None, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with ``mark`` in place of every secret; other text and columns stay as they are."""
+    name = next(n for n in ("_spans" + "_" * i for i in range(len(docs.columns) + 1)) if n not in docs.columns)
     spans = (scan(docs, labelled).where("is_secret")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", F.length("value").alias("n")))).alias("_spans")))
+             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", F.length("value").alias("n")))).alias(name)))
     kept = F.expr("""transform(sequence(0, size(_spans)), i -> substring(text,
         cast(if(i = 0, 0, _spans[greatest(i - 1, 0)].start + _spans[greatest(i - 1, 0)].n) + 1 as int),
         cast(if(i = size(_spans), length(text), _spans[least(i, size(_spans) - 1)].start)
-             - if(i = 0, 0, _spans[greatest(i - 1, 0)].start + _spans[greatest(i - 1, 0)].n) as int)))""")
+             - if(i = 0, 0, _spans[greatest(i - 1, 0)].start + _spans[greatest(i - 1, 0)].n) as int)))""".replace("_spans", name))
     return (docs.join(spans, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, mark)))
+            .withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(kept, mark)))
             .select(*docs.columns))

@@ -60,3 +60,18 @@ def test_scores(spark):
     unseen = [i for i in range(300) if held_out(i)]
     # Word order is learned: far better than counts alone on texts that were held out.
     assert sum(got[i].score for i in unseen) > 0.85 * sum(got[i].base_score for i in unseen)
+
+
+def test_chances_of_all_texts_add_up_to_at_most_one(spark):
+    rng = random.Random(6)
+    known = [(i, " ".join(rng.choices(["cat", "dog", "runs"], k=3))) for i in range(200)]
+    # Made-up one-word texts, most of them new words: far more than there are training words.
+    words = {"cat", "dog", "runs", "", *("".join(rng.choices("abcdefgh", k=rng.randrange(1, 6))) for _ in range(20_000))}
+    docs = spark.createDataFrame(known + [(1000 + i, w) for i, w in enumerate(sorted(words))], "doc_id long, text string")
+    scores = [r.score for r in language_model.score(docs, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()]
+    assert len(scores) == len(words) and 0 < sum(10 ** s for s in scores) <= 1
+
+
+def test_nothing_learned(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    assert all(r.score < 0 and r.train_tokens == 0 for r in language_model.score(docs, F.lit(False)).collect())

@@ -1,6 +1,7 @@
 """Quality rules, decontamination, toxicity, secrets and mixing on small made-up rows."""
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -168,3 +169,14 @@ def test_mixing_meets_targets(spark):
     counts = {r.source: r["count"] for r in drawn}
     assert counts["b"] == 400 and 320 < counts["a"] < 480
     assert mix(docs).columns == docs.columns and mix(docs.where("doc_id < 0")).isEmpty()
+
+
+def test_long_runs_of_marks_take_little_time(spark):
+    # Made-up texts: each made the search try every end of a value from every place in it.
+    n = 1_000_000
+    texts = ["password=" + "." * n, "password=x" + "," * n, 'password="' + "a" * n, "token=" + "a." * (n // 2), "://u:" + "p" * n, "=" * n]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, _spans string")
+    began = time.monotonic()
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert time.monotonic() - began < 60
+    assert clean[1] == "password=[SECRET]" + "," * n and clean[3] == "token=[SECRET]." and clean[5] == texts[5]
