@@ -179,21 +179,41 @@ def attend(q: np.ndarray, k: np.ndarray, v: np.ndarray, there: np.ndarray) -> tu
     return s, np.matmul(s, v)
 
 
+#: Blocks that are scored at a time: so few that what is computed for them stays in the processor's cache.
+AT_ONCE = 64
+
+
 def log_chances(model: Model, given: np.ndarray, target: np.ndarray, there: np.ndarray) -> np.ndarray:
     """The natural log probability of each target's class, and that a word begins there; padding left out."""
     w = model.weights
-    both, q = np.concatenate([w["K"], w["V"]], axis=1), w["E"] @ w["Q"]
-    own, seen = given[:, BLOCK:], (w["E"] @ both)[given] + w["P"] @ both
-    _, c = attend(q[own] + (w["P"] @ w["Q"])[BLOCK:], seen[..., :WIDTH], seen[..., WIDTH:], there)
-    h = (w["E"][own] + w["P"][BLOCK:] + c @ w["O"]).reshape(-1, WIDTH)
-    z = h @ w["U"] + w["b"]
-    if z.max(initial=0) > 80:  # float32 holds no larger exponential
-        z -= z.max(axis=1, keepdims=True)
-    flat = target.reshape(-1)
-    hit = z[np.arange(len(z)), np.maximum(flat, 0)]
-    np.exp(z, out=z)
-    both = np.log(z @ np.stack([np.ones(CLASSES, np.float32), model.begins], axis=1) + 1e-30)
-    return np.stack([hit, both[:, 1]])[:, flat >= 0] - both[flat >= 0, 0]
+    # What depends on a class or a place alone is computed once; a last 1 in each row brings in sums and biases.
+    scale = np.float32(WIDTH ** -0.5)
+    asked, asked_at = w["E"] @ w["Q"] * scale, (w["P"] @ w["Q"])[BLOCK:] * scale
+    keys, keys_at = w["E"] @ w["K"], w["P"] @ w["K"]
+    values = np.concatenate([w["E"] @ w["V"], np.ones((CLASSES, 1), np.float32)], axis=1)
+    values_at = np.concatenate([w["P"] @ w["V"], np.zeros((2 * BLOCK, 1), np.float32)], axis=1)
+    last = np.concatenate([w["U"], w["b"][None]])
+    sums = np.stack([np.ones(CLASSES, np.float32), model.begins], axis=1)
+    h, z = np.ones((AT_ONCE * BLOCK, WIDTH + 1), np.float32), np.empty((AT_ONCE * BLOCK, CLASSES), np.float32)
+    out = [np.zeros((2, 0), np.float32)]
+    for i in range(0, len(given), AT_ONCE):
+        both, flat = given[i:i + AT_ONCE], target[i:i + AT_ONCE].reshape(-1)
+        own = both[:, BLOCK:]
+        s = np.matmul(asked[own] + asked_at, (keys[both] + keys_at).transpose(0, 2, 1))
+        s += _LATER
+        s[~there[i:i + AT_ONCE], :, :BLOCK] = -1e9
+        if s.max() > 60:  # a fitted score is far lower, and float32 holds exp(60) times a row
+            np.minimum(s, 60, out=s)
+        c = np.matmul(np.exp(s, out=s), values[both] + values_at)
+        n = len(flat)
+        h[:n, :WIDTH] = (w["E"][own] + w["P"][BLOCK:] + (c[..., :WIDTH] / c[..., WIDTH:]) @ w["O"]).reshape(n, WIDTH)
+        chances = np.matmul(h[:n], last, out=z[:n])
+        if chances.max() > 80:  # float32 holds no larger exponential
+            chances -= chances.max(axis=1, keepdims=True)
+        hit = chances[np.arange(n), np.maximum(flat, 0)]
+        total = np.log(np.exp(chances, out=chances) @ sums + 1e-30)
+        out.append((np.stack([hit, total[:, 1]]) - total[:, 0])[:, flat >= 0])
+    return np.concatenate(out, axis=1)
 
 
 def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 800, batch: int = 256,
@@ -358,8 +378,7 @@ def score(docs: DataFrame, learn: Column, vocabulary_path: str | None = None, sa
         for part in tx.pieces(texts):
             ids, edges, sizes = sequences(subwords, part)
             given, target, there = blocks(model.classes[ids], edges, model.classes[subwords.end])
-            chance, begin = np.concatenate([log_chances(model, *(x[at:at + 256] for x in (given, target, there)))
-                                            for at in range(0, len(given), 256)], axis=1).astype(np.float64)
+            chance, begin = log_chances(model, given, target, there).astype(np.float64)
             chance += model.within[group(before(ids, subwords.end)), ids]
             first = np.cumsum(sizes) - sizes
             last = np.searchsorted(first, edges[1:])  # one past each text's end, which is its last word
