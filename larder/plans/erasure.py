@@ -49,23 +49,34 @@ def rewrite(spark: SparkSession, staging: str, read: Callable[[], DataFrame], wr
     return removed, _count(read())
 
 
+def _dates(spark: SparkSession, path: str, column: str) -> list[dt.date]:
+    """The dates that a dataset has folders for."""
+    found = read_or_empty(spark, path, T.StructType([T.StructField(column, T.DateType())]))
+    return sorted(r[0] for r in found.select(column).distinct().collect())
+
+
 def erase(spark: SparkSession, lake: Lake, warehouse: Warehouse, table: str, gone: DataFrame,
-          run_dates: Iterable[str | dt.date]) -> DataFrame:
+          run_dates: Iterable[str | dt.date] = ()) -> DataFrame:
     """Erase the rows whose key is in ``gone`` (one column, the table's key) from all layers.
 
-    ``run_dates`` are the bronze snapshots there are; the other layers hold the last one.
-    Returns, per stored copy, the rows removed and the rows left.
+    Covers every bronze snapshot there is (``run_dates`` may name further ones that must exist),
+    silver, warehouse and quarantine, which hold the last one, and the table's history and
+    recorded changes if it has any.  Returns, per stored copy, the rows removed and the rows left.
     """
-    days, name = sorted(as_date(d) for d in run_dates), target_table(table)
+    name = target_table(table)
     root, silver, aside = lake.bronze(table), lake.silver(table), warehouse.quarantine_path(name)
+    days = sorted({as_date(d) for d in run_dates} | set(bronze.snapshot_dates(spark, root)))
     report = []
     for day in days:
         report.append(("bronze", day, *rewrite(
             spark, lake.staging(f"{table}-{day.isoformat()}"), lambda: bronze.read_snapshot(spark, root, day),
             lambda rows: bronze.write_snapshot(rows, root, day), gone)))
-    for layer, path in (("silver", silver), ("quarantine", aside)):
-        report.append((layer, days[-1], *rewrite(
-            spark, lake.staging(f"{table}-{layer}"), lambda: spark.read.parquet(path),
+    copies = [("silver", days[-1], silver), ("quarantine", days[-1], aside)]
+    copies += [("history", d, f"{lake.history(table)}/as_of={d.isoformat()}") for d in _dates(spark, lake.history(table), "as_of")]
+    copies += [("changes", d, lake.changes(name, d)) for d in _dates(spark, f"{lake.root}/changes/{name}", "run_date")]
+    for layer, day, path in copies:
+        report.append((layer, day, *rewrite(
+            spark, lake.staging(f"{table}-{layer}-{day.isoformat()}"), lambda: spark.read.parquet(path),
             lambda rows: write_parquet(rows, path), gone)))
     stored = _count(warehouse.table(name))
     # A table has two folders, and the one not in use holds superseded rows: both are written anew.

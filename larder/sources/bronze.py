@@ -63,6 +63,12 @@ def write_snapshot(df: DataFrame, table_root: str, run_date: str | dt.date) -> i
     return int(observed.get["rows"])
 
 
+def snapshot_dates(spark: SparkSession, table_root: str) -> list[dt.date]:
+    """The run dates that a table has snapshots of (their stored schemas are read, not their rows)."""
+    stored = spark.read.text(f"{table_root.rstrip('/')}/_schema").select(F.col("run_date").cast("date"))
+    return sorted(r[0] for r in stored.distinct().collect())
+
+
 def stored_schema(spark: SparkSession, table_root: str, run_date: str | dt.date) -> T.StructType:
     """The schema stored with a snapshot (one small text file)."""
     rows = spark.read.text(schema_path(table_root, run_date)).take(1)

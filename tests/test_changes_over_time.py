@@ -90,6 +90,26 @@ def test_erased_clients_are_in_no_file(spark, scratch, warehouse, monkeypatch):
     assert again.agg(F.sum("rows_removed")).first()[0] == 0
 
 
+def test_erasure_finds_every_copy_by_itself(spark, scratch, warehouse):
+    lake, table = Lake(scratch), "shop_clients"
+    rows = [(1, "keep", 1), (42, "erase me", 3)]
+    for i, day in enumerate(DAYS):
+        bronze.write_snapshot(spark.createDataFrame([(n, f"{name} {i}", a) for n, name, a in rows], CLIENTS), lake.bronze(table), day)
+    history.update_history(spark, lake, table, DAYS)
+    db.refine_table(spark, lake, table, DAYS[0])
+    db.publish_table(spark, lake, warehouse, table)
+    changes.load_changes(spark, lake, warehouse, table, DAYS[0], DAYS[1])
+    gone = spark.createDataFrame([(42,)], "client_id BIGINT")
+    report = dict.fromkeys(["bronze", "silver", "quarantine", "warehouse", "history", "changes"], 0)
+    for r in erasure.erase(spark, lake, warehouse, table, gone).collect():
+        report[r.layer] += r.rows_removed
+    assert report == {"bronze": 3, "silver": 1, "quarantine": 0, "warehouse": 1, "history": 6, "changes": 2}
+    for folder in ("history", "changes", "silver", "warehouse/dim_clients", "warehouse/dim_clients.2"):
+        stored = spark.read.option("recursiveFileLookup", True).schema("client_id BIGINT" if "ware" not in folder else "client_id INT")
+        assert stored.parquet(f"{scratch}/{folder}").where("client_id = 42").isEmpty(), folder
+    assert erasure.erase(spark, lake, warehouse, table, gone).agg(F.sum("rows_removed")).first()[0] == 0
+
+
 def test_layout_is_read_from_the_files(spark, warehouse):
     clients = spark.range(50).select(F.col("id").alias("client_id"), F.lit("x").alias("fullname"))
     warehouse.publish(clients, "dim_clients")
