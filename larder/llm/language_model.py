@@ -272,11 +272,11 @@ def examples(subwords: Subwords, classes: np.ndarray, parts: Iterable[pa.Table |
     return [np.concatenate(x) for x in zip(*found)]
 
 
-def train(docs: DataFrame, vocabulary: str, sample: int = 1500, share: float = 0.02) -> Model:
+def train(docs: DataFrame, vocabulary: str, sample: int = 1500, sample_bytes: int = 8 << 20, share: float = 0.02) -> Model:
     """Count subword pairs over all of ``docs`` and fit attention.
 
-    It is first fitted on at most ``sample`` documents, drawn by a hash, of which the first 4,000
-    characters count; then, spread over tasks, on a ``share`` of all documents.
+    It is first fitted on at most ``sample`` whole documents, drawn by a hash, that take at most
+    ``sample_bytes`` together; then, spread over tasks, on a ``share`` of all documents.
     """
     ship_package(docs.sparkSession, larder)
 
@@ -299,8 +299,14 @@ def train(docs: DataFrame, vocabulary: str, sample: int = 1500, share: float = 0
     pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     classes, within = classify(pairs.reshape(GROUPS, -1), subwords.begins)
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.select("doc_id", F.substring("text", 1, 4000).alias("text")).join(F.broadcast(chosen), "doc_id").select("text").toArrow()
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
+    drawn = docs.select("doc_id", size).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()
+    chosen, left = [], sample_bytes
+    for r in drawn:
+        if r.size <= left:
+            chosen.append(r.doc_id)
+            left -= r.size
+    texts = docs.where(F.col("doc_id").isin(chosen)).select("text").toArrow()
     first = fit(*examples(subwords, classes, tx.pieces(texts)))
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
