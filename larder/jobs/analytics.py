@@ -17,11 +17,11 @@ from larder.functions.dates import calendar
 from larder.jobs.database import RUN_DATE, Workspace
 from larder.plans import database as database_plan
 from larder.plans import feed as feed_plan
-from larder.plans import forecast, reports, views
+from larder.plans import forecast, reports, returning, views
 from larder.schemas import WAREHOUSE_CONTRACTS
 from larder.sources.tables import ParquetDatabase
 
-# The first of the four weeks that the replenishment forecast covers.
+# The first of the four weeks that the forecasts cover.
 FORECAST_START = dt.date(2021, 11, 1)
 
 
@@ -165,6 +165,22 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.products_bought_together(_fact_orders(spark, source_dir))
 
 
+def find_substitute_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of a product that was out of stock and one that clients then bought in its place."""
+    return reports.substitute_products(_fact_orders(spark, source_dir), _fact_oos(spark, source_dir),
+                                       _dim(spark, source_dir, "products"))
+
+
+def predict_returning_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each client orders again within four weeks of ``FORECAST_START``."""
+    return returning.return_probabilities(_fact_orders(spark, source_dir), FORECAST_START).select("client_id", "probability")
+
+
+def returning_client_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The prediction's mean squared error, beside those of two plain predictions."""
+    return returning.errors(_fact_orders(spark, source_dir), FORECAST_START)
+
+
 def estimate_lost_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units not sold per product because it was out of stock, over the days the feed was fetched for."""
     fetched = _db(spark, source_dir).read("feed_responses").agg(

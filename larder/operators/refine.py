@@ -78,3 +78,13 @@ def append_rows(df: DataFrame, rows: Iterable[Sequence[object]]) -> DataFrame:
 def dedup(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Exact duplicates removed; NULLs compare equal (a partial and final hash aggregate)."""
     return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
+
+
+def repeat_rows(df: DataFrame, column: str, at_once: int = 100_000) -> DataFrame:
+    """Every row as often as ``column`` says (1 or more), without that column.
+
+    Copies are made ``at_once`` at a time, so that a very frequent row fits in memory.
+    """
+    return (df.withColumn("_done", F.explode(F.expr(f"sequence(0L, {column} - 1, {at_once}L)")))
+            .withColumn("_copy", F.explode(F.expr(f"sequence(1L, least({at_once}L, {column} - _done))")))
+            .drop(column, "_done", "_copy"))

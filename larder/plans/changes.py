@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import as_date
 from larder.operators.conform import conform
+from larder.operators.refine import repeat_rows
 from larder.plans.retail import Lake, refine_rule, target_table
 from larder.schemas import WAREHOUSE_CONTRACTS
 from larder.sinks.files import write_parquet
@@ -44,9 +45,7 @@ def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     No column may hold a NULL, as in every declared warehouse table.
     """
-    wanted = (changes.where("rows_after > 0")
-              .withColumn("_done", F.explode(F.expr(f"sequence(0L, rows_after - 1, {COPIES}L)")))
-              .withColumn("_copy", F.explode(F.expr(f"sequence(1L, least({COPIES}L, rows_after - _done))"))))
+    wanted = repeat_rows(changes.where("rows_after > 0"), "rows_after", COPIES)
     return stored.join(changes, stored.columns, "left_anti").union(wanted.select(stored.columns))
 
 

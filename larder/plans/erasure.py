@@ -60,8 +60,8 @@ def erase(spark: SparkSession, lake: Lake, warehouse: Warehouse, table: str, gon
     """Erase the rows whose key is in ``gone`` (one column, the table's key) from all layers.
 
     Covers every bronze snapshot there is (``run_dates`` may name further ones that must exist),
-    silver, warehouse and quarantine, which hold the last one, and the table's history and
-    recorded changes if it has any.  Returns, per stored copy, the rows removed and the rows left.
+    silver, warehouse and quarantine, which hold the last one, and the table's history,
+    recorded changes and compacted snapshots if it has any.  Returns, per stored copy, the rows removed and the rows left.
     """
     name = target_table(table)
     root, silver, aside = lake.bronze(table), lake.silver(table), warehouse.quarantine_path(name)
@@ -74,6 +74,8 @@ def erase(spark: SparkSession, lake: Lake, warehouse: Warehouse, table: str, gon
     copies = [("silver", days[-1], silver), ("quarantine", days[-1], aside)]
     copies += [("history", d, f"{lake.history(table)}/as_of={d.isoformat()}") for d in _dates(spark, lake.history(table), "as_of")]
     copies += [("changes", d, lake.changes(name, d)) for d in _dates(spark, f"{lake.root}/changes/{name}", "run_date")]
+    compacted = f"{lake.compacted(table)}/rows"
+    copies += [("compacted", d, f"{compacted}/run_date={d.isoformat()}") for d in _dates(spark, compacted, "run_date")]
     for layer, day, path in copies:
         report.append((layer, day, *rewrite(
             spark, lake.staging(f"{table}-{layer}-{day.isoformat()}"), lambda: spark.read.parquet(path),

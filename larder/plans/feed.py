@@ -110,7 +110,8 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
     latest data response that ever arrived; an error never replaces or removes
     a payload.  Errors accumulate by response id.
 
-    Each response is classified once, as it is added to the record of arrivals.
+    Each response is classified once, as it is added to the record of arrivals, unless it
+    comes with its ``outcome``.
     The day folders are then rebuilt from that record and never read here, so a
     stop at any point loses nothing: landing the batch again mends them, and a
     response that is on record is not added again.
@@ -120,7 +121,8 @@ def land(spark: SparkSession, responses: DataFrame, lake: Lake,
         return 0, 0
     arrivals = lambda: read_or_empty(spark, lake.feed_arrivals, ARRIVAL_SCHEMA).where(F.col("run_date").isin(days))
     new = responses.where(F.col("run_date").isin(days)).join(arrivals().select("response_id"), "response_id", "left_anti")
-    (ops.classify(new).select(ARRIVAL_SCHEMA.names).hint("rebalance", "outcome", "run_date")
+    classified = new if "outcome" in new.columns else ops.classify(new)
+    (classified.select(ARRIVAL_SCHEMA.names).hint("rebalance", "outcome", "run_date")
      .write.mode("append").partitionBy("outcome", "run_date").parquet(lake.feed_arrivals))
     payloads = ops.latest_by_key(arrivals().where(F.col("outcome") == ops.DATA))
     errors = arrivals().where(F.col("outcome") == ops.ERROR).select("response_id", "run_date", "page", "status", "body")

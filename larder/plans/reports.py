@@ -314,6 +314,50 @@ def lost_units(fact_orders: DataFrame, fact_oos: DataFrame, first: dt.date,
                     .alias("lost_units")))
 
 
+def previous_orders(orders: DataFrame) -> DataFrame:
+    """``orders`` (distinct ``client_id, order_date, order_id``) with the client's order before each.
+
+    Within a day the window finds it; a day's first order follows the last one of the client's
+    day before.  So no task sorts more of a client than one day's orders, or its days.
+    """
+    within = Window.partitionBy("client_id", "order_date").orderBy("order_id")
+    days = orders.groupBy("client_id", "order_date").agg(F.max("order_id").alias("last"))
+    before = F.lag(F.struct("order_date", F.col("last").alias("order_id"))).over(Window.partitionBy("client_id").orderBy("order_date"))
+    earlier = F.lag(F.struct("order_date", "order_id")).over(within)
+    return (orders.withColumn("_same_day", earlier)
+            .join(days.select("client_id", "order_date", before.alias("_day_before")), ["client_id", "order_date"])
+            .withColumn("previous", F.coalesce("_same_day", "_day_before"))
+            .where("previous is not null").drop("_same_day", "_day_before"))
+
+
+def substitute_products(fact_orders: DataFrame, fact_oos: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """What clients buy instead of a product that is out of stock.
+
+    An order misses a product if the client's previous order has it, this one has not, and it
+    was out of stock that day.  Substitutes are the order's new products of the same aisle.
+    """
+    order = ["client_id", "order_date", "order_id"]
+    lines = fact_orders.select(*order, "product_id").distinct()
+    follows = previous_orders(fact_orders.select(*order).distinct())
+    link = follows.select("client_id", F.col("previous.order_date").alias("_date"), F.col("previous.order_id").alias("_id"),
+                          F.col("order_date").alias("_next_date"), F.col("order_id").alias("_next_id"))
+    had = (lines.join(link, (lines.client_id == link.client_id) & (lines.order_date == link._date) & (lines.order_id == link._id))
+           .select(lines.client_id, F.col("_next_date").alias("order_date"), F.col("_next_id").alias("order_id"), "product_id"))
+    # Products held by only one of two neighbouring orders, in one aggregate.
+    changed = (lines.withColumn("now", F.lit(1)).union(had.withColumn("now", F.lit(0)))
+               .groupBy(*order, "product_id").agg(F.min("now").alias("least"), F.max("now").alias("now")).where("least = now"))
+    out = fact_oos.select("product_id", F.col("oos_date").alias("order_date")).distinct()
+    missed = changed.where("now = 0").join(out, ["product_id", "order_date"], "left_semi").select(*order, "product_id")
+    aisles = dim_products.where("aisle_id is not null").select("product_id", "aisle_id").distinct()
+    new = (changed.where("now = 1").join(aisles, "product_id")
+           .select(*order, "aisle_id", F.col("product_id").alias("substitute_id")))
+    pairs = (missed.join(aisles, "product_id").join(new, [*order, "aisle_id"])
+             .select(*order, "product_id", "substitute_id").distinct()
+             .groupBy("product_id", "substitute_id").agg(F.count("*").alias("orders_replaced")))
+    return (pairs.join(missed.groupBy("product_id").agg(F.count("*").alias("orders_missed")), "product_id")
+            .select("product_id", "substitute_id", "orders_replaced", "orders_missed"))
+
+
 @F.pandas_udf(T.StringType())
 def plain_name(names: pd.Series) -> pd.Series:
     """A name without accents, capitals and surplus white space; NULL if nothing is left.

@@ -37,6 +37,9 @@ class Lake:
     def history(self, table: str) -> str:
         return f"{self.root}/history/{table}"
 
+    def compacted(self, table: str) -> str:
+        return f"{self.root}/compacted/{table}"
+
     def changes(self, name: str, run_date: dt.date) -> str:
         return f"{self.root}/changes/{name}/run_date={run_date.isoformat()}"
 
