@@ -10,11 +10,16 @@ be read alone.
 from __future__ import annotations
 
 import gzip
+import hashlib
+import re
+import uuid
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import larder
@@ -28,16 +33,19 @@ def with_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     """``page_id, url, html, digest, refers_to``: pages whose payload an earlier page holds refer to it.
 
     Of equal payloads of at least ``least_bytes``, the smallest ``page_id`` is the
-    response.  Only digests are shuffled, and they are reduced before they meet.
-    A NULL payload is empty.
+    response.  It is found from ids and digests alone, and payloads meet the answer by
+    ``page_id``; so a payload that very many pages share is never gathered in one task.
+    A NULL payload is empty.  An empty table gives no rows; a repeated row stays repeated.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")) \
         .withColumn("digest", F.sha2("html", 256))
-    long = F.octet_length("html") >= least_bytes
-    first = (rows.where(long).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
-    return (rows.join(first.hint("merge"), "digest", "left")
-            .withColumn("refers_to", F.when(long & (F.col("first") != F.col("page_id")), F.col("first"))).drop("first"))
+    long = rows.where(F.octet_length("html") >= least_bytes).select("page_id", "digest")
+    # The length in the key gives this side an exchange of its own, so that adaptive
+    # execution can split a frequent digest in the join.
+    first = (long.groupBy("digest", F.length("digest")).agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
+             .where("refers_to < last").select("digest", "refers_to"))
+    revisits = long.join(first, "digest").where("page_id != refers_to").distinct()
+    return rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, path: str, records: int = 2000) -> None:
@@ -78,17 +86,18 @@ def split_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
         raise ValueError("the archive ends inside a record")
 
 
-def inflate(data: bytes, step: int = 1 << 20) -> Iterator[bytes]:
+def inflate(file: BinaryIO, step: int = 1 << 20) -> Iterator[bytes]:
     """A gzip file's content in chunks, whether it has one member or many."""
-    while data:
-        stream = zlib.decompressobj(31)
-        for at in range(0, len(data), step):
-            yield stream.decompress(data[at:at + step])
+    stream = None
+    while data := file.read(step):
+        while data:
+            stream = stream or zlib.decompressobj(31)
+            yield stream.decompress(data)
+            data = stream.unused_data
             if stream.eof:
-                data = stream.unused_data + data[at + step:]
-                break
-        else:
-            raise ValueError("the gzip stream is cut short")
+                stream = None
+    if stream:
+        raise ValueError("the gzip stream is cut short")
 
 
 def header(record: bytes) -> dict[str, str]:
@@ -96,49 +105,55 @@ def header(record: bytes) -> dict[str, str]:
     return {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
 
 
+def opened(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path as Spark names it, and the path within."""
+    return FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+
 def normalise(spark: SparkSession, source: str, target: str) -> None:
     """Rewrite the archives under ``source`` with one gzip member per record.
 
-    ``target/parts`` holds the normalised archives as binary parts in order, each with
-    its own index, and ``target/index`` lists where each record lies: archive, offset
-    and length.
+    ``target/archives`` gets a ``.warc.gz`` file for each archive, which any WARC reader
+    can use, and ``target/index`` lists where each record lies: archive, offset and length.
+    Archives are read and written as streams, a record at a time, so their size doesn't
+    matter.  A file takes its name once it is complete, and a repeated task writes the same
+    file again.  Both folders must be reachable for every executor.
     """
     ship_package(spark, larder)
+    folder = f"{target}/archives"
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content")):
-                offset, start, members, rows = 0, 0, [], []
-                for record in split_records(inflate(content.as_py())):
+        for path in (p for batch in batches for p in batch.column("path").to_pylist()):
+            files, old = opened(path)
+            store, new = opened(f"{folder}/{hashlib.sha256(path.encode()).hexdigest()[:24]}.warc.gz")
+            store.create_dir(new.rpartition("/")[0])
+            partial, offset, rows = f"{new}.{uuid.uuid4().hex}", 0, []
+            with files.open_input_stream(old, compression=None) as read, store.open_output_stream(partial, compression=None) as write:
+                for record in split_records(inflate(read)):
                     member = gzip.compress(record, 6, mtime=0)
-                    rows.append((start, offset, len(member), header(record)["warc-type"]))
-                    members.append(member)
+                    write.write(member)
+                    rows.append((f"{folder}/{new.rpartition('/')[2]}", offset, len(member), header(record)["warc-type"]))
                     offset += len(member)
-                    if offset - start >= 8 << 20:
-                        yield _part(path.as_py(), start, members, rows)
-                        start, members, rows = offset, [], []
-                if rows:
-                    yield _part(path.as_py(), start, members, rows)
+            store.move(partial, new)
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["archive", "offset", "length", "record_type"])
 
-    part = "archive string, first_offset long, content binary, records array<struct<offset: long, length: long, record_type: string>>"
-    whole = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path", "content")
-    whole.mapInArrow(rewrite, part).write.parquet(f"{target}/parts")
-    parts = spark.read.parquet(f"{target}/parts")
-    parts.select("archive", "first_offset", F.inline("records")).write.parquet(f"{target}/index")
+    paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
+    paths.mapInArrow(rewrite, "archive string, offset long, length long, record_type string").write.parquet(f"{target}/index")
 
 
-def _part(path: str, start: int, members: list[bytes], rows: list[tuple]) -> pa.RecordBatch:
-    records = [{"offset": o, "length": n, "record_type": t} for _, o, n, t in rows]
-    return pa.RecordBatch.from_arrays([
-        pa.array([path]), pa.array([start]), pa.array([b"".join(members)], pa.binary()),
-        pa.array([records], pa.list_(pa.struct([("offset", pa.int64()), ("length", pa.int64()), ("record_type", pa.string())])))],
-        ["archive", "first_offset", "content", "records"])
+def read_records(spark: SparkSession, target: str, block_bytes: int = 4 << 20) -> DataFrame:
+    """Every record of normalised archives, cut out by the index and inflated alone.
 
-
-def read_records(spark: SparkSession, target: str) -> DataFrame:
-    """Every record of normalised archives, cut out by the index and inflated alone."""
+    Tasks get neighbouring records, about ``block_bytes`` at a time, and read nothing else.
+    """
     ship_package(spark, larder)
-    parts = spark.read.parquet(f"{target}/parts").select("first_offset", "content", F.col("records").alias("places"))
+    index = spark.read.parquet(f"{target}/index")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-size // block_bytes))
+    blocks = (index.groupBy("archive", F.floor(F.col("offset") / block_bytes).alias("block"))
+              .agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
+              .repartition(tasks, "archive", "block").select("archive", "places"))
 
     def number(value: str | None) -> int | None:
         return int(value.strip("<>").rpartition(":")[2]) if value else None
@@ -146,15 +161,17 @@ def read_records(spark: SparkSession, target: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload"]
         types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
-        for batch in batches:
-            for start, content, places in zip(*(batch.column(c) for c in ("first_offset", "content", "places"))):
-                data, rows = memoryview(content.as_buffer()), []
-                for place in places.as_py():
-                    at = place["offset"] - start.as_py()
-                    record = gzip.decompress(data[at:at + place["length"]])
-                    head = header(record)
-                    rows.append((number(head["warc-record-id"]), head["warc-target-uri"], head["warc-type"], number(head.get("warc-refers-to")),
-                                 head["warc-payload-digest"].removeprefix("sha256:"), record[record.index(b"\r\n\r\n") + 4:-4].decode()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    return parts.mapInArrow(read, RECORD)
+        for archive, places in (x for batch in batches for x in zip(*(batch.column(c).to_pylist() for c in ("archive", "places")))):
+            store, path = opened(archive)
+            start, rows = places[0]["offset"], []
+            with store.open_input_file(path) as file:
+                data = memoryview(file.read_at(places[-1]["offset"] + places[-1]["length"] - start, start))
+            for place in places:
+                at = place["offset"] - start
+                record = gzip.decompress(data[at:at + place["length"]])
+                head = header(record)
+                rows.append((number(head["warc-record-id"]), head["warc-target-uri"], head["warc-type"], number(head.get("warc-refers-to")),
+                             head["warc-payload-digest"].removeprefix("sha256:"), record[record.index(b"\r\n\r\n") + 4:-4].decode()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    return blocks.mapInArrow(read, RECORD)

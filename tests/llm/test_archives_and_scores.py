@@ -1,7 +1,10 @@
 """Web archives as an exact round trip, and language-model scores against counts."""
 
+import collections
 import gzip
+import io
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -25,18 +28,33 @@ def test_archive_round_trip(spark):
         first = 3 if html == long else page
         assert got[page].refers_to == (None if first == page else first)
         assert got[page].payload == ("" if first != page else html or "")
-    index = spark.read.parquet(f"{tidy}/index").collect()
-    parts = {(r.archive, r.first_offset): bytes(r.content) for r in spark.read.parquet(f"{tidy}/parts").collect()}
-    for r in index:
-        at = r.offset - r.first_offset
-        assert gzip.decompress(parts[r.archive, r.first_offset][at:at + r.length]).startswith(b"WARC/1.1\r\n")
+    archives = collections.defaultdict(int)
+    for r in spark.read.parquet(f"{tidy}/index").orderBy("archive", "offset").collect():
+        assert r.offset == archives[r.archive]
+        archives[r.archive] += r.length
+        with open(r.archive.removeprefix("file:"), "rb") as file:
+            file.seek(r.offset)
+            assert gzip.decompress(file.read(r.length)).startswith(b"WARC/1.1\r\n")
+    # The index covers every file whole, and nothing else lies beside them.
+    folder = next(iter(archives)).removeprefix("file:").rpartition("/")[0]
+    sizes = {name: os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder)}
+    assert sizes == {name.rpartition("/")[2]: size for name, size in archives.items()}
+    assert warc.read_records(spark, tidy, block_bytes=100).count() == len(pages)
+
+
+def test_pages_that_repeat_are_marked_once_each(spark):
+    text = "x" * 100
+    pages = [(n, None, text) for n in (4, 2, 9, 9, 2)] + [(1, "u", text[1:]), (3, "u", text[1:])]
+    got = warc.with_revisits(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.refers_to or 0) for r in got) == [(1, 0), (2, 0), (2, 0), (3, 0), (4, 2), (9, 2), (9, 2)]
 
 
 def test_cut_archives_are_refused():
     whole = gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\n123456789\r\n\r\n")
-    assert len(list(warc.split_records(warc.inflate(whole + whole)))) == 2
+    assert len(list(warc.split_records(warc.inflate(io.BytesIO(whole + whole))))) == 2
+    assert len(list(warc.split_records(warc.inflate(io.BytesIO(whole + whole), step=7)))) == 2
     with pytest.raises(ValueError):
-        list(warc.inflate(whole[:-12]))
+        list(warc.inflate(io.BytesIO(whole[:-12])))
     with pytest.raises(ValueError):
         list(warc.split_records([b"WARC/1.1\r\nContent-Length: 9\r\n\r\n123"]))
 
