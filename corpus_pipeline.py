@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns documents.  ``run`` writes
 every stage's result as Parquet and reads it back as the next one's input, so a
-lost executor or a restart costs one stage at most.
+lost executor costs one stage at most.  Every stage keeps the columns of ``documents``,
+further ones included, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,28 +19,34 @@ from larder.session import new_folder
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules reject go."""
+    """Documents that the quality rules reject go, those with a NULL or empty text among them."""
     return keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id stays."""
+    """Of each group of near duplicates, the document with the smallest id stays.
+
+    Texts that are NULL or have no words are nobody's duplicates and stay.
+    """
     copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold a benchmark passage go."""
+    """Documents that hold a benchmark passage go; those with a NULL or empty text hold none."""
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Secrets in the texts are replaced by a mark."""
+    """Secrets in the texts are replaced by a mark; a NULL or empty text stays as it is."""
     return redact(docs)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents are sampled so that sources, languages and forms have tempered shares."""
+    """Documents are sampled so that sources, languages and forms have tempered shares.
+
+    A NULL source or language counts as one of its own.  Documents without words are never drawn.
+    """
     return mix(docs)
 
 
