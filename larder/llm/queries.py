@@ -81,10 +81,11 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     normalise(spark, raw, tidy)
     records = read_records(spark, tidy).select(
         "page_id", F.octet_length("payload").cast("long").alias("own_bytes"), F.sha2("payload", 256).alias("own_digest"),
-        "record_type", "refers_to").checkpoint()
-    # A revisit's payload is that of the response it refers to.
-    held = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "own_bytes", "own_digest")
-    revisits = records.where("record_type = 'revisit'").drop("own_bytes", "own_digest").join(held, "refers_to")
+        "record_type", "refers_to", "payload_digest").checkpoint()
+    # A revisit's payload is that of the response it refers to, which may be stored several times.
+    held = (records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_digest", "own_bytes", "own_digest")
+            .dropDuplicates(["refers_to", "payload_digest"]))
+    revisits = records.where("record_type = 'revisit'").drop("own_bytes", "own_digest").join(held, ["refers_to", "payload_digest"])
     return records.where("record_type = 'response'").unionByName(revisits).select(
         "page_id", F.col("own_bytes").alias("payload_bytes"), F.col("own_digest").alias("payload_digest"), "record_type", "refers_to")
 

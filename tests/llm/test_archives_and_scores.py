@@ -2,6 +2,7 @@
 
 import collections
 import gzip
+import hashlib
 import io
 import math
 import os
@@ -12,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import language_model, warc
+from larder.llm import language_model, queries, warc
 from larder.session import new_folder
 
 
@@ -49,6 +50,20 @@ def test_pages_that_repeat_are_marked_once_each(spark):
     assert sorted((r.page_id, r.refers_to or 0) for r in got) == [(1, 0), (2, 0), (2, 0), (3, 0), (4, 2), (9, 2), (9, 2)]
 
 
+def test_archived_pages_by_brute_force(spark, data_dir, scratch):
+    given = spark.read.parquet(os.path.join(data_dir, "odd", "pages.parquet"))
+    (given.union(given.where("page_id % 3 = 0"))).write.parquet(f"{scratch}/pages.parquet")
+    pages = [(r.page_id, (r.html or "").encode()) for r in spark.read.parquet(f"{scratch}/pages.parquet").collect()]
+    first = {}
+    for page, body in pages:
+        first[body] = min(page, first.get(body, page))
+    want = collections.Counter()
+    for page, body in pages:
+        refers = first[body] if len(body) >= 100 and first[body] != page else None
+        want[page, len(body), hashlib.sha256(body).hexdigest(), "revisit" if refers is not None else "response", refers] += 1
+    assert collections.Counter(map(tuple, queries.archived_pages(spark, scratch).collect())) == want
+
+
 def test_cut_archives_are_refused():
     whole = gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\n123456789\r\n\r\n")
     assert len(list(warc.split_records(warc.inflate(io.BytesIO(whole + whole))))) == 2
