@@ -7,9 +7,9 @@ subword before it gives the subword.  The most frequent subwords are classes of
 own, so the costly step has a few hundred outcomes instead of fifty thousand.
 
 Every training document counts: pairs of neighbouring subwords are counted over all
-of them.  Attention weights are first fitted on a bounded sample, and then each task
-goes on with them on its share of further documents, which grows with the corpus;
-Spark averages what the tasks arrive at.
+of them.  Attention weights start from a short fit on a few documents; from there, each
+task goes on over every block of its share of all training documents, and Spark averages
+what the tasks arrive at.
 
 A word's chance is the even mixture of its share of all training words and that of its
 spelling: its subwords' chances, given that a word begins, times the chance that it
@@ -218,7 +218,10 @@ def log_chances(model: Model, given: np.ndarray, target: np.ndarray, there: np.n
 
 def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 800, batch: int = 256,
         rate: float = 0.01, start: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
-    """Attention weights for blocks of classes, by Adam on the cross-entropy; goes on from ``start`` if given."""
+    """Attention weights for blocks of classes, by Adam on the cross-entropy.
+
+    With ``start``, it goes on from there and takes every block once, whatever ``steps`` says.
+    """
     rng = np.random.default_rng(0)
     shape = {"E": (CLASSES, WIDTH), "P": (2 * BLOCK, WIDTH), "Q": (WIDTH, WIDTH), "K": (WIDTH, WIDTH),
              "V": (WIDTH, WIDTH), "O": (WIDTH, WIDTH), "U": (WIDTH, CLASSES)}
@@ -227,18 +230,22 @@ def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 8
     w["b"] -= w["b"].max()
     if start is not None:
         w = {n: x.copy() for n, x in start.items()}
+        order, steps = rng.permutation(len(given)), -(-len(given) // batch)
     mean, square = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
     scale = np.float32(WIDTH ** -0.5)
+    room = np.empty((batch * BLOCK, CLASSES), np.float32)  # kept, since memory for each step anew takes longer than the step
     for step in range(1, steps + 1 if len(given) else 0):
-        pick = rng.integers(0, len(given), batch)
+        pick = rng.integers(0, len(given), batch) if start is None else order[step - 1::steps]
         x_ids, y, here = given[pick], target[pick].reshape(-1), there[pick]
         x = w["E"][x_ids] + w["P"]
         own = x[:, BLOCK:]
         q, k, v = own @ w["Q"], x @ w["K"], x @ w["V"]
         a, c = attend(q, k, v, here)
         h = own + c @ w["O"]
-        z = h.reshape(-1, WIDTH) @ w["U"] + w["b"]
-        z = np.exp(z - z.max(axis=1, keepdims=True))
+        z = np.matmul(h.reshape(-1, WIDTH), w["U"], out=room[:len(y)])
+        z += w["b"]
+        z -= z.max(axis=1, keepdims=True)
+        np.exp(z, out=z)
         z /= z.sum(axis=1, keepdims=True)
         z[np.arange(len(y)), np.maximum(y, 0)] -= 1
         z[y < 0] = 0
@@ -251,8 +258,8 @@ def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 8
         dq, dk, dv = np.matmul(ds, k), np.matmul(ds.transpose(0, 2, 1), q), np.matmul(a.transpose(0, 2, 1), dc)
         dx = dk @ w["K"].T + dv @ w["V"].T
         dx[:, BLOCK:] += dh + dq @ w["Q"].T
-        embed = np.zeros_like(w["E"])
-        np.add.at(embed, x_ids.reshape(-1), flat(dx))
+        places = x_ids.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        embed = np.bincount(places.reshape(-1), dx.reshape(-1), CLASSES * WIDTH).reshape(CLASSES, WIDTH).astype(np.float32)
         grads = {"E": embed, "P": dx.sum(axis=0), "Q": flat(own).T @ flat(dq), "K": flat(x).T @ flat(dk),
                  "V": flat(x).T @ flat(dv), "O": flat(c).T @ flat(dh), "U": flat(h).T @ z, "b": z.sum(axis=0)}
         now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
@@ -272,11 +279,11 @@ def examples(subwords: Subwords, classes: np.ndarray, parts: Iterable[pa.Table |
     return [np.concatenate(x) for x in zip(*found)]
 
 
-def train(docs: DataFrame, vocabulary: str, sample: int = 1500, sample_bytes: int = 8 << 20, share: float = 0.02) -> Model:
-    """Count subword pairs over all of ``docs`` and fit attention.
+def train(docs: DataFrame, vocabulary: str, sample: int = 1500, sample_bytes: int = 8 << 20) -> Model:
+    """Count subword pairs and fit attention, both over all of ``docs``.
 
-    It is first fitted on at most ``sample`` whole documents, drawn by a hash, that take at most
-    ``sample_bytes`` together; then, spread over tasks, on a ``share`` of all documents.
+    Attention starts from a fit on at most ``sample`` whole documents, drawn by a hash, that take
+    at most ``sample_bytes`` together; then it learns from every document, spread over tasks.
     """
     ship_package(docs.sparkSession, larder)
 
@@ -311,17 +318,18 @@ def train(docs: DataFrame, vocabulary: str, sample: int = 1500, sample_bytes: in
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = load_subwords(vocabulary)
+        total, n = np.zeros(sum(x.size for x in first.values())), 0
         for batch in batches:
             # Texts are taken in pieces, so that memory stays bounded; each piece goes on from the common start.
             for part in tx.pieces(batch):
                 own = examples(subwords, classes, [part])
-                size = len(own[0])
-                weights = fit(*own, steps=max(1, size // 128), rate=0.001, start=first)
-                flat = np.concatenate([x.reshape(-1) for x in weights.values()]).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * size), pa.array(np.full(len(flat), size))], ["i", "total", "n"])
+                weights = fit(*own, rate=0.001, start=first)
+                total += len(own[0]) * np.concatenate([x.reshape(-1) for x in weights.values()])
+                n += len(own[0])
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total), pa.array(np.full(len(total), n))], ["i", "total", "n"])
 
-    some = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("go on")), F.lit(10_000)) < share * 10_000).where("text is not null")
-    mean = (some.select("text").mapInArrow(go_on, "i long, total double, n long").groupBy("i")
+    mean = (docs.where("text is not null").select("text").mapInArrow(go_on, "i long, total double, n long").groupBy("i")
             .agg((F.sum("total") / F.sum("n")).alias("mean")).orderBy("i").toArrow().column("mean").to_numpy())
     if len(mean):
         ends = np.cumsum([x.size for x in first.values()])[:-1]

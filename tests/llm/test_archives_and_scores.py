@@ -108,3 +108,17 @@ def test_chances_of_all_texts_add_up_to_at_most_one(spark):
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     assert all(r.score < 0 and r.train_tokens == 0 for r in language_model.score(docs, F.lit(False)).collect())
+
+
+def test_attention_learns_from_every_document(spark):
+    # Made-up texts. Both orders have the same neighbouring words, so only attention tells them apart.
+    vocabulary = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8").read()
+    one, other = "one red one blue one", "one blue one red one"
+
+    def weights(changed):
+        rows = [(i, other if i == changed else one) for i in range(6)]
+        return language_model.train(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, sample=1).weights["E"]
+
+    usual = weights(None)
+    # At most one of these documents is the one that the fit starts from.
+    assert all((weights(i) != usual).any() for i in (1, 4))
