@@ -2,7 +2,7 @@
 
 Layout under a table's bronze root::
 
-    run_date=2021-11-17/part-*.csv        the snapshot
+    run_date=2021-11-17/part-*.csv.gz     the snapshot
     _schema/run_date=2021-11-17/part-*    the source schema as JSON
 
 Writing with ``escape='"'``, a NULL marker and whitespace kept, and reading back
@@ -10,7 +10,9 @@ with the stored schema, makes the hop lossless: empty strings stay distinct from
 NULL, padding, quotes, commas, backslashes and line breaks survive, and numbers
 keep their types.  Within text, a line feed is written as ``\\n``, a carriage return as
 ``\\r`` and a backslash as ``\\b``.  So every record is one line, and several tasks can
-read one large file.  ``run_date=`` folders let a reader prune to one date.
+read one large file that is not compressed.  Snapshots are written compressed; one task
+reads such a file, so none holds more than ``FILE_ROWS`` rows.  ``run_date=`` folders let
+a reader prune to one date.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Fast compression: a third of the size for a little more time.
+COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+FILE_ROWS = 1_000_000
 #: How text is written: what stands for itself nowhere else, the backslash first.
 ESCAPES = (("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r"))
 
@@ -56,7 +61,7 @@ def write_snapshot(df: DataFrame, table_root: str, run_date: str | dt.date) -> i
     spark = df.sparkSession
     observed = Observation()
     (_replaced(spread(df), ESCAPES).observe(observed, F.count(F.lit(1)).alias("rows"))
-       .write.mode("overwrite").options(**CSV_OPTIONS)
+       .write.mode("overwrite").options(**CSV_OPTIONS, **COMPRESSION, maxRecordsPerFile=FILE_ROWS)
        .csv(snapshot_path(table_root, run_date)))
     (spark.createDataFrame([(df.schema.json(),)], "schema STRING").coalesce(1)
        .write.mode("overwrite").text(schema_path(table_root, run_date)))

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from larder.sources import bronze
 
@@ -76,3 +77,13 @@ def test_one_large_file_is_read_by_several_tasks(spark, scratch):
         assert len(set(back.collect()) & set(df.collect())) == len(rows) - 1
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_snapshots_are_compressed_in_files_of_bounded_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bronze, "FILE_ROWS", 4000)
+    df = spark.range(0, 40_000, 1, 4).selectExpr("id", "id % 7 as name")
+    bronze.write_snapshot(df, scratch, "2021-11-17")
+    files = [f for f in os.listdir(bronze.snapshot_path(scratch, "2021-11-17")) if f.startswith("part-")]
+    size = sum(os.path.getsize(f"{bronze.snapshot_path(scratch, '2021-11-17')}/{f}") for f in files)
+    assert len(files) >= 10 and size < 40_000 * 7 / 2  # a line takes 7 bytes or more for most rows
+    assert sorted(bronze.read_snapshot(spark, scratch, "2021-11-17").collect()) == sorted(df.collect())
