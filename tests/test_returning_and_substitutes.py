@@ -65,3 +65,12 @@ def test_clients_with_little_to_learn_from(spark, days, want):
     rows = [(1, 1, 1, 1, START + dt.timedelta(days=d)) for d in days]
     got = returning.return_probabilities(spark.createDataFrame(rows, ORDERS), START).collect()
     assert {r.client_id: r.probability for r in got} == want
+
+
+def test_only_lines_out_of_stock_are_compared_with_the_next_order(spark):
+    # Made-up rows. Uniting all lines with those of the order before would exchange every line once more.
+    orders = spark.createDataFrame([], "order_id long, client_id int, product_id int, quantity int, order_date date")
+    oos = spark.createDataFrame([], "product_id int, oos_date date")
+    products = spark.createDataFrame([], "product_id int, aisle_id int")
+    plan = reports.substitute_products(orders, oos, products)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
