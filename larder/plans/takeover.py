@@ -10,31 +10,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.operators import feed as ops
 from larder.plans import feed as feed_plan
 from larder.plans.feed import DayLoad
 from larder.plans.retail import Lake
+from larder.sinks.ledger import add_entry, read_entries
 from larder.sources import bronze
 
 #: The last folder of a run date, and the feed files in it.
 DAY_FOLDER = r"/(\d{4})_(\d{1,2})_(\d{1,2})/[^/]+$"
 FEED_FILE = r"/(Error_)?(\d{4}-\d{2}-\d{2})\.json$"
+#: Folders that were imported, with a hash of their files' names, sizes and times and of the columns' types.
+IMPORTED = T.StructType([T.StructField("folder", T.StringType()), T.StructField("state", T.LongType())])
 
 
 def import_snapshots(spark: SparkSession, old: str, lake: Lake, table: str, schema: str) -> list:
-    """Import every CSV snapshot under ``old``; returns their run dates.
+    """Import every CSV snapshot under ``old``, compressed or not; returns their run dates.
 
-    ``schema`` gives the columns' types, which the files don't hold.
+    ``schema`` gives the columns' types, which the files don't hold.  A snapshot whose files
+    are still those imported before is not written again.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(old)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.{csv,csv.gz}").load(old))
     day = F.make_date(*(F.regexp_extract("path", DAY_FOLDER, i).cast("int") for i in (1, 2, 3)))
     # One row per run date reaches this process; no file's content is read here.
-    folders = files.select(F.regexp_replace("path", "/[^/]+$", "").alias("folder"), day.alias("day")).distinct().collect()
-    for folder, run_date in folders:
-        rows = spark.read.schema(schema).option("header", True).csv(folder)
-        bronze.write_snapshot(rows, lake.bronze(table), run_date)
-    return sorted(run_date for _, run_date in folders)
+    file = F.xxhash64("path", "length", "modificationTime", F.lit(schema)).cast("decimal(38,0)")
+    folders = (files.groupBy(F.regexp_replace("path", "/[^/]+$", "").alias("folder"), day.alias("day"))
+               .agg(F.xxhash64(F.sum(file), F.count("*")).alias("state")).collect())
+    ledger = f"{lake.bronze(table)}/_imported"
+    known = {tuple(r) for r in read_entries(spark, ledger, IMPORTED).collect()}
+    for folder, run_date, state in folders:
+        if (folder, state) not in known:
+            rows = spark.read.schema(schema).option("header", True).csv(folder)
+            bronze.write_snapshot(rows, lake.bronze(table), run_date)
+            add_entry(spark, ledger, [(folder, state)], IMPORTED)
+    return sorted(run_date for _, run_date, _ in folders)
 
 
 def feed_files(spark: SparkSession, old: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Compacted snapshots and lakes taken over, on small tables and files that the tests make up."""
 
 import datetime as dt
+import gzip
 import os
 from collections import Counter
 
@@ -80,3 +81,21 @@ def test_old_files_are_taken_over(spark, scratch):
         assert [r.body for r in feed.read_payloads(spark, lake).collect()] == [record]
     rows = bronze.read_snapshot(spark, lake.bronze("t"), days[0]).collect()
     assert sorted(map(tuple, rows)) == [(1, "a"), (2, None), (3, "b,c")]
+
+
+def test_unchanged_snapshots_are_imported_once(spark, scratch):
+    # Made-up rows; the second import finds the same files, the third finds one more.
+    lake, folder = Lake(f"{scratch}/lake"), f"{scratch}/old/2021/2021_9/2021_9_1"
+    os.makedirs(folder)
+
+    def load(name, text, opened=open):
+        if text:
+            with opened(f"{folder}/{name}", "wt") as f:
+                f.write(text)
+        takeover.import_snapshots(spark, f"{scratch}/old", lake, "t", "id BIGINT")
+        written = bronze.snapshot_path(lake.bronze("t"), DAYS[0].replace(month=9, day=1))
+        return sorted(os.listdir(written)), sorted(r.id for r in bronze.read_snapshot(spark, lake.bronze("t"), "2021-09-01").collect())
+
+    first = load("a.csv", "id\n1\n2\n")
+    assert first[1] == [1, 2] and load("", "") == first
+    assert load("b.csv.gz", "id\n3\n", gzip.open)[1] == [1, 2, 3]
