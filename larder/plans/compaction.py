@@ -13,7 +13,7 @@ import datetime as dt
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,14 +27,33 @@ from larder.sources import bronze
 PROVEN = T.StructType([T.StructField("run_date", T.DateType()), T.StructField("schema", T.StringType())])
 
 
-def difference(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """How much more often (``copies``) each combination occurs in ``snapshot`` than in the ``stored`` sum.
+def differences(stored: DataFrame, snapshots: dict[dt.date, DataFrame]) -> DataFrame:
+    """How much more often (``copies``) each combination occurs on each ``run_date`` than on the one before.
 
-    NULL equals NULL.  Copies are counted within each task first, so a row that
-    repeats very often is never gathered.
+    The first date is compared with the ``stored`` sum, and NULL equals NULL.  All rows are exchanged
+    once, whatever the number of dates.  They are dealt out by their first column, as a table's
+    lines of one order are alike and take little room together.
     """
-    sides = stored.select(*snapshot.columns, (-F.col("copies")).alias("copies")).union(snapshot.withColumn("copies", F.lit(1).cast("long")))
-    return sides.groupBy(*snapshot.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    days = sorted(snapshots)
+    columns = stored.drop("copies").columns
+    sides = stored.withColumn("day", F.lit(0))
+    for i, day in enumerate(days, start=1):
+        sides = sides.union(snapshots[day].select(*columns, F.lit(1).cast("long").alias("copies"), F.lit(i).alias("day")))
+    on = lambda i: F.sum(F.when(F.col("day") == i, F.col("copies")).otherwise(0)).alias(f"copies_{i}")
+    counts = sides.repartition(columns[0]).groupBy(*columns).agg(*map(on, range(len(days) + 1)))
+    changed = [F.struct((F.col(f"copies_{i}") - F.col(f"copies_{i - 1}")).alias("copies"), F.lit(day).alias("run_date"))
+               for i, day in enumerate(days, start=1)]
+    return counts.select(*columns, F.inline(F.array(*changed))).where("copies != 0")
+
+
+def checksum(rows: DataFrame, copies: Column) -> list[Column]:
+    """Sums that are equal for the same rows in any order, and for others only by a chance of 1 in 2**128.
+
+    Each row counts ``copies`` times.  Hashes pass over NULLs, so which values are NULL is hashed too.
+    """
+    values = [c for name in rows.columns if name not in ("copies", "run_date") for c in (F.col(name), F.col(name).isNull())]
+    hashes = [F.xxhash64(F.lit(i), *values).cast("decimal(20,0)") for i in range(2)]
+    return [F.coalesce(F.sum(h * copies), F.lit(0)).cast("decimal(38,0)").alias(f"sum_{i}") for i, h in enumerate(hashes)]
 
 
 def _proven(spark: SparkSession, lake: Lake, table: str) -> dict[dt.date, str]:
@@ -54,20 +73,30 @@ def compact(spark: SparkSession, lake: Lake, table: str, run_dates: Iterable[str
     Dates that are stored already stay as they are.  New ones must be later than those, with the
     same columns and types; a date whose run stopped is written again.
     """
-    for day in sorted({as_date(d) for d in run_dates}):
-        known = _proven(spark, lake, table)
-        if day in known:
-            continue
-        if known and day < max(known):
-            raise ValueError(f"{table}: {day} is earlier than the last stored run date, {max(known)}")
-        snapshot = bronze.read_snapshot(spark, lake.bronze(table), day)
-        # Whether a column may hold NULLs is no difference between two snapshots.
-        schema = T.StructType([T.StructField(f.name, f.dataType) for f in snapshot.schema])
-        if known and schema.json() != known[max(known)]:
+    known = _proven(spark, lake, table)
+    days = sorted({as_date(d) for d in run_dates} - set(known))
+    if not days:
+        return
+    if known and days[0] < max(known):
+        raise ValueError(f"{table}: {days[0]} is earlier than the last stored run date, {max(known)}")
+    snapshots = {day: bronze.read_snapshot(spark, lake.bronze(table), day) for day in days}
+    # Whether a column may hold NULLs is no difference between two snapshots.
+    schemas = {day: T.StructType([T.StructField(f.name, f.dataType) for f in s.schema]) for day, s in snapshots.items()}
+    schema = schemas[days[0]]
+    expected = known[max(known)] if known else schema.json()
+    for day in days:
+        if schemas[day].json() != expected:
             raise ValueError(f"{table}: the columns of {day} differ from those stored")
-        stored = lambda days: _stored(spark, lake, table, days, schema)
-        write_parquet(difference(stored(known), snapshot), f"{lake.compacted(table)}/rows/run_date={day.isoformat()}")
-        if not difference(stored([*known, day]), snapshot).isEmpty():
+    changes = differences(_stored(spark, lake, table, known, schema).drop("run_date"), snapshots)
+    # A row without copies for each date, so that what a stopped run left of it is replaced even if nothing changed.
+    none = spark.createDataFrame([(0, day) for day in days], "copies BIGINT, run_date DATE")
+    write_parquet(changes.unionByName(none, allowMissingColumns=True), f"{lake.compacted(table)}/rows", partition_by=["run_date"])
+
+    stored = _stored(spark, lake, table, [*known, *days], schema)
+    added = {r.run_date: r[1:] for r in stored.groupBy("run_date").agg(*checksum(stored, F.col("copies"))).collect()}
+    for day in days:
+        restored = [sum(map(int, x)) for x in zip(*(sums for d, sums in added.items() if d <= day))]
+        if restored != [int(x) for x in snapshots[day].agg(*checksum(snapshots[day], F.lit(1))).first()]:
             raise RuntimeError(f"{table}: the restored rows of {day} differ from its snapshot")
         add_entry(spark, f"{lake.compacted(table)}/_proven", [(day, schema.json())], PROVEN)
 

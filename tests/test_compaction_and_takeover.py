@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.plans import compaction, feed, takeover
 from larder.plans.retail import Lake
@@ -50,6 +51,30 @@ def test_a_stopped_run_is_finished(spark, lake, monkeypatch):
     check(spark, lake)
 
 
+def test_what_a_stopped_run_left_is_replaced(spark, lake):
+    bronze.write_snapshot(bronze.read_snapshot(spark, lake.bronze("t"), DAYS[0]), lake.bronze("t"), DAYS[1])
+    spark.createDataFrame([(9, "left", 1)], f"{ROWS}, copies BIGINT").write.parquet(f"{lake.compacted('t')}/rows/run_date={DAYS[1]}")
+    compaction.compact(spark, lake, "t", DAYS[:2])
+    assert Counter(map(tuple, compaction.restore(spark, lake, "t", DAYS[1]).collect())) == Counter(SNAPSHOTS[0])
+
+
+def test_days_are_compared_in_one_exchange(spark):
+    days = {day: spark.createDataFrame(rows, ROWS) for day, rows in zip(DAYS, SNAPSHOTS)}
+    found = compaction.differences(spark.createDataFrame([], f"{ROWS}, copies BIGINT"), days)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert found.groupBy("run_date").agg({"copies": "sum"}).count() == 3
+
+
+def test_checksums_tell_rows_apart(spark):
+    def of(rows, copies=1):
+        found = spark.createDataFrame(rows, "a BIGINT, b BIGINT")
+        return tuple(found.agg(*compaction.checksum(found, F.lit(copies))).first())
+
+    assert of([(1, None), (2, 3)]) == of([(2, 3), (1, None)]) != of([(None, 1), (2, 3)])
+    assert of([(1, 2)], 2) == of([(1, 2), (1, 2)]) != of([(1, 2)])
+    assert of([]) == (0, 0)
+
+
 def test_dates_and_columns_that_do_not_fit_are_refused(spark, lake):
     compaction.compact(spark, lake, "t", DAYS[1:2])
     with pytest.raises(ValueError, match="earlier"):
