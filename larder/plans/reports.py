@@ -160,9 +160,10 @@ def products_never_ordered(dim_products: DataFrame, fact_orders: DataFrame) -> D
 def _flag_missing(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """``df`` with whether its key is missing from ``keys``, where every key is unique.
 
-    Without a distinct() before the join, adaptive execution can split a hot key.
+    Without a distinct() before the join, adaptive execution can split a hot key.  Only
+    ``keys`` are held in memory; a merge join would sort all of ``df`` for it.
     """
-    present = keys.select(key).withColumn(f"_{flag}", F.lit(True))
+    present = keys.select(key).withColumn(f"_{flag}", F.lit(True)).hint("shuffle_hash")
     return df.join(present, key, "left").withColumn(
         flag, F.col(f"_{flag}").isNull()).drop(f"_{flag}")
 

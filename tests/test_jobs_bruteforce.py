@@ -9,7 +9,7 @@ import pytest
 
 from larder.jobs import analytics as A
 from larder.jobs import feed as FD
-from larder.plans import views
+from larder.plans import reports, views
 from larder.sources.tables import ParquetDatabase
 
 
@@ -97,3 +97,18 @@ def test_refetch_diffs_pick_first_and_latest(spark, sample):
         assert (first.run_date, first.page) == key == (latest.run_date, latest.page)
         assert (first.fetched_at, first.response_id) < (latest.fetched_at, latest.response_id)
         assert d.same_body == (first.body == latest.body)
+
+
+def test_order_lines_are_not_sorted_to_find_missing_ids(spark):
+    # A client with very many lines would be sorted in one task.
+    day = dt.date(2021, 9, 1)
+    lines = spark.createDataFrame([(1, 42, 5, day, 1)] * 3 + [(2, 9, 6, day, 1)], "order_id BIGINT, client_id INT, product_id INT, order_date DATE, quantity INT")
+    products, clients = spark.createDataFrame([(5,)], "product_id INT"), spark.createDataFrame([(9,)], "client_id INT")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = reports.orphan_order_references(lines, products, clients)
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [(1, 42, 5, day, False, True)] * 3 + [(2, 9, 6, day, True, False)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
