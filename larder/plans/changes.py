@@ -33,9 +33,12 @@ class Changed(NamedTuple):
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that do not occur equally often, with ``rows_before`` and ``rows_after``."""
+    """The rows that do not occur equally often, with ``rows_before`` and ``rows_after``.
+
+    Rows are dealt out by their first column: lines of one order are alike and take little room together.
+    """
     sides = before.withColumn("_after", F.lit(0)).union(after.withColumn("_after", F.lit(1)))
-    return (sides.groupBy(*before.columns)
+    return (sides.repartition(before.columns[0]).groupBy(*before.columns)
             .agg(F.sum(1 - F.col("_after")).cast("long").alias("rows_before"), F.sum("_after").cast("long").alias("rows_after"))
             .where("rows_before != rows_after"))
 

@@ -1,6 +1,7 @@
 """Histories, change loads, erasure and table layout, on small tables that the tests make up."""
 
 import datetime as dt
+import re
 import uuid
 from collections import Counter
 
@@ -58,6 +59,15 @@ def test_changes_bring_orders_up_to_date(spark, scratch, warehouse, monkeypatch)
         assert Counter((r.order_id, r.quantity) for r in warehouse.table("fact_orders").collect()) == {(1, 1): 5, (2, 4): 1, (3, 1): 1}
 
 
+def test_lines_of_one_order_are_exchanged_together(spark):
+    # Then their common values take little room.
+    lines = spark.createDataFrame([(1, 7), (1, 7), (2, 8)], "order_id BIGINT, product_id INT")
+    found = changes.row_changes(lines, lines.distinct())
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 2, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(order_id#\d+L?, \d+\)", plan)
+
+
 def test_erased_clients_are_in_no_file(spark, scratch, warehouse, monkeypatch):
     lake, table = Lake(scratch), "shop_clients"
     rows = [(1, "keep", 1), (2, "", None), (42, "erase me", 3), (142, None, 3), (3, None, 3)]
