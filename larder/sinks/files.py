@@ -11,13 +11,12 @@ from pyspark.sql import types as T
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a frame that arrives in fewer partitions than the cluster has cores.
+    """Deal out a frame that arrives in so few partitions that most of the cluster's cores would be idle.
 
-    A large source already comes in many splits and is left alone, so this adds
-    a shuffle only where a few big files would otherwise keep most cores idle.
+    A large source already comes in many splits and is left alone.
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    return df.repartition(n) if 2 * df.rdd.getNumPartitions() < n else df
 
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:

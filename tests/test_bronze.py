@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+from larder.sinks.files import spread
 from larder.sources import bronze
 
 SCHEMA = "id BIGINT, name STRING, area BIGINT, opened DATE"
@@ -87,3 +88,9 @@ def test_snapshots_are_compressed_in_files_of_bounded_length(spark, scratch, mon
     size = sum(os.path.getsize(f"{bronze.snapshot_path(scratch, '2021-11-17')}/{f}") for f in files)
     assert len(files) >= 10 and size < 40_000 * 7 / 2  # a line takes 7 bytes or more for most rows
     assert sorted(bronze.read_snapshot(spark, scratch, "2021-11-17").collect()) == sorted(df.collect())
+
+
+def test_splits_that_keep_half_the_cores_busy_are_not_exchanged(spark):
+    lines = spark.range(0, 100, 1, 2)
+    assert spread(lines, 4) is lines
+    assert spread(lines, 5) is not lines
