@@ -13,10 +13,15 @@ from pyspark.sql import types as T
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Deal out a frame that arrives in so few partitions that most of the cluster's cores would be idle.
 
-    A large source already comes in many splits and is left alone.
+    A large source already comes in many splits and is left alone.  Others are dealt out by
+    their first column: rows that share it, such as the lines of one order, stay together,
+    so they compress well here and in every later copy.  Adaptive execution splits what a
+    frequent value makes too large.
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if 2 * df.rdd.getNumPartitions() < n else df
+    if not df.columns or 2 * df.rdd.getNumPartitions() >= n:
+        return df
+    return df.hint("rebalance", n, df.columns[0])
 
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:

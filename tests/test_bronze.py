@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from larder.sinks.files import spread
 from larder.sources import bronze
 
@@ -90,6 +92,18 @@ def test_snapshots_are_compressed_in_files_of_bounded_length(spark, scratch, mon
     assert sorted(bronze.read_snapshot(spark, scratch, "2021-11-17").collect()) == sorted(df.collect())
 
 
+def test_few_splits_are_dealt_out_with_the_lines_of_an_order_together(spark):
+    lines = spark.range(0, 6000, 1, 1).select(F.expr("id div 6").alias("order_id"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = spread(lines, 4).select("*", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.id for r in found) == list(range(6000))
+    assert len({r.part for r in found}) == 4
+    assert len({(r.order_id, r.part) for r in found}) == 1000
+
+
 def test_splits_that_keep_half_the_cores_busy_are_not_exchanged(spark):
     lines = spark.range(0, 100, 1, 2)
     assert spread(lines, 4) is lines
