@@ -108,3 +108,16 @@ def test_splits_that_keep_half_the_cores_busy_are_not_exchanged(spark):
     lines = spark.range(0, 100, 1, 2)
     assert spread(lines, 4) is lines
     assert spread(lines, 5) is not lines
+
+
+def test_a_source_in_one_split_compresses_like_one_in_many(spark, scratch):
+    def size(splits: int) -> int:
+        lines = spark.range(0, 120_000, 1, splits).select(
+            F.expr("id div 6").alias("order_id"), F.expr("pmod(hash(id), 5000)").alias("product_id"),
+            F.expr("pmod(hash(id div 6), 30000)").alias("client_id"), F.expr("date_add(date'2021-01-01', pmod(hash(id div 6), 300))").alias("order_date"))
+        bronze.write_snapshot(lines, f"{scratch}/{splits}", "2021-11-17")
+        folder = bronze.snapshot_path(f"{scratch}/{splits}", "2021-11-17")
+        return sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.startswith("part-"))
+
+    one, many = size(1), size(4)
+    assert one < 1.2 * many, (one, many)
