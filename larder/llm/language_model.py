@@ -49,6 +49,8 @@ GROUPS, PRIOR = 256, 20.0
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
 _END = np.uint64(0x0E4D0E4D0E4D0E4D)
+#: Words whose subwords a process remembers.
+REMEMBERED = 1 << 19
 
 
 class Subwords:
@@ -65,26 +67,49 @@ class Subwords:
         self.begins = np.ones(self.end + 1, bool)
         for token, i in ranks.items():
             self.sizes[i], self.begins[i] = len(token), token.startswith(b" ")
+        self.forget()
+
+    def forget(self) -> None:
+        """Start over with no word known."""
+        #: Sorted hashes of words split before; where the subwords of each start in ``flat``, and how many it has.
+        self.known, self.starts, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.int32)
 
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The subwords of all words end to end, and how many each word has.
 
-        Each distinct word is split once, all in one text with a space before each.
+        A word is split when it is first met and then remembered, up to about ``REMEMBERED`` words.
         """
-        _, first, where = np.unique(tx.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        length = (ends - starts)[first] + 1
+        keys, first, where = np.unique(tx.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.known, keys)
+        new = np.r_[self.known, np.uint64(0)][at] != keys
+        new[at == len(self.known)] = True
+        if new.any():
+            flat, counts = self.split(data, starts[first[new]], ends[first[new]])
+            self.known = np.insert(self.known, at[new], keys[new])
+            self.starts = np.insert(self.starts, at[new], len(self.flat) + np.cumsum(counts) - counts)
+            self.counts = np.insert(self.counts, at[new], counts)
+            self.flat = np.concatenate([self.flat, flat])
+            at = np.searchsorted(self.known, keys)
+        count = self.counts[at][where]
+        return self.flat[np.arange(count.sum()) + np.repeat(self.starts[at][where] - np.cumsum(count) + count, count)], count
+
+    def split(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`ids`, with each word split anew: all in one text with a space before each."""
+        length = ends - starts + 1
         stops = np.cumsum(length)
-        raw = data[np.minimum(np.arange(stops[-1]) + np.repeat(starts[first] - 1 - stops + length, length), len(data) - 1)]
+        raw = data[np.minimum(np.arange(stops[-1]) + np.repeat(starts - 1 - stops + length, length), len(data) - 1)]
         raw[stops - length] = 32
         flat = self.encoding.encode_to_numpy(raw.tobytes().decode("utf-8", "replace"), disallowed_special=()).astype(np.int32)
         begin = np.cumsum(self.sizes[flat]) - self.sizes[flat]
-        sizes = np.bincount(np.searchsorted(stops, begin, side="right"), minlength=len(first))
-        if len(sizes) != len(first) or not sizes.all():
+        counts = np.bincount(np.searchsorted(stops, begin, side="right"), minlength=len(starts))
+        if len(counts) != len(starts) or not counts.all():
             # Unusual spaces at a word's end can draw the next word in; then each word is split alone.
             each = [self.encoding.encode_ordinary(x.tobytes().decode("utf-8", "replace")) for x in np.split(raw, stops[:-1])]
-            flat, sizes = np.array([i for x in each for i in x], np.int32), np.array([len(x) for x in each])
-        count = sizes[where]
-        return flat[np.arange(count.sum()) + np.repeat((np.cumsum(sizes) - sizes)[where] - np.cumsum(count) + count, count)], count
+            flat, counts = np.array([i for x in each for i in x], np.int32), np.array([len(x) for x in each])
+        return flat, counts
 
 
 @lru_cache(maxsize=1)
@@ -168,54 +193,101 @@ def blocks(classes: np.ndarray, edges: np.ndarray, end: int) -> tuple[np.ndarray
 _LATER = np.triu(np.full((BLOCK, 2 * BLOCK), -1e9, np.float32), BLOCK + 1)
 
 
-def attend(q: np.ndarray, k: np.ndarray, v: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masked attention of each block's subwords over the block before and their own past."""
-    s = np.matmul(q, k.transpose(0, 2, 1)) * np.float32(WIDTH ** -0.5)
-    s += _LATER
-    s[~there, :, :BLOCK] = -1e9
-    np.minimum(s, 60, out=s)  # a fitted score is far lower, and float32 holds exp(60) times a row
-    np.exp(s, out=s)
-    s /= s.sum(axis=2, keepdims=True)
-    return s, np.matmul(s, v)
-
+def attend(w: dict[str, np.ndarray], given: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Masked attention of each block's subwords over the block before and their own past.
 
-#: Blocks that are scored at a time: so few that what is computed for them stays in the processor's cache.
-AT_ONCE = 64
+    Gives what stands at each place and the same by column, the part of it that is the block's own,
+    what that asks for, how much it attends to each place, and what it finds there.  Keys and values are never
+    computed: their weights are applied to what asks and to what is found, which are fewer.
+    """
+    x = w["E"].take(given, axis=0)
+    x += w["P"]
+    own = x[:, BLOCK:].reshape(-1, WIDTH)
+    q = (own @ (w["Q"] @ w["K"].T * np.float32(WIDTH ** -0.5))).reshape(-1, BLOCK, WIDTH)
+    across = np.ascontiguousarray(x.transpose(0, 2, 1))
+    a = np.matmul(q, across)
+    a += _LATER
+    a[~there, :, :BLOCK] = -1e9
+    if a.max() > 60:  # a fitted score is far lower, and float32 holds exp(60) times a row
+        np.minimum(a, 60, out=a)
+    np.exp(a, out=a)
+    a /= (a @ np.ones(2 * BLOCK, np.float32))[..., None]
+    return x, across, own, q, a, np.matmul(a, x).reshape(-1, WIDTH)
+
+
+#: Subwords whose classes are weighed in one matrix product: few enough to stay in the processor's cache.
+AT_ONCE = 16 * BLOCK
+
+
+def weigh(w: dict[str, np.ndarray], own: np.ndarray, found: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What predicts each next class, with a last 1, and every class's chance but for a factor; both ``AT_ONCE`` at a time."""
+    h = np.ones((len(own), WIDTH + 1), np.float32)
+    np.add(own, found @ (w["V"] @ w["O"]), out=h[:, :WIDTH])
+    h = h.reshape(-1, AT_ONCE, WIDTH + 1)
+    # Powers of 2 are faster than those of e.
+    z = np.matmul(h, np.concatenate([w["U"], w["b"][None]]) * np.float32(np.log2(np.e)), out=room[:len(h)])
+    if z.max() > 110:  # float32 holds no larger power, times a row
+        z -= z.max(axis=2, keepdims=True)
+    return h, np.exp2(z, out=z)
+
+
+def filled(pick: np.ndarray, given: np.ndarray, target: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The picked blocks, with some repeated without targets to make whole products of ``AT_ONCE`` subwords."""
+    n = len(pick)
+    pick = np.resize(pick, -(-n * BLOCK // AT_ONCE) * AT_ONCE // BLOCK)
+    y = target[pick]
+    y[n:] = -1
+    return given[pick], y.reshape(-1), there[pick]
 
 
 def log_chances(model: Model, given: np.ndarray, target: np.ndarray, there: np.ndarray) -> np.ndarray:
     """The natural log probability of each target's class, and that a word begins there; padding left out."""
-    w = model.weights
-    # What depends on a class or a place alone is computed once; a last 1 in each row brings in sums and biases.
-    scale = np.float32(WIDTH ** -0.5)
-    asked, asked_at = w["E"] @ w["Q"] * scale, (w["P"] @ w["Q"])[BLOCK:] * scale
-    keys, keys_at = w["E"] @ w["K"], w["P"] @ w["K"]
-    values = np.concatenate([w["E"] @ w["V"], np.ones((CLASSES, 1), np.float32)], axis=1)
-    values_at = np.concatenate([w["P"] @ w["V"], np.zeros((2 * BLOCK, 1), np.float32)], axis=1)
-    last = np.concatenate([w["U"], w["b"][None]])
     sums = np.stack([np.ones(CLASSES, np.float32), model.begins], axis=1)
-    h, z = np.ones((AT_ONCE * BLOCK, WIDTH + 1), np.float32), np.empty((AT_ONCE * BLOCK, CLASSES), np.float32)
-    out = [np.zeros((2, 0), np.float32)]
-    for i in range(0, len(given), AT_ONCE):
-        both, flat = given[i:i + AT_ONCE], target[i:i + AT_ONCE].reshape(-1)
-        own = both[:, BLOCK:]
-        s = np.matmul(asked[own] + asked_at, (keys[both] + keys_at).transpose(0, 2, 1))
-        s += _LATER
-        s[~there[i:i + AT_ONCE], :, :BLOCK] = -1e9
-        if s.max() > 60:  # a fitted score is far lower, and float32 holds exp(60) times a row
-            np.minimum(s, 60, out=s)
-        c = np.matmul(np.exp(s, out=s), values[both] + values_at)
-        n = len(flat)
-        h[:n, :WIDTH] = (w["E"][own] + w["P"][BLOCK:] + (c[..., :WIDTH] / c[..., WIDTH:]) @ w["O"]).reshape(n, WIDTH)
-        chances = np.matmul(h[:n], last, out=z[:n])
-        if chances.max() > 80:  # float32 holds no larger exponential
-            chances -= chances.max(axis=1, keepdims=True)
-        hit = chances[np.arange(n), np.maximum(flat, 0)]
-        total = np.log(np.exp(chances, out=chances) @ sums + 1e-30)
-        out.append((np.stack([hit, total[:, 1]]) - total[:, 0])[:, flat >= 0])
+    room, out = np.empty((4, AT_ONCE, CLASSES), np.float32), [np.zeros((2, 0), np.float32)]
+    step = len(room) * AT_ONCE // BLOCK
+    for i in range(0, len(given), step):
+        ids, y, here = filled(np.arange(i, min(i + step, len(given))), given, target, there)
+        _, _, own, _, _, found = attend(model.weights, ids, here)
+        chances = weigh(model.weights, own, found, room)[1].reshape(-1, CLASSES)
+        total = chances @ sums
+        hit = np.stack([chances[np.arange(len(y)), np.maximum(y, 0)], total[:, 1]])[:, y >= 0]
+        out.append(np.log(hit + np.float32(1e-30)) - np.log(total[y >= 0, 0]))
     return np.concatenate(out, axis=1)
 
 
+def slopes(w: dict[str, np.ndarray], given: np.ndarray, y: np.ndarray, there: np.ndarray, room: np.ndarray) -> dict[str, np.ndarray]:
+    """How the mean cross-entropy of the targets ``y`` changes with each weight."""
+    x, across, own, q, a, found = attend(w, given, there)
+    h, z = weigh(w, own, found, room)
+    flat = z.reshape(-1, CLASSES)
+    total = flat @ np.ones(CLASSES, np.float32)
+    flat[np.arange(len(y)), np.maximum(y, 0)] -= total
+    share = ((y >= 0) / (total * np.float32(max(1, np.count_nonzero(y >= 0))))).astype(np.float32)[:, None]
+    dh = np.matmul(z, np.ascontiguousarray(w["U"].T)).reshape(-1, WIDTH) * share
+    h *= share.reshape(-1, AT_ONCE, 1)
+    last = np.matmul(h.transpose(0, 2, 1), z).sum(axis=0)
+    told = found.T @ dh
+    dfound = dh @ (w["V"] @ w["O"]).T
+    back = dfound.reshape(-1, BLOCK, WIDTH)
+    ds = np.matmul(back, across)
+    ds -= np.einsum("ij,ij->i", dfound, found).reshape(-1, BLOCK, 1)
+    ds *= a
+    dq = np.matmul(ds, x).reshape(-1, WIDTH)
+    scale = np.float32(WIDTH ** -0.5)
+    asked = own.T @ dq * scale
+    dx = np.matmul(ds.transpose(0, 2, 1), q)
+    dx += np.matmul(a.transpose(0, 2, 1), back)
+    dx[:, BLOCK:] += (dh + dq @ (w["K"] @ w["Q"].T * scale)).reshape(-1, BLOCK, WIDTH)
+    # Places are put in order of their classes, so that each class's rows are summed in one stretch.
+    place = given.reshape(-1).astype(np.uint16)
+    sizes = np.bincount(place, minlength=CLASSES)
+    seen = np.flatnonzero(sizes)
+    embed = np.zeros((CLASSES, WIDTH), np.float32)
+    embed[seen] = np.add.reduceat(dx.reshape(-1, WIDTH).take(np.argsort(place, kind="stable"), axis=0), (np.cumsum(sizes) - sizes)[seen], axis=0)
+    return {"E": embed, "P": dx.sum(axis=0), "Q": asked @ w["K"], "K": asked.T @ w["Q"], "V": told @ w["O"].T,
+            "O": w["V"].T @ told, "U": last[:WIDTH], "b": last[WIDTH]}
+
+
 def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 800, batch: int = 256,
         rate: float = 0.01, start: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
     """Attention weights for blocks of classes, by Adam on the cross-entropy.
@@ -232,38 +304,11 @@ def fit(given: np.ndarray, target: np.ndarray, there: np.ndarray, steps: int = 8
         w = {n: x.copy() for n, x in start.items()}
         order, steps = rng.permutation(len(given)), -(-len(given) // batch)
     mean, square = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
-    scale = np.float32(WIDTH ** -0.5)
-    room = np.empty((batch * BLOCK, CLASSES), np.float32)  # kept, since memory for each step anew takes longer than the step
+    room = np.empty((-(-batch * BLOCK // AT_ONCE), AT_ONCE, CLASSES), np.float32)  # kept, since memory for each step anew takes longer than the step
     for step in range(1, steps + 1 if len(given) else 0):
         pick = rng.integers(0, len(given), batch) if start is None else order[step - 1::steps]
-        x_ids, y, here = given[pick], target[pick].reshape(-1), there[pick]
-        x = w["E"][x_ids] + w["P"]
-        own = x[:, BLOCK:]
-        q, k, v = own @ w["Q"], x @ w["K"], x @ w["V"]
-        a, c = attend(q, k, v, here)
-        h = own + c @ w["O"]
-        z = np.matmul(h.reshape(-1, WIDTH), w["U"], out=room[:len(y)])
-        z += w["b"]
-        z -= z.max(axis=1, keepdims=True)
-        np.exp(z, out=z)
-        z /= z.sum(axis=1, keepdims=True)
-        z[np.arange(len(y)), np.maximum(y, 0)] -= 1
-        z[y < 0] = 0
-        z /= max(1, np.count_nonzero(y >= 0))
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        dh = (z @ w["U"].T).reshape(h.shape)
-        dc = dh @ w["O"].T
-        da = np.matmul(dc, v.transpose(0, 2, 1))
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * scale
-        dq, dk, dv = np.matmul(ds, k), np.matmul(ds.transpose(0, 2, 1), q), np.matmul(a.transpose(0, 2, 1), dc)
-        dx = dk @ w["K"].T + dv @ w["V"].T
-        dx[:, BLOCK:] += dh + dq @ w["Q"].T
-        places = x_ids.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-        embed = np.bincount(places.reshape(-1), dx.reshape(-1), CLASSES * WIDTH).reshape(CLASSES, WIDTH).astype(np.float32)
-        grads = {"E": embed, "P": dx.sum(axis=0), "Q": flat(own).T @ flat(dq), "K": flat(x).T @ flat(dk),
-                 "V": flat(x).T @ flat(dv), "O": flat(c).T @ flat(dh), "U": flat(h).T @ z, "b": z.sum(axis=0)}
         now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-        for n, g in grads.items():
+        for n, g in slopes(w, *filled(pick, given, target, there), room).items():
             mean[n] += 0.1 * (g - mean[n])
             square[n] += 0.01 * (g * g - square[n])
             w[n] -= (now * (mean[n] / (1 - 0.9 ** step)) / (np.sqrt(square[n] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)

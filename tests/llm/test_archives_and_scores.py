@@ -10,6 +10,8 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +124,38 @@ def test_attention_learns_from_every_document(spark):
     usual = weights(None)
     # At most one of these documents is the one that the fit starts from.
     assert all((weights(i) != usual).any() for i in (1, 4))
+
+
+def test_words_are_split_once_and_remembered(monkeypatch):
+    vocabulary = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8").read()
+    texts = ["one unbelievable thing", None, "a thing unbelievable thing ", "words that are new", "one more thing"]
+    parts = [pa.table({"text": pa.array([t], pa.string())}) for t in texts]
+    fresh = [language_model.sequences(language_model.Subwords(vocabulary), p) for p in parts]
+    subwords, split = language_model.Subwords(vocabulary), []
+    usual = subwords.split
+    monkeypatch.setattr(subwords, "split", lambda data, starts, ends: split.append(len(starts)) or usual(data, starts, ends))
+    for _ in range(2):
+        for part, want in zip(parts, fresh):
+            assert all(np.array_equal(a, b) for a, b in zip(language_model.sequences(subwords, part), want))
+    assert split == [3, 2, 4, 1]
+    monkeypatch.setattr(language_model, "REMEMBERED", 5)
+    assert all(np.array_equal(a, b) for part, want in zip(parts, fresh) for a, b in zip(language_model.sequences(subwords, part), want))
+
+
+def test_slopes_by_small_changes():
+    rng = np.random.default_rng(3)
+    ids = rng.integers(0, language_model.CLASSES, 40).astype(np.int32)
+    blocks = language_model.blocks(ids, np.array([0, 35, 40]), 0)
+    start = language_model.fit(*blocks, steps=5)
+    given, y, there = language_model.filled(np.arange(len(blocks[0])), *blocks)
+    room = np.empty((1, language_model.AT_ONCE, language_model.CLASSES), np.float32)
+    found = language_model.slopes(start, given, y, there, room)
+
+    def loss(weights):
+        model = language_model.Model(weights, ids, ids, np.zeros(language_model.CLASSES, np.float32))
+        return -language_model.log_chances(model, *blocks)[0].astype(float).mean()
+
+    for name, slope in found.items():
+        way = slope / np.linalg.norm(slope)
+        up, down = (loss(start | {name: start[name] + np.float32(step) * way}) for step in (0.01, -0.01))
+        assert abs((up - down) / 0.02 / np.linalg.norm(slope) - 1) < 0.05, name
